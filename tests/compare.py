@@ -1,11 +1,16 @@
 """Comparing Spark results with DuckDB's, and with rows worked out in plain Python."""
 
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+
+MONDAY = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
@@ -44,3 +49,32 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             first = next(pair for pair in pairs if pair[0][field.name] != pair[1][field.name])
             raise AssertionError(f"{field.name} differs: {first[0]} instead of {first[1]}")
+
+
+def assert_rows(actual: pa.Table, expected: Iterable[Sequence], tolerance: float = 1e-7) -> None:
+    """The same against tuples, in which NaN stands for null."""
+    columns = zip(*expected, strict=True)
+    arrays = [
+        pa.array(values, field.type, from_pandas=True)
+        for values, field in zip(columns, actual.schema, strict=True)
+    ]
+    assert_same_rows(actual, pa.table(arrays, actual.column_names), tolerance)
+
+
+def by_series(table: pa.Table) -> dict[str, dict]:
+    """The rows of a result that has one row per series."""
+    rows = {row["series_id"]: row for row in table.to_pylist()}
+    assert len(rows) == table.num_rows
+    return rows
+
+
+def series_of(spark: SparkSession, start: datetime = MONDAY, **columns: Sequence) -> DataFrame:
+    """One series with the given columns, a row every quarter hour."""
+    count = len(next(iter(columns.values())))
+    instants = [start + timedelta(minutes=15 * index) for index in range(count)]
+    return spark.createDataFrame(pa.table({"series_id": ["a"] * count, "ts": instants, **columns}))
+
+
+def in_order(rows: DataFrame, column: str, order: str = "ts") -> list:
+    """One column of a small result as a list."""
+    return rows.toArrow().sort_by(order)[column].to_pylist()

@@ -15,8 +15,8 @@ PATIENCE = 7
 TRAIN_FRACTION = 0.8
 BATCH_SIZE = 32
 LEARNING_RATE = 1e-3
-WEIGHT_DECAY = 1e-4
 COSINE_HALF_PERIOD = 30
+WEIGHT_DECAY = 1e-4
 DROPOUT = 0.2
 MAX_GRADIENT_NORM = 1.0
 

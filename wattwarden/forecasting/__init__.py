@@ -1,5 +1,5 @@
 """Next-reading forecasts by a two-layer LSTM per series: training, model tables and inference.
 
 Spark cuts every series into blocks of bounded size (:mod:`~wattwarden.forecasting.blocks`) and
-brings each block its model; the arithmetic on a block is NumPy (:mod:`~wattwarden.forecasting.lstm`).
+brings each block its model; only the arithmetic on a single block is NumPy.
 """

@@ -81,7 +81,7 @@ def _sequences(block) -> Iterator[pa.RecordBatch]:
 def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
     sequences = batch["sequence"].flatten().flatten().to_numpy().reshape(len(batch), -1, INPUTS)
     positions = np.repeat(np.arange(1.0, sequences.shape[1] + 1), INPUTS)
-    checksums = np.einsum("ev,v->e", sequences.reshape(len(batch), -1), positions)
+    checksums = sequences.reshape(len(batch), -1) @ positions
     return (
         batch.drop_columns("sequence")
         .append_column("oldest", _nested(sequences[:, 0]))

@@ -9,7 +9,7 @@ the moments of its middle, and repeats the test on that digest for as long as no
 Only series where one was need another pass.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -47,12 +47,15 @@ def clip_residuals(
     most_segments = packed.agg(F.max(SEGMENT)).first()[0] or 1
     per_side = max(extremes // most_segments, _MIN_EXTREMES_PER_SEGMENT)
 
+    def clip(digest: pd.DataFrame) -> pd.DataFrame:
+        return _clip(digest, threshold)
+
     start = (-np.inf, np.inf, 0, 0, 0)
     active = packed.withColumns({name: F.lit(value) for name, value in zip(_PROGRESS, start)})
     passes = []
     while True:
         by_series = _digest(active, per_side).groupBy("series_id")
-        passes.append(materialize(by_series.applyInPandas(partial(_clip, threshold), _PASS_SCHEMA)))
+        passes.append(materialize(by_series.applyInPandas(clip, _PASS_SCHEMA)))
         unfinished = passes[-1].where("NOT is_final")
         if unfinished.isEmpty():
             break
@@ -74,12 +77,13 @@ def _digest(segments: DataFrame, per_side: int) -> DataFrame:
     """Reduce each segment's residuals within ``low``..``high`` to its extremes and its middle."""
     size, mean = F.size("kept"), F.col("middle_mean")
     has_middle = (F.col(SEGMENT) > 0) & (size > 2 * per_side)
+    middle = F.slice("kept", per_side + 1, size - 2 * per_side)
     ends = F.concat(F.slice("kept", 1, per_side), F.slice("kept", -per_side, per_side))
     return (
         segments.withColumn(
             "kept", F.filter("values", lambda value: value.between(F.col("low"), F.col("high")))
         )
-        .withColumn("middle", F.when(has_middle, F.slice("kept", per_side + 1, size - 2 * per_side)))
+        .withColumn("middle", F.when(has_middle, middle))
         .withColumn(
             "middle_mean",
             F.aggregate("middle", F.lit(0.0), lambda total, value: total + value)
@@ -101,7 +105,7 @@ def _digest(segments: DataFrame, per_side: int) -> DataFrame:
     )
 
 
-def _clip(threshold: float, digest: pd.DataFrame) -> pd.DataFrame:
+def _clip(digest: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Repeat the test on one series' digest, until it settles or the limits reach a middle."""
     low, high, rounds, residuals, first_round_flags = (digest[name].iloc[0] for name in _PROGRESS)
     extremes = np.concatenate(digest["extremes"].to_list())

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from wattwarden.defaults import LOCAL_ZONE
 from wattwarden.functions.clock import from_local
-from wattwarden.functions.numeric import is_flagged, percent
 from wattwarden.operators.feed import latest_deliveries
 from wattwarden.operators.running import Running, with_running
 from wattwarden.operators.segments import Segments
-from wattwarden.session import materialize
 
 _OPENS, _CLOSES = 1, -1
 
@@ -94,24 +92,26 @@ def request_receipts(feed: DataFrame, requests: DataFrame, zone: str = LOCAL_ZON
     )
 
 
-def period_flag_rates(scores: DataFrame, periods: DataFrame, flag: str = "is_anomaly") -> DataFrame:
-    """Readings, flags and flag rate in every period, from ``start_ts`` through ``end_ts``."""
-    ends = _ends(periods, "period_id", F.unix_micros("start_ts"), F.unix_micros("end_ts") + 1)
-    points = materialize(scores.select("series_id", "ts", is_flagged(flag).alias("flagged")))
+def _period_ends(periods: DataFrame) -> DataFrame:
+    return _ends(periods, "period_id", F.unix_micros("start_ts"), F.unix_micros("end_ts") + 1)
+
+
+def period_breaks(periods: DataFrame) -> DataFrame:
+    """The instants, as ``series_id, ts``, from which a period applies or no longer applies."""
+    return _period_ends(periods).select("series_id", F.timestamp_micros("at").alias("ts"))
+
+
+def period_totals(points: DataFrame, periods: DataFrame, *amounts: str) -> DataFrame:
+    """For every period, the sum of each amount from ``start_ts`` through ``end_ts``."""
     rows = with_running(
-        _interleave(points, ends),
+        _interleave(points.select("series_id", "ts", *amounts), _period_ends(periods)),
         order="place",
-        readings=Running("sum", F.col("edge").isNull().cast("int")),
-        flags=Running("sum", F.col("flagged").cast("int")),
+        **{name: Running("sum", F.col(name)) for name in amounts},
     )
     found = (
         rows.where("edge IS NOT NULL")
         .groupBy(F.col("range_id").alias("period_id"))
-        .agg(_between_ends("readings"), _between_ends("flags"))
-    )
-    return (
-        periods.select("period_id", "series_id")
-        .join(found, "period_id", "left")
-        .fillna(0, ["readings", "flags"])
-        .withColumn("flag_pct", percent("flags", "readings"))
+        .agg(*map(_between_ends, amounts))
     )
+    listed = periods.select("period_id", "series_id")
+    return listed.join(found, "period_id", "left").fillna(0, list(amounts))

@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from wattwarden.functions.numeric import computed_once
+
 # A window up to this long is read row by row; a longer one is merged from shorter windows.
 _MAX_PARTS = 8
 
@@ -40,21 +42,24 @@ def with_rolling_moments(
     """
     if size < 1:
         raise ValueError(f"a window needs at least one row, not {size}")
-    deviation = F.expr("sqrt(rolling_squares / (rolling_count - 1))")
-    return (
-        _with_moments(rows, value, along, size, skip)
-        .withColumn("rolling_std", F.when(F.col("rolling_count") > 1, deviation))
-        .drop("rolling_squares")
+    kept = [name for name in rows.columns if name not in (*_MERGED, "rolling_std")]
+    count, mean, squares = map(F.col, _MERGED)
+    moments = computed_once(
+        rolling_count=count,
+        rolling_mean=mean,
+        rolling_std=F.when(count > 1, F.sqrt(squares / (count - 1))),
     )
+    return _with_moments(rows, value, along, size, skip, kept).select(*kept, moments)
 
 
-def _with_moments(rows: DataFrame, value: str, along: WindowSpec, size: int, skip: int):
-    kept = [name for name in rows.columns if name not in _MERGED]
+def _with_moments(
+    rows: DataFrame, value: str, along: WindowSpec, size: int, skip: int, kept: list[str]
+) -> DataFrame:
     lags, parts, covered = {}, [], 0
     if size > _MAX_PARTS:
         fan_out = _fan_out(size)
         length = size // fan_out
-        rows = _with_moments(rows, value, along, length, skip)
+        rows = _with_moments(rows, value, along, length, skip, kept)
         parts.append(_MERGED)
         covered = fan_out * length
         for back in range(length, covered, length):

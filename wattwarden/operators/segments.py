@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattwarden.functions.numeric import computed_once
+
 SEGMENT = "segment"
 CONTEXT = "is_context"
 
@@ -100,18 +102,19 @@ class Segments:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's segment, by binary search in its series' cut points. No shuffle."""
+        # Joins further on would add this filter to some branches only, which then could not share
+        # their shuffle with the others.
+        rows = rows.where(F.col(self.key).isNotNull())
         if self.cuts is None:
             return rows.withColumn(SEGMENT, F.lit(0))
-        segment = F.col(SEGMENT)
+        segment, names = F.col(SEGMENT), [name for name in rows.columns if name != SEGMENT]
         rows = rows.join(F.broadcast(self.cuts), self.key, "left")
         rows = rows.withColumn(SEGMENT, F.col("cuts").isNotNull().cast("int"))
         for bit in reversed(range(self.most_cuts.bit_length())):
             step = 1 << bit
             beyond = F.get("cuts", segment + (step - 2)) <= F.col(self.order)
             rows = rows.withColumn(SEGMENT, F.when(beyond, segment + step).otherwise(segment))
-        # A filter on the segment would otherwise be pushed through the search, inlining every step
-        # into the next. Filters stop at a generator.
-        return rows.drop("cuts").withColumn(SEGMENT, F.explode(F.array(segment)))
+        return rows.select(*names, computed_once(segment=segment))
 
     def attach(self, rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with one row per series to ``rows``, salted by segment.

@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of input tables. Each takes ``(spark, folder)``.
 
-Queries that write tables do so in a new run folder under ``spark.checkpoint.dir``. Each module has a
-``_sql`` sibling that states the same results in DuckDB's SQL, which the tests compare them with.
+Queries that write tables do so in a new run folder under ``spark.checkpoint.dir``. Each module has
+a ``_sql`` sibling that states the same results in DuckDB's SQL, which the tests compare them with.
 """
 
 from datetime import datetime, timezone

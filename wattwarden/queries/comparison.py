@@ -81,6 +81,11 @@ def dashboard_headline(spark: SparkSession, folder: str) -> DataFrame:
     return comparison.headline(_compared(spark, folder))
 
 
+def dashboard_chart_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The data behind the dashboard's charts: hourly extremes of load and residual, and flags."""
+    return comparison.chart_points(_compared(spark, folder))
+
+
 def dashboard_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Store the comparison table, and build the dashboard's scorecard from it."""
     table = Table(spark, new_run_folder(spark, "comparison"), schemas.FORECAST_COMPARISON)

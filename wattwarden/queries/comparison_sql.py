@@ -63,7 +63,8 @@ FROM banded GROUP BY series_id"""
 
 RANKED_RESIDUAL_ANOMALIES = f"""WITH {RESIDUALS}
 SELECT series_id,
-       row_number() OVER (PARTITION BY series_id ORDER BY round(abs(residual_z), 6) DESC, ts) AS rank,
+       row_number() OVER (PARTITION BY series_id ORDER BY round(abs(residual_z), 6) DESC, ts)
+           AS rank,
        ts, load_mw, forecast_mw, residual, residual_z
 FROM residuals WHERE is_anomaly = 1"""
 
@@ -109,6 +110,13 @@ SELECT series_id, format('{{:,}}', total_readings) AS readings_text, z_flags, mo
        (sign(removed) * {_half_even("100 * abs(removed)", "baseline")}) || '%' AS reduction_text
 FROM reduced"""
 
+DASHBOARD_CHART_POINTS = f"""WITH {COMPARED}
+SELECT series_id, date_trunc('hour', ts) AS from_ts, count(*) AS readings,
+       min(load_mw) AS min_load_mw, max(load_mw) AS max_load_mw,
+       min(residual) AS min_residual, max(residual) AS max_residual,
+       sum(z_flag)::BIGINT AS z_flags, sum(model_flag)::BIGINT AS model_flags
+FROM compared GROUP BY 1, 2"""
+
 DASHBOARD_SCORECARD = f"""WITH {_TALLY}
 SELECT series_id,
        unnest([

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattwarden.defaults import WINDOW
 from wattwarden.functions.clock import calendar_labels, instant
-from wattwarden.operators import diagnostics, ranges, seasonal, streaks, zscore
+from wattwarden.operators import diagnostics, seasonal, streaks, tuning, zscore
 from wattwarden.operators.comparison import count_agreement
 from wattwarden.operators.feed import keep_latest, latest_deliveries
 from wattwarden.operators.segments import SEGMENT, Segments
@@ -133,9 +133,15 @@ def anomalies_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.flags_by_hour(_scores(spark, folder))
 
 
+def calendar_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each series' flags follow the calendar rather than real events."""
+    return diagnostics.calendar_bias(_scores(spark, folder))
+
+
 def quiet_period_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The false-positive rate in each period that operators declared free of events."""
-    return ranges.period_flag_rates(_scores(spark, folder), Inputs(spark, folder).quiet_periods())
+    inputs = Inputs(spark, folder)
+    return diagnostics.period_flag_rates(inputs.readings(), inputs.quiet_periods())
 
 
 def zscore_variant_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,12 +153,12 @@ def zscore_variant_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def zscore_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Flag rates for three windows and two thresholds, against the flag-rate target."""
     readings = Inputs(spark, folder).readings()
-    return zscore.sweep_parameters(readings, SWEEP_WINDOWS, SWEEP_THRESHOLDS)
+    return tuning.sweep_parameters(readings, SWEEP_WINDOWS, SWEEP_THRESHOLDS)
 
 
 def calibrate_zscore_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The lowest threshold at which each series meets the flag-rate target."""
-    return zscore.calibrate_threshold(_scores(spark, folder))
+    return tuning.calibrate_threshold(_scores(spark, folder))
 
 
 def rescore_after_corrections(spark: SparkSession, folder: str) -> DataFrame:

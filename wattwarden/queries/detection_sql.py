@@ -105,6 +105,19 @@ ANOMALIES_BY_HOUR = f"""WITH {SCORES}
 SELECT series_id, hour(ts)::INT AS hour, count(*) AS flags
 FROM scores WHERE is_anomaly = 1 GROUP BY ALL"""
 
+CALENDAR_BIAS = f"""WITH {SCORES}, rated AS (
+    SELECT *, avg(is_anomaly) OVER (PARTITION BY series_id, hour(ts))
+              > 2 * avg(is_anomaly) OVER (PARTITION BY series_id) AS is_peak
+    FROM scores
+)
+SELECT series_id, sum(is_anomaly)::BIGINT AS flags,
+       count(*) FILTER (is_anomaly = 1 AND dayname(ts) = 'Monday') AS monday_flags,
+       count(*) FILTER (is_anomaly = 1 AND dayname(ts) = 'Sunday') AS sunday_flags,
+       monday_flags / nullif(sunday_flags, 0) AS monday_to_sunday,
+       coalesce(list_sort(list(DISTINCT hour(ts)::INT) FILTER (is_peak)), []) AS peak_hours,
+       100 * count(*) FILTER (is_anomaly = 1 AND is_peak) / nullif(flags, 0) AS peak_share_pct
+FROM rated GROUP BY series_id"""
+
 QUIET_PERIOD_RATES = f"""WITH {SCORES}
 SELECT period_id, p.series_id, count(ts) AS readings, count(*) FILTER (is_anomaly = 1) AS flags,
        100 * flags / nullif(count(ts), 0) AS flag_pct
@@ -143,11 +156,13 @@ RESCORE_AFTER_CORRECTIONS = f"""WITH {MERGED},
 {prior_scores("as_stored", "readings")}, {prior_scores("corrected", "merged")}
 SELECT series_id, ts, if(a.is_anomaly = 1, 'raised', 'withdrawn') AS change,
        b.z_score AS z_before, a.z_score AS z_after
-FROM readings LEFT JOIN as_stored b USING (series_id, ts) LEFT JOIN corrected a USING (series_id, ts)
+FROM readings
+LEFT JOIN as_stored b USING (series_id, ts) LEFT JOIN corrected a USING (series_id, ts)
 WHERE coalesce(b.is_anomaly, 0) <> coalesce(a.is_anomaly, 0)"""
 
 AREA_FLAG_ROLLUP = f"""WITH {SCORES}, located AS (
-    SELECT *, coalesce(area_code, 'UNKNOWN') AS code, unnest(['area_month', 'area', 'total']) AS level
+    SELECT *, coalesce(area_code, 'UNKNOWN') AS code,
+           unnest(['area_month', 'area', 'total']) AS level
     FROM scores LEFT JOIN load_series USING (series_id)
 )
 SELECT level, if(level = 'total', 'ALL', code) AS area,

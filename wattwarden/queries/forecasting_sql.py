@@ -113,7 +113,8 @@ PUBLISH_CHECKPOINTS = """WITH listed AS (
            CASE WHEN NOT coalesce(
                     seq_len > 0 AND h > 0 AND len(layers) = 2
                     AND [coalesce(len(part), -1)::HUGEINT FOR part IN parts]
-                        = [12 * h, 4 * h * h, 4 * h, 4 * h, 4 * h * h, 4 * h * h, 4 * h, 4 * h, h, 1],
+                        = [12 * h, 4 * h * h, 4 * h, 4 * h,
+                           4 * h * h, 4 * h * h, 4 * h, 4 * h, h, 1],
                     false
                 ) THEN 'bad_shape'
                 WHEN len([w FOR w IN weights IF isfinite(w)]) < len(weights) THEN 'bad_weights'

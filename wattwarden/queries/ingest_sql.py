@@ -102,7 +102,8 @@ SELECT series_id, ts, position, load_mw FROM numbered WHERE {IN_STABLE_WEEK}"""
 
 CADENCE_AUDIT = f"""WITH {READINGS}, steps AS (
     SELECT series_id, load_mw, if(cadence_seconds > 0, cadence_seconds, 900) AS cadence,
-           (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY series_id ORDER BY ts))) / 1e6 AS step
+           (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY series_id ORDER BY ts))) / 1e6
+               AS step
     FROM readings LEFT JOIN load_series USING (series_id)
 )
 SELECT series_id, cadence AS cadence_seconds, count(*) AS readings,

@@ -68,7 +68,8 @@ def stream_zscore_late_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_zscore_warm_start(spark: SparkSession, folder: str) -> DataFrame:
     """The live detector started from stored history, so that it needs no second warm-up."""
-    inputs, detector = Inputs(spark, folder), FeedDetector(spark, new_run_folder(spark, "warm-start"))
+    inputs = Inputs(spark, folder)
+    detector = FeedDetector(spark, new_run_folder(spark, "warm-start"))
     detector.warm_up(inputs.readings())
     replay(detector, instalments(inputs.feed(), "arrival_id"))
     scored = detector.scores.read().where("status = 'scored'")
@@ -105,7 +106,9 @@ def stream_residual_alerts(spark: SparkSession, folder: str) -> DataFrame:
     inputs, run = Inputs(spark, folder), new_run_folder(spark, "live-residuals")
     job = ResidualAlerts(spark, run)
     inboxes = {f"{run}/readings": schemas.READINGS, f"{run}/forecasts": schemas.FORECASTS}
-    readings, forecasts = instalments(inputs.readings(), "ts"), instalments(inputs.forecasts(), "ts", 2)
+    # Forecasts come in fewer, larger instalments, so that they run ahead as real ones do.
+    readings = instalments(inputs.readings(), "ts")
+    forecasts = instalments(inputs.forecasts(), "ts", parts=2)
     for deliveries in zip_longest(readings, forecasts):
         for inbox, delivery in zip(inboxes, deliveries):
             if delivery is not None:

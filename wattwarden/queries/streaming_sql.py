@@ -42,7 +42,8 @@ FROM scores GROUP BY 1, 2"""
 
 STREAM_ZSCORE_LATE_FEED = f"""WITH {_ON_TIME}, {prior_scores("scores", "on_time")}
 SELECT arrival_id, d.series_id, d.ts,
-       CASE WHEN o.ts IS NULL THEN 'late' WHEN s.ts IS NULL THEN 'warmup' ELSE 'scored' END AS status,
+       CASE WHEN o.ts IS NULL THEN 'late' WHEN s.ts IS NULL THEN 'warmup' ELSE 'scored' END
+           AS status,
        z_score, is_anomaly
 FROM deliveries d LEFT JOIN on_time o USING (arrival_id) LEFT JOIN scores s USING (arrival_id)"""
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattwarden.functions.clock import parse_instant
-from wattwarden.functions.numeric import finite
+from wattwarden.functions.numeric import computed_once, finite
 from wattwarden.operators.feed import keep_latest
-from wattwarden.session import task_count
+from wattwarden.session import hadoop_path, task_count
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -26,9 +26,8 @@ REJECT_REASONS = ("bad_shape", "bad_time", "bad_load")
 
 def _arrow_location(spark: SparkSession, folder: str) -> str:
     """The folder as Arrow names it: on Spark's default file system unless it has a scheme."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
-    parts = urlsplit(uri.toASCIIString())
+    file_system, path = hadoop_path(spark, folder)
+    parts = urlsplit(file_system.makeQualified(path).toUri().toASCIIString())
     return parts._replace(scheme={"s3a": "s3"}.get(parts.scheme, parts.scheme)).geturl()
 
 
@@ -58,6 +57,8 @@ def identify_files(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Turn rows of Spark's ``binaryFile`` source into ``file_id, series_id, content``."""
     file_id = F.regexp_extract("path", r"/(-?\d+)\.csv\z", 1).try_cast("bigint")
     files = landed.select(file_id.alias("file_id"), F.col("content").cast("string"))
+    # Spark would give each task a few dozen files, and small ones would make as many small outputs.
+    files = files.coalesce(task_count(manifest.sparkSession))
     return files.join(manifest.select("file_id", "series_id"), "file_id", "left")
 
 
@@ -79,9 +80,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     split = numbered.where((F.col("index") > 0) & (line != "")).withColumn(
         "fields", F.split(line, ",", 3)
     )
-    # Behind a generator each line is parsed once; a later filter on the reason would repeat it.
-    parsed = F.struct(parse_instant(time).alias("ts"), load.rlike(_NUMBER).alias("is_number"))
-    typed = split.select("*", F.inline(F.array(parsed)))
+    typed = split.select("*", computed_once(ts=parse_instant(time), is_number=load.rlike(_NUMBER)))
     reason = (
         F.when(F.col("series_id").isNull(), "unlisted_file")
         .when(F.size("fields") != 2, "bad_shape")

@@ -7,13 +7,15 @@ once Spark has put its ``_SUCCESS`` marker there. A table has one writer at a ti
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattwarden.session import hadoop_path
+
 _FOLDER_NAME = re.compile(r"v(\d+)-(whole|added)-[0-9a-f]+")
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -21,7 +23,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 class _Write(NamedTuple):
     version: int
     is_whole: bool
-    folder: str
+    name: str
 
 
 class Table:
@@ -39,7 +41,7 @@ class Table:
 
     def version(self) -> int | None:
         """The number of the latest complete write, or ``None`` if the table does not exist."""
-        return max((write.version for write in self._writes()), default=None)
+        return next((write.version for write in self._newest_first()), None)
 
     def has(self, version: int) -> bool:
         """Whether the table has reached ``version``."""
@@ -52,7 +54,8 @@ class Table:
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one write brought."""
-        return self._scan([write for write in self._writes() if write.version == version])
+        write = next(self._newest_first(before=version + 1), None)
+        return self._scan([write] if write and write.version == version else [])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -66,7 +69,7 @@ class Table:
         """Delete what this object wrote and ``read(before)`` no longer needs."""
         needed_from = min((write.version for write in self._live(before)), default=0)
         for write in [write for write in self._own_writes if write.version < needed_from]:
-            file_system, folder = self._locate(write.folder)
+            file_system, folder = hadoop_path(self.spark, self._folder(write))
             file_system.delete(folder, True)
             self._own_writes.remove(write)
 
@@ -83,34 +86,39 @@ class Table:
         elif latest is not None and latest >= version:
             return
         name = f"v{version}-{'whole' if is_whole else 'added'}-{uuid.uuid4().hex}"
-        write = _Write(version, is_whole, f"{self.path}/{name}")
-        self._save(rows.select(*self.schema.names).to(self.schema.toNullable()), write.folder)
+        write = _Write(version, is_whole, name)
+        self._save(rows.select(self.schema.names).to(self.schema.toNullable()), self._folder(write))
         self._own_writes.append(write)
 
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{write.name}"
+
     def _scan(self, writes: list[_Write]) -> DataFrame:
         if writes:
-            return self._load([write.folder for write in writes])
+            return self._load([self._folder(write) for write in writes])
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(1).select(*nulls).limit(0)
 
     def _live(self, before: int | None = None) -> list[_Write]:
-        writes = [write for write in self._writes() if before is None or write.version < before]
-        start = max((index for index, write in enumerate(writes) if write.is_whole), default=0)
-        return writes[start:]
-
-    def _writes(self) -> list[_Write]:
-        file_system, markers = self._locate(f"{self.path}/v*/_SUCCESS")
-        found = file_system.globStatus(markers) or []
-        by_version = {}
-        for name in sorted(marker.getPath().getParent().getName() for marker in found):
-            if match := _FOLDER_NAME.fullmatch(name):
-                write = _Write(int(match[1]), match[2] == "whole", f"{self.path}/{name}")
-                by_version.setdefault(write.version, write)
-        return sorted(by_version.values())
-
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+        """The writes that make up the table: the latest whole one and those added since."""
+        live = []
+        for write in self._newest_first(before):
+            live.append(write)
+            if write.is_whole:
+                break
+        return live
+
+    def _newest_first(self, before: int | None = None) -> Iterator[_Write]:
+        """The complete writes. Markers are looked up lazily, since a stream leaves many folders."""
+        file_system, root = hadoop_path(self.spark, self.path)
+        entries = file_system.listStatus(root) if file_system.exists(root) else []
+        names = (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
+        writes = [_Write(int(m[1]), m[2] == "whole", m[0]) for m in names if m]
+        for write in sorted(writes, reverse=True):
+            is_older = before is None or write.version < before
+            if is_older and file_system.exists(root.suffix(f"/{write.name}/_SUCCESS")):
+                before = write.version
+                yield write
 
 
 class MergedTable(Table):
@@ -143,6 +151,7 @@ class MergedTable(Table):
         else:
             everything = self._scan(live).unionByName(changes.select(*self.schema.names))
             self.replace(self.combine(everything), version)
+            self.discard_own_history(before=self.version())
 
 
 def publish(rows: DataFrame, path: str, version: int | None = None) -> DataFrame:
