@@ -12,6 +12,7 @@ from tests.compare import assert_rows, assert_same_rows, by_series, duckdb_over,
 from wattwarden import cli
 from wattwarden.plans import ingest, models
 from wattwarden.plans.monitoring import STAGES, MonitoringRun
+from wattwarden.plans.retraining import retrain_drifted
 from wattwarden.queries import NOW, STABLE_WEEK
 from wattwarden.queries.ingest_sql import INCREMENTAL_REFRESH
 from wattwarden.sources import schemas
@@ -58,10 +59,9 @@ def test_the_dashboard_is_built_from_the_stored_comparison(spark, restarted_run,
     assert_same_rows(scorecard.read().toArrow(), restarted_run.scorecard.read().toArrow())
 
 
-def test_every_registered_series_gets_a_retraining_decision(on_awkward):
+def test_every_usable_model_gets_a_retraining_decision(on_awkward):
     decisions = by_series(on_awkward["retrain_on_drift"])
-    assert decisions.keys() == {name for name, *_ in awkward.REGISTER}
-    assert (decisions["Stuck"]["drift"], decisions["Stuck"]["action"]) == ("no_model", "added")
+    assert decisions.keys() == awkward.usable_checkpoints().keys()
     assert (decisions["blank"]["drift"], decisions["blank"]["action"]) == (None, "kept")
 
 
@@ -69,18 +69,18 @@ def test_only_the_drifted_model_is_replaced(spark, tmp_path):
     loads = 1000 + 50 * np.sin(np.arange(700) / 5)
     steady = series_of(spark, load_mw=loads)
     shifted = series_of(spark, load_mw=loads + 900 * (np.arange(700) >= 400))
-    readings = steady.union(shifted.withColumn("series_id", F.lit("b")))
+    readings = steady.union(shifted.withColumn("series_id", F.explode(F.lit(["b", "c"]))))
     settings = {"seq_len": 4, "hidden_size": 4, "max_epochs": 5}
-    register = pa.Table.from_pylist([{"series_id": name, **settings} for name in "abc"])
+    register = pa.Table.from_pylist([{"series_id": name, **settings} for name in "ab"])
     store = models.model_store(spark, str(tmp_path / "models"))
-    before = {name: awkward.checkpoint(name, 3, 2) for name in "ab"}
+    before = {name: awkward.checkpoint(name, 3, 2) for name in "abc"}
     store.replace(spark.createDataFrame(list(before.values()), schemas.MODELS))
 
-    decisions = models.retrain_drifted(readings, spark.createDataFrame(register), store, tmp_path)
+    decisions = retrain_drifted(readings, spark.createDataFrame(register), store, tmp_path)
     assert {row.series_id: (row.drift, row.action) for row in decisions.collect()} == {
         "a": (None, "kept"),
         "b": ("level_shift", "replaced"),
-        "c": ("no_model", "untrainable"),
+        "c": ("level_shift", "untrainable"),
     }
     after = by_series(store.read().toArrow())
     assert after.keys() == before.keys() and after["a"] == before["a"]

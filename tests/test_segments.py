@@ -39,7 +39,7 @@ def ragged(spark):
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A fleet in which one series has a third of the rows."""
-    return spark.range(300_000).select(
+    return spark.range(15 * MIN_SEGMENT_ROWS).select(
         F.when(F.col("id") % 3 == 0, "hot").otherwise(F.hex(F.col("id") % 500)).alias("series_id"),
         F.timestamp_seconds("id").alias("ts"),
         F.sin("id").alias("load_mw"),
@@ -104,7 +104,7 @@ def test_masses_of_copies_are_combined_before_the_shuffle(skewed):
     copies = skewed.withColumn("ts", same_instant)
     segments = Segments.plan(copies)
     assert segments.crowded
-    assert segments.gather(copies).count() == 200_001
+    assert segments.gather(copies).count() == 10 * MIN_SEGMENT_ROWS + 1
 
 
 @pytest.mark.parametrize("total", [10**6, 10**9, 10**13, 10**16])

@@ -14,8 +14,8 @@ from wattwarden.plans.models import flag_with_models
 from wattwarden.queries.forecasting_sql import CHRONOLOGICAL_BATCHES
 from wattwarden.sources.inputs import Inputs
 
-# With blocks this small, two of the awkward series are trained in shards and the others whole.
-BLOCK_ROWS = 350
+# Two of the awkward series are longer than this and are trained in shards, the others whole.
+WHOLE_ROWS = 350
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,7 @@ def trainings(pool, spark, harsh_spark, awkward_folder, tmp_path_factory):
         inputs = Inputs(session, awkward_folder)
         for options in legs:
             training = Training(session, str(folder))
-            training.prepare(inputs.readings(), inputs.register(), BLOCK_ROWS)
+            training.prepare(inputs.readings(), inputs.register(), WHOLE_ROWS)
             training.run(**options)
         return training
 

@@ -15,6 +15,7 @@ from wattwarden.plans import ingest, models
 from wattwarden.plans.comparison import comparison_table
 from wattwarden.plans.dashboard import publish_dashboard
 from wattwarden.plans.monitoring import STAGES, MonitoringRun
+from wattwarden.plans.retraining import retrain_drifted
 from wattwarden.queries.catalog import QUERIES
 from wattwarden.session import build_session
 from wattwarden.sources import schemas
@@ -67,7 +68,7 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     store = models.model_store(spark, f"{args.output}/models")
     folder = f"{args.output}/retraining/{epoch_micros(args.now)}"
     register = Inputs(spark, args.input).register()
-    _show("Decisions", models.retrain_drifted(readings, register, store, folder))
+    _show("Decisions", retrain_drifted(readings, register, store, folder))
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:

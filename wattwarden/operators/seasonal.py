@@ -29,6 +29,10 @@ def seasonal_anomalies(readings: DataFrame, threshold: float = RESIDUAL_THRESHOL
         F.map_from_entries(F.collect_list(F.struct("slot", "mean"))).alias("profile"),
         F.sqrt(F.sum(F.col("loads") * F.col("variance")) / F.sum("loads")).alias("deviation"),
     )
+    every_slot = F.sequence(F.lit(0), F.lit(7 * 24 - 1))
+    profiles = profiles.withColumn(
+        "profile", F.transform(every_slot, lambda slot: F.col("profile")[slot])
+    )
     return (
         segments.attach(loads, profiles.where(F.col("deviation") >= _MIN_DEVIATION), "left")
         .withColumn("expected_mw", F.col("profile")[F.col("slot")])

@@ -22,13 +22,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattwarden.functions.numeric import computed_once
+from wattwarden.session import task_count
 
 SEGMENT = "segment"
 CONTEXT = "is_context"
 
 SEGMENT_ROWS_SETTING = "spark.wattwarden.segmentRows"
-MIN_SEGMENT_ROWS = 20_000
+MIN_SEGMENT_ROWS = 50_000
+MIN_TASK_ROWS = 20_000
 MARKS_PER_SEGMENT = 32
+# Cutting costs a few small jobs. It pays for a table and for a series of this many segments.
+MIN_SEGMENTS_IN_TABLE = 8
+MIN_SEGMENTS_IN_SERIES = 2
 # The cut points are broadcast. Segments grow rather than let their number pass this bound.
 MAX_CUTS = 500_000
 
@@ -39,6 +44,7 @@ class Segments:
 
     ``cuts`` has one row per long series, with its ascending cut points, and is ``None`` if all
     series are short. ``crowded`` says that some series holds a segment's worth of copies.
+    ``tasks`` is the number of tasks that share the segments, or ``None`` to leave that to Spark.
     """
 
     key: str = "series_id"
@@ -46,6 +52,7 @@ class Segments:
     cuts: DataFrame | None = None
     most_cuts: int = 0
     crowded: bool = False
+    tasks: int | None = None
 
     @classmethod
     def plan(
@@ -59,8 +66,9 @@ class Segments:
         spark = rows.sparkSession
         total = rows.count()
         size = segment_rows(spark, total, lookback)
-        if total <= 4 * size:
-            return cls(key, order)
+        tasks = min(total // MIN_TASK_ROWS + 1, task_count(spark))
+        if total <= MIN_SEGMENTS_IN_TABLE * size:
+            return cls(key, order, tasks=tasks)
 
         every = min(MARKS_PER_SEGMENT, size)
         along = Window.partitionBy(key).orderBy(order)
@@ -75,18 +83,20 @@ class Segments:
             .agg(
                 F.sort_array(F.collect_set("cut")).alias("cuts"),
                 (F.count_if("is_copy") >= every).alias("crowded"),
+                F.count("cut").alias("segments"),
             )
-            .where(F.size("cuts") > 0)
+            .where(F.col("segments") >= MIN_SEGMENTS_IN_SERIES)
         )
         found = long_series.limit(MAX_CUTS).toArrow()
         if found.num_rows == 0:
-            return cls(key, order)
+            return cls(key, order, tasks=tasks)
         return cls(
             key,
             order,
-            cuts=spark.createDataFrame(found, long_series.schema).drop("crowded"),
+            cuts=spark.createDataFrame(found, long_series.schema).select(key, "cuts"),
             most_cuts=pc.max(pc.list_value_length(found["cuts"])).as_py(),
             crowded=pc.any(found["crowded"]).as_py(),
+            tasks=tasks,
         )
 
     @classmethod
@@ -154,6 +164,9 @@ class Segments:
         if self.cuts is None:
             # As a constant again after the union, the segment drops out of the partitioning.
             gathered = self.label(gathered)
+        if self.tasks:
+            by = [self.key] if self.cuts is None else [self.key, SEGMENT]
+            gathered = gathered.repartition(self.tasks, *by)
 
         columns = {"is_copy": F.lag(self.order).over(self.window).eqNullSafe(F.col(self.order))}
         if beside:

@@ -11,6 +11,7 @@ from wattwarden.operators.segments import Segments
 from wattwarden.operators.zscore import zscore_prior
 from wattwarden.plans import comparison, models
 from wattwarden.plans.monitoring import MonitoringRun
+from wattwarden.plans.retraining import retrain_drifted
 from wattwarden.queries import NOW, STABLE_WEEK
 from wattwarden.session import new_run_folder, side_by_side
 from wattwarden.sources import schemas
@@ -152,7 +153,7 @@ def retrain_on_drift(spark: SparkSession, folder: str) -> DataFrame:
         lambda: readings.replace(upsert(inputs.readings(), inputs.feed())),
         lambda: store.replace(usable_models(inputs.checkpoints())),
     )
-    return models.retrain_drifted(readings.read(), inputs.register(), store, run)
+    return retrain_drifted(readings.read(), inputs.register(), store, run)
 
 
 def full_monitoring_run(spark: SparkSession, folder: str) -> DataFrame:
