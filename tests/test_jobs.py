@@ -13,15 +13,13 @@ from wattwarden import cli
 from wattwarden.plans import ingest, models
 from wattwarden.plans.monitoring import STAGES, MonitoringRun
 from wattwarden.plans.retraining import retrain_drifted
-from wattwarden.queries import NOW, STABLE_WEEK
+from wattwarden.queries import NOW
 from wattwarden.queries.ingest_sql import INCREMENTAL_REFRESH
 from wattwarden.sources import schemas
 from wattwarden.sources.inputs import Inputs
 from wattwarden.sources.store import Table
 from wattwarden.streaming.followers import Alerts
 
-STABLE = ["--stable", *(moment.isoformat() for moment in STABLE_WEEK)]
-
 
 @pytest.fixture(scope="module")
 def restarted_run(spark, awkward_folder, on_awkward, tmp_path_factory):
@@ -29,7 +27,7 @@ def restarted_run(spark, awkward_folder, on_awkward, tmp_path_factory):
     on_awkward.start("full_monitoring_run", "retrain_on_drift")
     output = str(tmp_path_factory.mktemp("monitoring"))
     for reached, stage in enumerate(STAGES, 1):
-        run = MonitoringRun(spark, awkward_folder, output, NOW, STABLE_WEEK)
+        run = MonitoringRun(spark, awkward_folder, output, NOW)
         assert run.run(STAGES[:reached]) == [stage]
     return run
 
@@ -53,7 +51,7 @@ def test_the_run_accounts_for_every_stored_series(restarted_run, awkward_folder)
 
 
 def test_the_dashboard_is_built_from_the_stored_comparison(spark, restarted_run, capsys):
-    cli.main(["dashboard", restarted_run.folder, *STABLE], spark)
+    cli.main(["dashboard", restarted_run.folder, "--stable", "2025-03-10", "2025-03-14"], spark)
     assert "reduction_text" in capsys.readouterr().out
     scorecard = Table(spark, f"{restarted_run.folder}/dashboard/scorecard", schemas.SCORECARD)
     assert_same_rows(scorecard.read().toArrow(), restarted_run.scorecard.read().toArrow())
@@ -70,8 +68,7 @@ def test_only_the_drifted_model_is_replaced(spark, tmp_path):
     steady = series_of(spark, load_mw=loads)
     shifted = series_of(spark, load_mw=loads + 900 * (np.arange(700) >= 400))
     readings = steady.union(shifted.withColumn("series_id", F.explode(F.lit(["b", "c"]))))
-    settings = {"seq_len": 4, "hidden_size": 4, "max_epochs": 5}
-    register = pa.Table.from_pylist([{"series_id": name, **settings} for name in "ab"])
+    register = pa.table({"series_id": ["a", "b"], "max_epochs": [5, 5]})
     store = models.model_store(spark, str(tmp_path / "models"))
     before = {name: awkward.checkpoint(name, 3, 2) for name in "abc"}
     store.replace(spark.createDataFrame(list(before.values()), schemas.MODELS))
@@ -84,7 +81,8 @@ def test_only_the_drifted_model_is_replaced(spark, tmp_path):
     }
     after = by_series(store.read().toArrow())
     assert after.keys() == before.keys() and after["a"] == before["a"]
-    assert (after["b"]["hidden_size"], round(after["b"]["data_max"])) == (4, 1950)
+    assert (after["b"]["hidden_size"], round(after["b"]["data_max"])) == (2, 1950)
+    assert after["b"]["layers"] != before["b"]["layers"]
 
 
 def test_a_second_refresh_adds_nothing(spark, awkward_folder, tmp_path):
@@ -103,18 +101,30 @@ def test_scheduled_runs_carry_the_tables_forward(spark, awkward_folder, tmp_path
     assert "Saved" in capsys.readouterr().out
     for now, expected in ((NOW - timedelta(days=1), 112), (NOW, 208)):
         stages = ["--stages", "refresh", "score"]
-        cli.main(["monitor", *folders, *STABLE, "--now", now.isoformat(), *stages], spark)
-        run = MonitoringRun(spark, *folders, now, STABLE_WEEK)
+        cli.main(["monitor", *folders, "--now", now.isoformat(), *stages], spark)
+        run = MonitoringRun(spark, *folders, now)
         counts = by_series(run.summary().toArrow())["new"]
         assert (counts["readings"], counts["scores"]) == (expected, expected - 72)
 
 
-def test_detecting_in_one_csv_file(spark, tmp_path, capsys):
-    loads = [100 + minute % 3 for minute in range(30)] + [777]
-    lines = [f"2025-03-10 01:{minute:02}:00+01:00,{load}" for minute, load in enumerate(loads)]
+@pytest.fixture
+def csv_with_one_spike(tmp_path):
+    loads = enumerate([100 + minute % 3 for minute in range(90)] + [777])
+    lines = [f"2025-03-10 0{1 + n // 60}:{n % 60:02}:00+01:00,{load}" for n, load in loads]
     (tmp_path / "load.csv").write_text("\n".join(["timestamp,load_mw", *lines]))
-    cli.main(["detect", str(tmp_path / "load.csv"), "--window", "20"], spark)
-    assert "|1   |2025-03-10 00:30:00|777.0" in capsys.readouterr().out
+    return str(tmp_path / "load.csv")
+
+
+def test_detecting_in_one_csv_file(spark, csv_with_one_spike, capsys):
+    cli.main(["detect", csv_with_one_spike, "--window", "20"], spark)
+    assert "|1   |2025-03-10 01:30:00|777.0" in capsys.readouterr().out
+
+
+def test_one_csv_file_is_enough_for_the_whole_analysis(spark, csv_with_one_spike, tmp_path):
+    small_model = ["--seq-len", "3", "--hidden-size", "2", "--max-epochs", "1"]
+    cli.main(["analyse", csv_with_one_spike, str(tmp_path / "out"), *small_model], spark)
+    headline = spark.read.parquet(f"{tmp_path}/out/dashboard/headline/*").first()
+    assert headline[:4] == ("load", "19", 1, 1)
 
 
 def test_watching_a_folder_until_caught_up(spark, tmp_path):

@@ -37,6 +37,13 @@ def test_flags_use_the_population_deviation_and_the_band_the_sample_one(spark):
     assert band[1:] == pytest.approx((11, 1, 3.302891, -10.392305, 10.392305, 1))
 
 
+def test_equal_residuals_have_no_score_however_they_are_partitioned(spark):
+    pairs = spark.range(0, 2100, numPartitions=7).selectExpr(
+        "string(id % 100) AS series_id", "timestamp_seconds(id) AS ts", "id % 100 / 10 AS residual"
+    )
+    assert residuals.flag_residuals(pairs).where("residual_z IS NOT NULL").count() == 0
+
+
 def test_runs_and_streaks(spark):
     rows = series_of(spark, is_anomaly=[1, 1, 0, 1, 1, 1, 1, 0, 1, 1, 1])
     run_ids = in_order(streaks.with_run_ids(rows, run="is_anomaly"), "run")

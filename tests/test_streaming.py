@@ -1,5 +1,6 @@
 """Streams give the batch answer under any cuts, repeated rows and failures."""
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from wattwarden.streaming.followers import Alerts, DailyRates, StreakNotices
 from wattwarden.streaming.ingest import FeedFreshness, FeedUpsert
 from wattwarden.streaming.replay import instalments, replay
 from wattwarden.streaming.residuals import ResidualAlerts, interleave
+from wattwarden.streaming.state import SeriesState
 
 
 def fail_once_after_writing(job, version: int) -> None:
@@ -39,6 +41,19 @@ def statement(folder: str, sql: str):
     return duckdb_over(folder).sql(sql).to_arrow_table()
 
 
+def test_state_outlasts_batches_that_do_not_touch_its_series(spark, tmp_path):
+    def counts(**values):
+        return spark.createDataFrame(pa.table({"series_id": [*values], "n": [*values.values()]}))
+
+    state = SeriesState(spark, str(tmp_path), "n bigint")
+    state.save(counts(quiet=0, busy=0), 0)
+    for version in range(1, 10):
+        state.save(counts(busy=version), version)
+    assert dict(state.load(counts(quiet=0, new=0), 10).collect()) == {"quiet": 0}
+    # Version 8 compacted the table; a replay of it must still see the state that it started from.
+    assert dict(state.load(counts(busy=0), 8).collect()) == {"busy": 7}
+
+
 def test_the_live_detector_survives_a_half_written_batch(spark, tmp_path):
     loads = [10.0, 12, 14, 30, 14, None, 15, 90, 16]
     readings = series_of(spark, load_mw=loads, n=range(len(loads)))
@@ -87,9 +102,7 @@ def test_a_copy_in_a_later_batch_is_not_taken_for_a_late_delivery(spark, awkward
     detector.process(first, 1)
     detector.process(second.union(first), 2)
     expected = statement(awkward_folder, streaming_sql.STREAM_ZSCORE_LATE_FEED)
-    late = detector.late.read().withColumn("status", F.lit("late"))
-    actual = detector.scores.read().unionByName(late, allowMissingColumns=True)
-    assert_same_rows(actual.select(expected.column_names).toArrow(), expected)
+    assert_same_rows(detector.deliveries().select(expected.column_names).toArrow(), expected)
 
 
 def test_upserts_may_come_in_any_order_and_twice(spark, awkward_folder, tmp_path):
@@ -120,3 +133,13 @@ def test_readings_may_run_ahead_of_their_forecasts(spark, awkward_folder, tmp_pa
         job.process(interleave(*batch), version)
     expected = statement(awkward_folder, streaming_sql.STREAM_RESIDUAL_ALERTS)
     assert_same_rows(job.alerts.read().toArrow(), expected)
+
+
+@pytest.mark.parametrize(("max_lead_seconds", "alerted"), [(5400, [50]), (900, [])])
+def test_readings_wait_no_longer_than_the_stated_lead(spark, tmp_path, max_lead_seconds, alerted):
+    readings = series_of(spark, load_mw=[1.0, 2, 1, 50, 1, 2, 1])
+    forecasts = series_of(spark, forecast_mw=[0.0] * 7)
+    job = ResidualAlerts(spark, str(tmp_path), warmup=3, max_lead_seconds=max_lead_seconds)
+    job.process(interleave(readings, forecasts.limit(0)), 1)
+    job.process(interleave(readings.limit(0), forecasts), 2)
+    assert in_order(job.alerts.read(), "load_mw") == alerted

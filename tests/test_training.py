@@ -4,15 +4,20 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
 from tests.compare import assert_rows, assert_same_rows, by_series, duckdb_over
+from wattwarden.forecasting.checkpoints import as_checkpoints
 from wattwarden.forecasting.descent import Learner, Schedule, initial_state, run_epoch
 from wattwarden.forecasting.lstm import loss_and_gradient, parameter_count, predict
+from wattwarden.forecasting.shared import SharedSettings, train_shared
 from wattwarden.forecasting.training import Training
 from wattwarden.plans.models import flag_with_models
 from wattwarden.queries.forecasting_sql import CHRONOLOGICAL_BATCHES
+from wattwarden.sources import schemas
 from wattwarden.sources.inputs import Inputs
+from wattwarden.sources.store import Table
 
 # Two of the awkward series are longer than this and are trained in shards, the others whole.
 WHOLE_ROWS = 350
@@ -166,6 +171,40 @@ def test_a_finished_training_is_not_repeated(trainings, monkeypatch):
     trainings[0].run()
 
 
+def test_a_restart_keeps_the_finished_wave(spark, awkward_folder, trainings, tmp_path, monkeypatch):
+    inputs, interrupted = Inputs(spark, awkward_folder), Training(spark, str(tmp_path))
+    short = inputs.register().where(~F.col("series_id").isin("dense", awkward.QUOTED))
+    interrupted.prepare(inputs.readings(), short)
+    only_once = iter([interrupted._run_tasks])
+    monkeypatch.setattr(interrupted, "_run_tasks", lambda *args: next(only_once)(*args))
+    with pytest.raises(StopIteration):
+        interrupted.run(series_per_wave=2)
+    assert 0 < interrupted.summary().count() < 4
+
+    restarted = Training(spark, str(tmp_path))
+    restarted.run()
+    assert spark.read.parquet(f"{tmp_path}/progress/*").count() == 4
+    summary, unbroken = (by_series(run.summary().toArrow()) for run in (restarted, trainings[0]))
+    assert len(summary) == 4 and all(row == unbroken[name] for name, row in summary.items())
+
+
+def test_the_stored_shared_model_reproduces_its_errors(spark, awkward_folder, tmp_path):
+    settings = SharedSettings(history=20, window=3, hidden_size=2, min_steps=5)
+    errors = train_shared(Inputs(spark, awkward_folder).readings(), str(tmp_path), settings)
+    scalers = Table(spark, f"{tmp_path}/scalers", schemas.RANGES).read()
+    stored = Table(spark, f"{tmp_path}/model", schemas.SHARED_MODEL).read().first().asDict()
+    shared = {name: F.lit(value) for name, value in stored.items()}
+    models = as_checkpoints(scalers.withColumns(shared), "weights")
+    expected = []
+    for name, model in by_series(models.toArrow()).items():
+        train, val = brute_force.examples(awkward.histories()[name], 20)
+        inputs = brute_force.inputs_of(awkward.histories()[name], model)
+        outputs = [brute_force.network_output(model, inputs[n - 3 : n]) for n in val]
+        squares = [(inputs[val, 0] - guess) ** 2 for guess in (inputs[train, 0].mean(), outputs)]
+        expected.append((name, len(train), len(val), *np.mean(squares, axis=1)))
+    assert_rows(errors.toArrow(), expected)
+
+
 def test_trained_models_flag_their_residuals(spark, awkward_folder, trainings, tmp_path):
     stored, expected = trainings[0].publish(str(tmp_path)), []
     for name, model in by_series(stored.toArrow()).items():

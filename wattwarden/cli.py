@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattwarden.defaults import TOP_K, WINDOW, Z_THRESHOLD
+from wattwarden import defaults
 from wattwarden.functions.clock import Period, epoch_micros
 from wattwarden.operators import diagnostics
 from wattwarden.operators.zscore import zscore_inclusive
@@ -40,6 +40,19 @@ def detect(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Biggest anomalies", top.select("rank", "ts", "load_mw", "z_score"))
 
 
+def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one series from CSV files through both detectors to the dashboard, in a new folder."""
+    inputs = Inputs.create(
+        read_series_csv(spark, args.csv, args.series),
+        f"{args.output}/input",
+        seq_len=args.seq_len,
+        hidden_size=args.hidden_size,
+        max_epochs=args.max_epochs,
+    )
+    MonitoringRun(spark, inputs.folder, args.output, args.now, Period(*args.stable)).run()
+    dashboard(spark, args)
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the readings table from a stretch of the feed."""
     table = ingest.readings_table(spark, f"{args.output}/readings")
@@ -97,19 +110,31 @@ _ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "--save": {"metavar": "PATH", "help": "a new folder for the result, as Parquet"},
     "--series": {"default": "load", "help": "name of the series"},
-    "--window": {"type": int, "default": WINDOW, "help": "rows in the rolling window"},
-    "--threshold": {"type": float, "default": Z_THRESHOLD, "help": "deviations that raise a flag"},
-    "--top": {"type": int, "default": TOP_K, "help": "anomalies to list"},
+    "--window": {"type": int, "default": defaults.WINDOW, "help": "rows in the rolling window"},
+    "--threshold": {"type": float, "default": defaults.Z_THRESHOLD, "help": "in deviations"},
+    "--top": {"type": int, "default": defaults.TOP_K, "help": "anomalies to list"},
+    "--seq-len": {"type": int, "default": defaults.SEQ_LEN, "help": "readings per model input"},
+    "--hidden-size": {"type": int, "default": defaults.HIDDEN_SIZE, "help": "units per layer"},
+    "--max-epochs": {"type": int, "default": defaults.MAX_EPOCHS, "help": "limit of the training"},
     "--start": {**_INSTANT, "required": True, "help": "first instant; UTC without an offset"},
     "--stop": {**_INSTANT, "required": True, "help": "first instant that is left out"},
     "--now": {**_INSTANT, "help": "the instant that the run is for; by default the present"},
-    "--stable": {**_INSTANT, "nargs": 2, "required": True, "help": "a period free of real events"},
+    "--stable": {**_INSTANT, "nargs": 2, "default": defaults.STABLE_WEEK, "help": "a quiet period"},
     "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES, "help": "run only these"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--max-files": {"type": int, "help": "files per micro-batch"},
 }
 _COMMANDS = {
     detect: ("csv", "--series", "--window", "--threshold", "--top"),
+    analyse: (
+        "csv",
+        "output",
+        "--series",
+        "--stable",
+        "--seq-len",
+        "--hidden-size",
+        "--max-epochs",
+    ),
     load: ("input", "output", "--start", "--stop"),
     monitor: ("input", "output", "--stable", "--now", "--stages"),
     dashboard: ("output", "--stable"),

@@ -1,5 +1,9 @@
 """Standard settings of the detectors, the forecaster and the reports."""
 
+from datetime import datetime
+
+from wattwarden.functions.clock import Period
+
 # Rolling z-score detector: rows in the window and deviations that raise a flag.
 WINDOW = 72
 Z_THRESHOLD = 2.5
@@ -30,3 +34,6 @@ REFRESH_AGE_SECONDS = 3600
 LONG_STREAK = 3
 TOP_K = 10
 TARGET_FLAG_PCT = 3
+
+# A working week known to be free of real events, in UTC. Every flag in it is a false positive.
+STABLE_WEEK = Period(datetime(2025, 3, 10), datetime(2025, 3, 14))

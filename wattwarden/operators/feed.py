@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 
 from wattwarden.defaults import REFRESH_AGE_SECONDS
 from wattwarden.functions.clock import instant, seconds_between, utc_date
+from wattwarden.functions.numeric import finite
 from wattwarden.operators.segments import Segments
 
 # 2^16 registers estimate a distinct count to within about 0.4%.
 _SKETCH_BITS = 16
 
 
+def usable_deliveries(feed: DataFrame) -> DataFrame:
+    """The deliveries that name a series and an instant, with non-finite loads as null."""
+    keyed = feed.where("series_id IS NOT NULL AND ts IS NOT NULL")
+    return keyed.withColumn("load_mw", finite("load_mw"))
+
+
 def keep_latest(
     rows: DataFrame, *arrival: str, identity: tuple[str, ...] = ("series_id", "ts")
 ) -> DataFrame:

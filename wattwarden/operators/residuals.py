@@ -39,9 +39,17 @@ def pair_forecasts(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
-def residual_moments(value: Column | str = "residual") -> dict[str, Column]:
+def _zero_if_constant(deviation: Column) -> Column:
+    """Merging the moments of several tasks can leave equal residuals a deviation near 1e-16."""
+    return deviation * (F.min("residual") < F.max("residual")).cast("int")
+
+
+def residual_moments() -> dict[str, Column]:
     """Aggregates for the mean and the population deviation of the non-null residuals."""
-    return {"residual_mean": F.avg(value), "residual_std": F.stddev_pop(value)}
+    return {
+        "residual_mean": F.avg("residual"),
+        "residual_std": _zero_if_constant(F.stddev_pop("residual")),
+    }
 
 
 def flag_residuals(
@@ -65,7 +73,8 @@ def flag_residuals(
 def band_report(pairs: DataFrame, width: float = RESIDUAL_THRESHOLD) -> DataFrame:
     """Residual moments per series, and the band of ``width`` sample deviations around zero."""
     known = pairs.where("residual IS NOT NULL")
-    banded = with_series_totals(known, {"limit": width * F.stddev_samp("residual")})
+    limit = width * _zero_if_constant(F.stddev_samp("residual"))
+    banded = with_series_totals(known, {"limit": limit})
     return banded.groupBy("series_id").agg(
         F.count("*").alias("residuals"),
         *(moment.alias(name) for name, moment in residual_moments().items()),

@@ -29,7 +29,7 @@ CONTEXT = "is_context"
 
 SEGMENT_ROWS_SETTING = "spark.wattwarden.segmentRows"
 MIN_SEGMENT_ROWS = 50_000
-MIN_TASK_ROWS = 20_000
+MIN_TASK_ROWS = 15_000
 MARKS_PER_SEGMENT = 32
 # Cutting costs a few small jobs. It pays for a table and for a series of this many segments.
 MIN_SEGMENTS_IN_TABLE = 8
@@ -66,7 +66,7 @@ class Segments:
         spark = rows.sparkSession
         total = rows.count()
         size = segment_rows(spark, total, lookback)
-        tasks = min(total // MIN_TASK_ROWS + 1, task_count(spark))
+        tasks = min(max(total // MIN_TASK_ROWS, 2), task_count(spark))
         if total <= MIN_SEGMENTS_IN_TABLE * size:
             return cls(key, order, tasks=tasks)
 

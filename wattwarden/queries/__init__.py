@@ -6,8 +6,5 @@ a ``_sql`` sibling that states the same results in DuckDB's SQL, which the tests
 
 from datetime import datetime, timezone
 
-from wattwarden.functions.clock import Period
-
-# The reporting date of the ready-made queries, and a working week known to be free of events.
+# The reporting date of the ready-made queries.
 NOW = datetime(2025, 5, 3, tzinfo=timezone.utc)
-STABLE_WEEK = Period(datetime(2025, 3, 10), datetime(2025, 3, 14))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattwarden.defaults import STABLE_WEEK
 from wattwarden.operators import clipping, comparison, residuals
 from wattwarden.operators.segments import SEGMENT
-from wattwarden.queries import STABLE_WEEK
 from wattwarden.session import new_run_folder
 from wattwarden.sources import schemas
 from wattwarden.sources.inputs import Inputs

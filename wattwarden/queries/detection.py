@@ -6,14 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattwarden.defaults import WINDOW
+from wattwarden.defaults import STABLE_WEEK, WINDOW
 from wattwarden.functions.clock import calendar_labels, instant
 from wattwarden.operators import diagnostics, seasonal, streaks, tuning, zscore
 from wattwarden.operators.comparison import count_agreement
 from wattwarden.operators.feed import keep_latest, latest_deliveries
 from wattwarden.operators.segments import SEGMENT, Segments
 from wattwarden.plans import detection
-from wattwarden.queries import STABLE_WEEK
 from wattwarden.queries.ingest import read_load_files
 from wattwarden.session import new_run_folder
 from wattwarden.sources import schemas

@@ -12,7 +12,7 @@ from wattwarden.operators.zscore import zscore_prior
 from wattwarden.plans import comparison, models
 from wattwarden.plans.monitoring import MonitoringRun
 from wattwarden.plans.retraining import retrain_drifted
-from wattwarden.queries import NOW, STABLE_WEEK
+from wattwarden.queries import NOW
 from wattwarden.session import new_run_folder, side_by_side
 from wattwarden.sources import schemas
 from wattwarden.sources.inputs import Inputs
@@ -69,15 +69,15 @@ def best_epoch(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     """Validate handed-over checkpoints, store the usable ones and quarantine the others."""
-    run = new_run_folder(spark, "publish")
-    store = models.model_store(spark, f"{run}/models")
-    return models.publish_models(Inputs(spark, folder).checkpoints(), store, f"{run}/quarantine")
+    checkpoints, run = Inputs(spark, folder).checkpoints(), new_run_folder(spark, "publish")
+    return models.admission_report(*models.admit_models(checkpoints, run))
 
 
 def forecast_with_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading predicted one step ahead by its series' stored model."""
     inputs = Inputs(spark, folder)
-    return inference.forecast(inputs.readings(), usable_models(inputs.checkpoints()))
+    store, _ = models.admit_models(inputs.checkpoints(), new_run_folder(spark, "forecast"))
+    return inference.forecast(inputs.readings(), store.read())
 
 
 def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,10 +92,13 @@ def compare_detectors(spark: SparkSession, folder: str) -> DataFrame:
     inputs, run = Inputs(spark, folder), new_run_folder(spark, "compare")
     readings = inputs.readings()
     scores = Table(spark, f"{run}/scores", schemas.SCORES)
-    scores.replace(zscore_prior(readings))
+    (store, _), _ = side_by_side(
+        spark,
+        lambda: models.admit_models(inputs.checkpoints(), run),
+        lambda: scores.replace(zscore_prior(readings)),
+    )
     table = comparison.comparison_table(spark, f"{run}/comparison")
-    usable = usable_models(inputs.checkpoints())
-    comparison.replace_comparison(table, readings, usable, scores.read())
+    comparison.replace_comparison(table, readings, store.read(), scores.read())
     return table.read()
 
 
@@ -113,6 +116,7 @@ def train_forecasters(spark: SparkSession, folder: str) -> DataFrame:
     side_by_side(
         spark,
         lambda: training.publish(f"{run}/models"),
+        lambda: publish(training.scalers(), f"{run}/scalers"),
         lambda: publish(training.curves(), f"{run}/loss_curves"),
     )
     return training.summary()
@@ -147,17 +151,16 @@ def retrain_on_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed, find the series whose models no longer fit, and replace those models."""
     inputs, run = Inputs(spark, folder), new_run_folder(spark, "retrain")
     readings = Table(spark, f"{run}/readings", schemas.READINGS)
-    store = models.model_store(spark, f"{run}/models")
-    side_by_side(
+    (store, _), _ = side_by_side(
         spark,
+        lambda: models.admit_models(inputs.checkpoints(), run),
         lambda: readings.replace(upsert(inputs.readings(), inputs.feed())),
-        lambda: store.replace(usable_models(inputs.checkpoints())),
     )
     return retrain_drifted(readings.read(), inputs.register(), store, run)
 
 
 def full_monitoring_run(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh, score, train, compare and report; count what was written for each series."""
-    run = MonitoringRun(spark, folder, new_run_folder(spark, "monitoring"), NOW, STABLE_WEEK)
+    run = MonitoringRun(spark, folder, new_run_folder(spark, "monitoring"), NOW)
     run.run()
     return run.summary()

@@ -6,11 +6,11 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwarden.defaults import LOCAL_ZONE
+from wattwarden.defaults import LOCAL_ZONE, STABLE_WEEK
 from wattwarden.functions.clock import format_instant, wall_text
 from wattwarden.operators import feed, ranges, readings
 from wattwarden.plans import ingest
-from wattwarden.queries import NOW, STABLE_WEEK
+from wattwarden.queries import NOW
 from wattwarden.session import new_run_folder
 from wattwarden.sources import landing, schemas
 from wattwarden.sources.csv import CsvTable

@@ -6,10 +6,9 @@ Each query delivers its table in instalments, and the job stops and restarts bet
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattwarden.forecasting.checkpoints import usable_models
-from wattwarden.session import materialize, new_run_folder
+from wattwarden.plans.models import admit_models
+from wattwarden.session import new_run_folder
 from wattwarden.sources import landing, schemas
 from wattwarden.sources.inputs import Inputs
 from wattwarden.streaming.detector import FeedDetector, Follower, LiveDetector
@@ -61,8 +60,7 @@ def stream_zscore_late_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The live detector on the raw feed: every delivery as late, warm-up or scored."""
     detector = FeedDetector(spark, new_run_folder(spark, "live-feed"))
     replay(detector, instalments(Inputs(spark, folder).feed(), "arrival_id"))
-    late = detector.late.read().withColumn("status", F.lit("late"))
-    deliveries = detector.scores.read().unionByName(late, allowMissingColumns=True)
+    deliveries = detector.deliveries()
     return deliveries.select("arrival_id", "series_id", "ts", "status", "z_score", "is_anomaly")
 
 
@@ -119,8 +117,8 @@ def stream_residual_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_checkpoint_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the stored models on a stream: after each reading, forecast the next one."""
-    inputs = Inputs(spark, folder)
-    models = materialize(usable_models(inputs.checkpoints()))
-    job = LiveForecaster(spark, new_run_folder(spark, "live-forecasts"), models)
+    inputs, run = Inputs(spark, folder), new_run_folder(spark, "live-forecasts")
+    store, _ = admit_models(inputs.checkpoints(), run)
+    job = LiveForecaster(spark, run, store.read())
     replay(job, instalments(inputs.readings(), "ts"))
     return job.forecasts.read()

@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattwarden.functions.numeric import finite
+from wattwarden.operators.feed import usable_deliveries
 from wattwarden.sources import schemas
 
 
@@ -15,6 +17,18 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def create(cls, readings: DataFrame, folder: str, **settings: int) -> "Inputs":
+        """A new input folder from readings alone: no feed, and equal settings for every series."""
+        spark = readings.sparkSession
+        readings.write.parquet(f"{folder}/load_readings.parquet")
+        spark.createDataFrame([], schemas.FEED).write.parquet(f"{folder}/load_feed.parquet")
+        inputs = cls(spark, folder)
+        register = inputs.readings().select("series_id").distinct()
+        register = register.withColumns({name: F.lit(value) for name, value in settings.items()})
+        register.write.parquet(f"{folder}/load_series.parquet")
+        return inputs
+
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
@@ -32,11 +46,7 @@ class Inputs:
 
     def feed(self) -> DataFrame:
         """Deliveries that name a series and an instant. A higher ``arrival_id`` came later."""
-        return (
-            self._table("load_feed", schemas.FEED)
-            .where("series_id IS NOT NULL AND ts IS NOT NULL")
-            .withColumn("load_mw", finite("load_mw"))
-        )
+        return usable_deliveries(self._table("load_feed", schemas.FEED))
 
     def files(self) -> DataFrame:
         """Delivered CSV files with their whole text. A higher ``file_id`` landed later."""

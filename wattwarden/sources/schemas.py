@@ -21,6 +21,8 @@ MODELS = (
     "w_ih: array<float>, w_hh: array<float>, b_ih: array<float>, b_hh: array<float>>>, "
     "out_weights array<float>, out_bias float"
 )
+SHARED_MODEL = "seq_len int, hidden_size int, weights array<float>"
+RANGES = "series_id string, data_min double, data_max double"
 SCALERS = "series_id string, n_loads bigint, data_min double, data_max double, data_range double"
 SCORES = f"{READINGS}, rolling_mean double, rolling_std double, z_score double, is_anomaly int"
 COMPARISON = (

@@ -140,8 +140,12 @@ class MergedTable(Table):
         self.combine = combine
         self.compact_after = compact_after
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.combine(super().read(before)).select(*self.schema.names)
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The folded rows; with ``matching``, only those under one of its keys."""
+        rows = super().read(before)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        return self.combine(rows).select(self.schema.names)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Apply ``changes``, at most once per version."""

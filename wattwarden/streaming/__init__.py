@@ -1,7 +1,7 @@
 """Structured Streaming jobs: live ingest, live detection and live forecasts.
 
 Detectors need the last readings of each series. Spark's keyed state would hand all of a series' new
-rows to one task, so these jobs carry their state in small tables instead and run the batch
+rows to one task, so these jobs carry their state in tables instead and run the batch
 operators on every micro-batch. A dense series is then shared by many tasks, a stream gives the same
 scores as a backfill, and the state can be seeded from history.
 """

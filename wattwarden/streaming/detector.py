@@ -1,61 +1,35 @@
 """The live z-score detector, for readings in time order and for the raw feed."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.defaults import WINDOW, Z_THRESHOLD
-from wattwarden.functions.numeric import finite, flag_threshold
+from wattwarden.functions.numeric import flag_threshold
+from wattwarden.operators.feed import usable_deliveries
 from wattwarden.operators.readings import conform
 from wattwarden.operators.running import Running, with_running
-from wattwarden.operators.segments import CONTEXT, SEGMENT, Segments
+from wattwarden.operators.segments import CONTEXT, Segments
 from wattwarden.operators.zscore import with_prior_score, zscore_prior
 from wattwarden.session import materialize, side_by_side
 from wattwarden.sources import schemas
 from wattwarden.sources.store import Table
 from wattwarden.streaming.job import SEED_VERSION, StreamJob
+from wattwarden.streaming.state import RECENT, SeriesState, only_newer, pack_recent, unpack_recent
 
 Follower = Callable[[DataFrame, int], None]
 
 _DELIVERIES = f"arrival_id bigint, {schemas.READINGS}"
 _FEED_SCORES = f"arrival_id bigint, status string, {schemas.SCORES}"
-_MARKS = "series_id string, newest_ts timestamp, last_arrival bigint"
-
-
-class RecentReadings:
-    """The newest readings of every series, carried from one micro-batch to the next."""
-
-    def __init__(self, spark: SparkSession, path: str, count: int):
-        self.table = Table(spark, path, f"{schemas.READINGS}, age int")
-        self.count = count
-
-    def before(self, version: int) -> DataFrame:
-        """The readings carried into a micro-batch."""
-        return self.table.read(before=version).drop("age")
-
-    def marks(self, version: int) -> DataFrame:
-        """The ``newest_ts`` of every series before a micro-batch."""
-        newest = self.table.read(before=version).where("age = 1")
-        return newest.select("series_id", F.col("ts").alias("newest_ts"))
-
-    def only_newer(self, rows: DataFrame, segments: Segments, version: int) -> DataFrame:
-        """The rows that lie beyond everything carried, which leaves out copies and stragglers."""
-        marked = segments.attach(rows, self.marks(version), "left")
-        return marked.where("newest_ts IS NULL OR ts > newest_ts").select(*rows.columns)
-
-    def keep(self, rows: DataFrame, segments: Segments, version: int) -> None:
-        """Carry the newest of ``rows`` on to the next micro-batch."""
-        self.table.replace(segments.newest(rows, self.count), version)
-        self.table.discard_own_history(before=version)
 
 
 class LiveDetector(StreamJob):
     """Score every arriving reading against the window before it, and append it to ``scores``.
 
-    Each series must arrive in time order from batch to batch; within a batch, order is free. Each
-    of the ``followers`` is handed the batch's new scores.
+    Each series must arrive in time order from batch to batch; within a batch, order is free. Use
+    :class:`FeedDetector` where readings can be late. Each of the ``followers`` is handed the
+    batch's new scores.
     """
 
     def __init__(
@@ -69,13 +43,16 @@ class LiveDetector(StreamJob):
         super().__init__(spark, folder)
         self.followers, self.window, self.threshold = followers, window, threshold
         self.scores = Table(spark, f"{folder}/scores", schemas.SCORES)
-        self._recent = RecentReadings(spark, f"{folder}/recent", window)
+        self._state = SeriesState(spark, f"{folder}/state", RECENT)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        segments = Segments.plan(batch, lookback=self.window)
-        fresh = self._recent.only_newer(conform(batch), segments, version)
+        states, segments = side_by_side(
+            self.spark,
+            lambda: self._state.load(batch, version),
+            lambda: Segments.plan(batch, lookback=self.window),
+        )
         # The carried readings are at most a window, so they all fall into the warm-up again.
-        rows = self._recent.before(version).unionByName(fresh)
+        rows = unpack_recent(states).unionByName(only_newer(conform(batch), states, segments))
 
         def score() -> None:
             scores = zscore_prior(rows, self.window, self.threshold, segments=segments)
@@ -83,7 +60,10 @@ class LiveDetector(StreamJob):
             for follower in self.followers:
                 follower(self.scores.read_version(version), version)
 
-        side_by_side(self.spark, score, partial(self._recent.keep, rows, segments, version))
+        def remember() -> None:
+            self._state.save(pack_recent(rows, self.window, segments), version)
+
+        side_by_side(self.spark, score, remember)
 
 
 class FeedDetector(StreamJob):
@@ -100,49 +80,44 @@ class FeedDetector(StreamJob):
         self.window, self.threshold = window, threshold
         self.scores = Table(spark, f"{folder}/scores", _FEED_SCORES)
         self.late = Table(spark, f"{folder}/late", _DELIVERIES)
-        self._marks = Table(spark, f"{folder}/marks", _MARKS)
-        self._recent = RecentReadings(spark, f"{folder}/recent", window)
+        self._state = SeriesState(spark, f"{folder}/state", f"{RECENT}, last_arrival bigint")
 
     def warm_up(self, history: DataFrame) -> None:
         """Start from stored readings, so that the first delivery is scored at once."""
-        self._recent.keep(history, Segments.plan(history, lookback=self.window), SEED_VERSION)
-        marks = self._recent.marks(SEED_VERSION + 1).withColumn("last_arrival", F.lit(None))
-        self._marks.replace(marks, SEED_VERSION)
+        states = pack_recent(history, self.window, Segments.plan(history, lookback=self.window))
+        self._state.save(states.withColumn("last_arrival", F.lit(None)), SEED_VERSION)
+
+    def deliveries(self) -> DataFrame:
+        """Every delivery so far, with its ``status`` and, if it was scored, its score."""
+        late = self.late.read().withColumn("status", F.lit("late"))
+        return self.scores.read().unionByName(late, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        marks = self._marks.read(before=version)
-        deliveries = materialize(self._mark_late(batch, marks))
+        states = self._state.load(batch, version)
+        deliveries = materialize(self._mark_late(usable_deliveries(batch), states))
         accepted = deliveries.where("NOT is_late").drop("is_late")
         segments = Segments.plan(accepted, lookback=self.window)
-        rows = self._recent.before(version).unionByName(accepted, allowMissingColumns=True)
-        new_marks = (
-            marks.union(deliveries.select("series_id", "ts", "arrival_id"))
-            .groupBy("series_id")
-            .agg(*(F.max(name).alias(name) for name in ("newest_ts", "last_arrival")))
-        )
+        rows = unpack_recent(states).unionByName(accepted, allowMissingColumns=True)
+        arrivals = deliveries.groupBy("series_id").agg(F.max("arrival_id").alias("last_arrival"))
+        new_states = pack_recent(rows, self.window, segments).join(arrivals, "series_id")
         side_by_side(
             self.spark,
             lambda: self.scores.append(self._score(rows, segments), version),
             lambda: self.late.append(deliveries.where("is_late"), version),
-            lambda: self._recent.keep(rows, segments, version),
-            lambda: self._marks.replace(new_marks, version),
+            lambda: self._state.save(new_states, version),
         )
-        self._marks.discard_own_history(before=version)
 
     @staticmethod
-    def _mark_late(batch: DataFrame, marks: DataFrame) -> DataFrame:
+    def _mark_late(batch: DataFrame, states: DataFrame) -> DataFrame:
         """The deliveries not seen before, each once, with ``is_late``."""
-        usable = batch.where("series_id IS NOT NULL AND ts IS NOT NULL").select(
-            "arrival_id", "series_id", "ts", finite("load_mw").alias("load_mw")
-        )
-        segments = Segments.plan(usable, order="arrival_id")
+        segments = Segments.plan(batch, order="arrival_id")
         in_batch = Running("max", F.col("ts"), "before")
-        ordered = with_running(segments.gather(usable), order="arrival_id", in_batch=in_batch)
+        ordered = with_running(segments.gather(batch), order="arrival_id", in_batch=in_batch)
         is_late = (F.col("ts") <= F.greatest("newest_ts", "in_batch")).eqNullSafe(True)
         return (
-            segments.attach(ordered, marks, "left")
+            segments.attach(ordered, states.drop("recent"), "left")
             .where("last_arrival IS NULL OR arrival_id > last_arrival")
-            .select(*usable.columns, is_late.alias("is_late"))
+            .select("arrival_id", "series_id", "ts", "load_mw", is_late.alias("is_late"))
         )
 
     def _score(self, rows: DataFrame, segments: Segments) -> DataFrame:
@@ -156,5 +131,4 @@ class FeedDetector(StreamJob):
             scored.where(F.col("arrival_id").isNotNull() & ~F.col(CONTEXT))
             .withColumns({name: F.when(is_scored, value) for name, value in results.items()})
             .withColumn("status", F.when(is_scored, "scored").otherwise("warmup"))
-            .drop(SEGMENT)
         )

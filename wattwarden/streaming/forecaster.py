@@ -1,17 +1,15 @@
 """Serve stored forecasters on a stream."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.forecasting.inference import forecast
 from wattwarden.operators.readings import conform
-from wattwarden.operators.segments import SEGMENT, Segments
+from wattwarden.operators.segments import Segments
 from wattwarden.session import side_by_side
 from wattwarden.sources.store import Table
-from wattwarden.streaming.detector import RecentReadings
 from wattwarden.streaming.job import StreamJob
+from wattwarden.streaming.state import RECENT, SeriesState, only_newer, pack_recent, unpack_recent
 
 _FORECASTS = "series_id string, ts timestamp, next_prediction_mw double"
 
@@ -26,21 +24,30 @@ class LiveForecaster(StreamJob):
         super().__init__(spark, folder)
         self.models = models
         self.forecasts = Table(spark, f"{folder}/forecasts", _FORECASTS)
-        longest_window = models.agg(F.max("seq_len")).first()[0] or 1
-        self._recent = RecentReadings(spark, f"{folder}/recent", longest_window)
+        self._longest_window = models.agg(F.max("seq_len")).first()[0] or 1
+        self._state = SeriesState(spark, f"{folder}/state", RECENT)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        segments = Segments.plan(batch, lookback=self._recent.count)
-        lengths = self.models.select("series_id", "seq_len")
-        fresh = self._recent.only_newer(conform(batch), segments, version)
-        # One reading short of a window is carried, so every full window ends with a new reading.
-        carried = segments.attach(self._recent.table.read(before=version), lengths)
-        context = carried.where("age < seq_len").drop("age", "seq_len", SEGMENT)
+        states, segments = side_by_side(
+            self.spark,
+            lambda: self._state.load(batch, version),
+            lambda: Segments.plan(batch, lookback=self._longest_window),
+        )
+        fresh = only_newer(conform(batch), states, segments)
 
         def predict() -> None:
-            ahead = forecast(context.unionByName(fresh), self.models, segments, ahead=True)
+            # With one reading short of a window before them, only new readings complete one.
+            lengths = self.models.select("series_id", "seq_len")
+            context = states.join(lengths, "series_id").withColumn(
+                "recent", F.filter("recent", lambda reading: reading.age < F.col("seq_len"))
+            )
+            rows = unpack_recent(context).unionByName(fresh)
+            ahead = forecast(rows, self.models, segments, ahead=True)
             renamed = ahead.withColumnRenamed("prediction_mw", "next_prediction_mw")
             self.forecasts.append(renamed, version)
 
-        known = self._recent.before(version).unionByName(fresh)
-        side_by_side(self.spark, predict, partial(self._recent.keep, known, segments, version))
+        def remember() -> None:
+            known = unpack_recent(states).unionByName(fresh)
+            self._state.save(pack_recent(known, self._longest_window, segments), version)
+
+        side_by_side(self.spark, predict, remember)

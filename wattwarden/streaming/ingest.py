@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwarden.functions.numeric import finite
 from wattwarden.operators.feed import (
     feed_freshness,
     keep_latest,
     latest_deliveries,
     resolve_arrivals,
+    usable_deliveries,
 )
 from wattwarden.session import side_by_side
 from wattwarden.sources import landing, schemas
@@ -19,7 +19,6 @@ _STATUS = (
     "series_id string, deliveries bigint, newest_ts timestamp, last_received timestamp, "
     "delayed bigint, max_delay_seconds double"
 )
-_HAS_KEY = "series_id IS NOT NULL AND ts IS NOT NULL"
 
 
 class FileIngest(StreamJob):
@@ -56,8 +55,7 @@ class FeedUpsert(StreamJob):
         self.readings.replace(history.withColumn("arrival_id", F.lit(None)), SEED_VERSION)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        deliveries = batch.where(_HAS_KEY).withColumn("load_mw", finite("load_mw"))
-        self.readings.merge(latest_deliveries(deliveries), version)
+        self.readings.merge(latest_deliveries(usable_deliveries(batch)), version)
 
 
 class FeedFreshness(StreamJob):
@@ -79,7 +77,7 @@ class FeedFreshness(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        deliveries = stream.where(_HAS_KEY)
+        deliveries = usable_deliveries(stream)
         if self.copies_within:
             deliveries = deliveries.withWatermark("received_at", self.copies_within)
         return feed_freshness(deliveries.dropDuplicates(["arrival_id", "received_at"]))

@@ -1,9 +1,12 @@
 """The residual detector on live readings and live forecasts."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.defaults import RESIDUAL_THRESHOLD, WINDOW
+from wattwarden.functions.clock import seconds_between
 from wattwarden.functions.numeric import finite, flag_threshold, residual, standardise
 from wattwarden.operators.running import Running, with_running
 from wattwarden.operators.segments import Segments, with_series_totals
@@ -11,14 +14,12 @@ from wattwarden.session import materialize, side_by_side
 from wattwarden.sources import schemas
 from wattwarden.sources.store import Table
 from wattwarden.streaming.job import StreamJob
+from wattwarden.streaming.state import SeriesState
 
 _PAIR = f"{schemas.READINGS}, forecast_mw double"
 # Sums are taken of residuals minus `origin`, the series' first residual. That keeps them precise
 # under a large bias, and exactly 0 for as long as all residuals are equal.
-_MOMENTS = (
-    "series_id string, settled_until timestamp, origin double, "
-    "count bigint, sum double, squares double"
-)
+_MOMENTS = "settled_until timestamp, origin double, count bigint, sum double, squares double"
 
 
 def interleave(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -34,6 +35,9 @@ class ResidualAlerts(StreamJob):
     Both streams deliver each series in time order, and either may run ahead. A series is settled up
     to the instant that both have reached, and only rows beyond it wait for a partner. Spark's
     stream-stream join has one watermark for all series, and would have to keep every row.
+
+    By default a row waits for as long as it takes. If some series never get forecasts, set
+    ``max_lead_seconds`` to the most that one stream can be ahead of the other.
     """
 
     def __init__(
@@ -42,28 +46,29 @@ class ResidualAlerts(StreamJob):
         folder: str,
         warmup: int = WINDOW,
         threshold: float = RESIDUAL_THRESHOLD,
+        max_lead_seconds: float = math.inf,
     ):
         super().__init__(spark, folder)
-        self.warmup, self.threshold = warmup, threshold
+        self.warmup, self.threshold, self.max_lead_seconds = warmup, threshold, max_lead_seconds
         self.alerts = Table(spark, f"{folder}/alerts", f"{_PAIR}, residual_z double")
-        self._moments = Table(spark, f"{folder}/moments", _MOMENTS)
+        self._moments = SeriesState(spark, f"{folder}/moments", _MOMENTS)
         self._waiting = Table(
             spark, f"{folder}/waiting", f"{_PAIR}, has_reading boolean, has_forecast boolean"
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        moments = self._moments.read(before=version)
         arrived = self._waiting.read(before=version).unionByName(batch)
+        moments = self._moments.load(arrived, version)
         instants = materialize(self._pair(arrived, moments))
         is_settled = (F.col("ts") <= F.col("frontier")).eqNullSafe(True)
+        can_wait = seconds_between("ts", "newest_ts") <= self.max_lead_seconds
         side_by_side(
             self.spark,
             lambda: self.alerts.append(self._alerts(instants), version),
-            lambda: self._waiting.replace(instants.where(~is_settled), version),
-            lambda: self._moments.replace(self._add(moments, instants.where(is_settled)), version),
+            lambda: self._waiting.replace(instants.where(~is_settled & can_wait), version),
+            lambda: self._moments.save(self._add(moments, instants.where(is_settled)), version),
         )
-        for state in (self._waiting, self._moments):
-            state.discard_own_history(before=version)
+        self._waiting.discard_own_history(before=version)
 
     @staticmethod
     def _pair(arrived: DataFrame, moments: DataFrame) -> DataFrame:
@@ -82,6 +87,7 @@ class ResidualAlerts(StreamJob):
         read, forecast = (F.max(F.when(F.col(s), ts)) for s in ("has_reading", "has_forecast"))
         totals = {
             "frontier": F.when(read < forecast, read).when(forecast <= read, forecast),
+            "newest_ts": F.max(ts),
             "first_residual": F.min_by("residual", F.when(F.col("residual").isNotNull(), ts)),
         }
         return (
@@ -91,7 +97,7 @@ class ResidualAlerts(StreamJob):
         )
 
     @staticmethod
-    def _terms() -> dict:
+    def _terms() -> dict[str, Column]:
         offset = F.col("offset")
         return {"count": offset.isNotNull().cast("int"), "sum": offset, "squares": offset * offset}
 
