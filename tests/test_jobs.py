@@ -14,11 +14,16 @@ from wattwarden.plans import ingest, models
 from wattwarden.plans.monitoring import STAGES, MonitoringRun
 from wattwarden.plans.retraining import retrain_drifted
 from wattwarden.queries import NOW
-from wattwarden.queries.ingest_sql import INCREMENTAL_REFRESH
-from wattwarden.sources import schemas
+from wattwarden.queries.common_sql import LINES
+from wattwarden.queries.ingest import FIRST_EXTRACT
+from wattwarden.queries.ingest_sql import INCREMENTAL_REFRESH, INITIAL_LOAD
+from wattwarden.sources import landing, schemas
+from wattwarden.sources.csv import CsvTable
 from wattwarden.sources.inputs import Inputs
 from wattwarden.sources.store import Table
 from wattwarden.streaming.followers import Alerts
+from wattwarden.streaming.ingest import FileIngest
+from wattwarden.streaming.job import watch_folder
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +90,31 @@ def test_only_the_drifted_model_is_replaced(spark, tmp_path):
     assert after["b"]["layers"] != before["b"]["layers"]
 
 
+def test_loading_again_replaces_the_table(spark, awkward_folder, tmp_path):
+    feed = Inputs(spark, awkward_folder).feed()
+    table = CsvTable(spark, str(tmp_path), schemas.READINGS)
+    saved = [ingest.load_history(feed, table, *FIRST_EXTRACT) for _ in range(2)]
+    expected = duckdb_over(awkward_folder).sql(INITIAL_LOAD).to_arrow_table()
+    assert saved == [expected.num_rows] * 2
+    assert_same_rows(table.read().toArrow(), expected, tolerance=0)
+
+
+def test_every_invalid_line_is_quarantined_once(spark, awkward_folder, tmp_path):
+    files, landed = Inputs(spark, awkward_folder).files(), str(tmp_path / "landing zone")
+    assert landing.land_files(files, landed) == files.count()
+    ingest.import_files(landed, files, str(tmp_path))
+    job = FileIngest(spark, str(tmp_path / "live"), files)
+    for _ in range(2):
+        job.catch_up(watch_folder(spark, landed, landing.FILE_SCHEMA, "binaryFile"))
+    expected = duckdb_over(awkward_folder).sql(
+        f"""WITH {LINES} SELECT file_id, line_no, series_id, reason, line
+            FROM lines WHERE reason IS NOT NULL"""
+    )
+    in_batch = Table(spark, f"{tmp_path}/quarantine", schemas.QUARANTINED_LINES)
+    for quarantine in (in_batch, job.quarantine):
+        assert_same_rows(quarantine.read().toArrow(), expected.to_arrow_table())
+
+
 def test_a_second_refresh_adds_nothing(spark, awkward_folder, tmp_path):
     inputs = Inputs(spark, awkward_folder)
     table = ingest.readings_table(spark, str(tmp_path), inputs.readings())

@@ -100,6 +100,7 @@ def test_an_export_is_plain_csv_in_time_order_and_replaces_the_last(spark, tmp_p
 
 
 def test_a_single_series_file_may_mix_offsets(harsh_spark, tmp_path):
+    # A made-up file whose last line is cut off.
     lines = ["when,mw", "2025-03-30 01:45:00+01:00,1e3", "2025-03-30 01:00:00,NaN", "cut o"]
     (tmp_path / "load.csv").write_text("\n".join(lines))
     rows = read_series_csv(harsh_spark, str(tmp_path), "a").toArrow().sort_by("ts").to_pydict()

@@ -10,7 +10,7 @@ from tests import awkward, brute_force
 from tests.compare import assert_rows, assert_same_rows, by_series, duckdb_over
 from wattwarden.forecasting.checkpoints import as_checkpoints
 from wattwarden.forecasting.descent import Learner, Schedule, initial_state, run_epoch
-from wattwarden.forecasting.lstm import loss_and_gradient, parameter_count, predict
+from wattwarden.forecasting.lstm import loss_and_gradient, parameter_count, predict, rescale
 from wattwarden.forecasting.shared import SharedSettings, train_shared
 from wattwarden.forecasting.training import Training
 from wattwarden.plans.models import flag_with_models
@@ -66,10 +66,17 @@ def test_gradients_match_finite_differences(hidden):
     np.testing.assert_allclose(gradient, np.transpose(slopes) / 2e-6, atol=1e-8)
 
 
+def test_a_model_converted_to_a_new_scaler_forecasts_the_same_loads():
+    random = np.random.default_rng(0)
+    weights, new = random.normal(0, 0.5, parameter_count(4)), random.random((9, 3))
+    old, ends = new * [1.7, 1, 1] + [-0.2, 0, 0], np.arange(5, 10)
+    outputs = predict(rescale(weights, 4, 1.7, -0.2), 4, new, ends, 5)
+    np.testing.assert_allclose(outputs * 1.7 - 0.2, predict(weights, 4, old, ends, 5))
+
+
 def _learner(seed: int, examples: int) -> Learner:
     random = np.random.default_rng(seed)
     state = initial_state(3, 0.0, random)
-    state[0] += 0.1
     return Learner(state, 0, random.random((examples + 4, 3)), np.arange(examples) + 4, 1, random)
 
 
@@ -155,9 +162,13 @@ def test_saved_weights_reproduce_the_best_validation_loss(trainings):
     assert_rows(training.summary().drop("epochs_run", "best_epoch").toArrow(), expected, 1e-10)
 
 
-def test_a_constant_series_stops_after_its_patience(trainings):
-    stuck = by_series(trainings[0].summary().toArrow())["stuck"]
-    assert (stuck["best_epoch"], stuck["epochs_run"]) == (1, 8)
+def test_a_tied_loss_uses_up_the_patience_of_whole_and_long_series(spark, awkward_folder, tmp_path):
+    inputs = Inputs(spark, awkward_folder)
+    training = Training(spark, str(tmp_path), Schedule(learning_rate=0.0, patience=2))
+    register = inputs.register().withColumn("max_epochs", F.lit(9))
+    training.prepare(inputs.readings(), register, WHOLE_ROWS)
+    training.run()
+    assert {(row.best_epoch, row.epochs_run) for row in training.summary().collect()} == {(1, 3)}
 
 
 def test_a_resumed_training_equals_an_unbroken_one(trainings):

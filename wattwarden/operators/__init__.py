@@ -4,6 +4,6 @@ Unless an operator says otherwise, readings have the columns ``series_id``, ``ts
 as :func:`wattwarden.operators.readings.conform` delivers them, and rows equal in series and instant
 are copies that count once.
 
-Operators that walk along a series leave a ``segment`` column on their rows, so that the next one
+Operators that walk along a series leave a ``_segment`` column on their rows, so that the next one
 can go on without another shuffle. See :mod:`wattwarden.operators.segments`.
 """

@@ -1,4 +1,4 @@
-"""Cut long series into segments, so that no task ever holds a whole series.
+"""Cut long series into segments, so that no task ever holds a long series whole.
 
 ``Window.partitionBy("series_id")`` sends every row of a series to one task, and one densely metered
 series can be a third of the table. Operators therefore partition by series *and* segment: a
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from wattwarden.functions.numeric import computed_once
 from wattwarden.session import task_count
 
-SEGMENT = "segment"
-CONTEXT = "is_context"
+SEGMENT = "_segment"
+CONTEXT = "_is_context"
 
 SEGMENT_ROWS_SETTING = "spark.wattwarden.segmentRows"
 MIN_SEGMENT_ROWS = 50_000
@@ -112,8 +112,8 @@ class Segments:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's segment, by binary search in its series' cut points. No shuffle."""
-        # Joins further on would add this filter to some branches only, which then could not share
-        # their shuffle with the others.
+        # A row without a key is in no series. Left to Spark, this filter would reach only the
+        # branches below a join, which then could not share their shuffle with the others.
         rows = rows.where(F.col(self.key).isNotNull())
         if self.cuts is None:
             return rows.withColumn(SEGMENT, F.lit(0))
@@ -124,7 +124,7 @@ class Segments:
             step = 1 << bit
             beyond = F.get("cuts", segment + (step - 2)) <= F.col(self.order)
             rows = rows.withColumn(SEGMENT, F.when(beyond, segment + step).otherwise(segment))
-        return rows.select(*names, computed_once(segment=segment))
+        return rows.select(*names, computed_once(**{SEGMENT: segment}))
 
     def attach(self, rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with one row per series to ``rows``, salted by segment.
@@ -154,8 +154,9 @@ class Segments:
         """Bring each segment's rows together in one shuffle, one row per instant.
 
         With ``lookback``, a segment also gets that many rows from before its start, marked
-        ``is_context``, so that row windows see across the cut. The tables ``beside`` are joined on
-        series and instant within the same shuffle.
+        ``_is_context``, so that row windows see across the cut. The tables ``beside`` are joined on
+        series and instant within the same shuffle; a ``full`` join keeps their other instants too,
+        and gives each table its own lookback.
         """
         gathered = self._padded(rows, lookback)
         for table in beside:
