@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
-from tests.compare import assert_rows, assert_same_rows, by_series, duckdb_over
+from tests.compare import assert_rows, assert_same_rows, by_series, duckdb_over, series_of
 from wattwarden.forecasting.checkpoints import as_checkpoints
 from wattwarden.forecasting.descent import Learner, Schedule, initial_state, run_epoch
 from wattwarden.forecasting.lstm import loss_and_gradient, parameter_count, predict, rescale
@@ -19,7 +19,7 @@ from wattwarden.sources import schemas
 from wattwarden.sources.inputs import Inputs
 from wattwarden.sources.store import Table
 
-# Two of the awkward series are longer than this and are trained in shards, the others whole.
+# Two of the awkward series are longer than this and are trained in stripes, the others whole.
 WHOLE_ROWS = 350
 
 
@@ -171,6 +171,18 @@ def test_a_tied_loss_uses_up_the_patience_of_whole_and_long_series(spark, awkwar
     assert {(row.best_epoch, row.epochs_run) for row in training.summary().collect()} == {(1, 3)}
 
 
+def test_a_dense_series_trained_in_stripes_beats_the_mean(spark, tmp_path):
+    readings = spark.range(60_000).selectExpr(
+        "'dense' AS series_id", "timestamp_seconds(id) AS ts", "sin(id / 2000) AS load_mw"
+    )
+    register = series_of(spark, seq_len=[2], hidden_size=[8], max_epochs=[2])
+    training = Training(spark, str(tmp_path), Schedule(learning_rate=0.005))
+    training.prepare(readings, register.withColumn("series_id", F.lit("dense")), whole_rows=20_000)
+    training.run()
+    summary = training.summary().first()
+    assert summary.best_val_loss < summary.baseline_loss / 5
+
+
 def test_a_resumed_training_equals_an_unbroken_one(trainings):
     unbroken, resumed = trainings
     assert_same_rows(resumed.curves().toArrow(), unbroken.curves().toArrow(), 1e-10)
