@@ -62,6 +62,11 @@ def test_the_dashboard_is_built_from_the_stored_comparison(spark, restarted_run,
     assert_same_rows(scorecard.read().toArrow(), restarted_run.scorecard.read().toArrow())
 
 
+def test_the_dashboard_refuses_a_folder_without_a_comparison(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no table"):
+        cli.main(["dashboard", str(tmp_path)], spark)
+
+
 def test_every_usable_model_gets_a_retraining_decision(on_awkward):
     decisions = by_series(on_awkward["retrain_on_drift"])
     assert decisions.keys() == awkward.usable_checkpoints().keys()

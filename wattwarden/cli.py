@@ -21,6 +21,7 @@ from wattwarden.session import build_session
 from wattwarden.sources import schemas
 from wattwarden.sources.csv import read_series_csv
 from wattwarden.sources.inputs import Inputs
+from wattwarden.sources.store import Table
 from wattwarden.streaming.detector import LiveDetector
 from wattwarden.streaming.followers import Alerts, DailyRates, StreakNotices
 from wattwarden.streaming.job import watch_folder
@@ -31,6 +32,12 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(truncate=False)
 
 
+def _existing(table: Table) -> Table:
+    if table.version() is None:
+        raise SystemExit(f"There is no table at {table.path}; run `monitor` first")
+    return table
+
+
 def detect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score one series from CSV files of time and load, and print its biggest anomalies."""
     readings = read_series_csv(spark, args.csv, args.series)
@@ -70,15 +77,15 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the dashboard's tables from the comparison table of the latest monitoring run."""
-    compared = comparison_table(spark, f"{args.output}/comparison").read()
+    compared = _existing(comparison_table(spark, f"{args.output}/comparison")).read()
     tables = publish_dashboard(compared, f"{args.output}/dashboard", Period(*args.stable))
     _show("Headline", tables["headline"])
 
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain the stored models whose series have drifted."""
+    store = _existing(models.model_store(spark, f"{args.output}/models"))
     readings = ingest.readings_table(spark, f"{args.output}/readings").read().drop("outcome")
-    store = models.model_store(spark, f"{args.output}/models")
     folder = f"{args.output}/retraining/{epoch_micros(args.now)}"
     register = Inputs(spark, args.input).register()
     _show("Decisions", retrain_drifted(readings, register, store, folder))

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattwarden.functions.numeric import as_column, floor_div
+from wattwarden.functions.columns import as_column
+from wattwarden.functions.numeric import floor_div
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND

@@ -5,20 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def computed_once(**columns: Column) -> Column:
-    """Select ``columns`` such that a later filter reads their values instead of their formulas.
-
-    Spark pushes a filter through a projection by copying the formula into it, once per mention.
-    For a long formula that means repeated work and generated code too large for the JIT compiler.
-    A filter stops at a generator, so this wraps the columns in one that yields a single row.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+from wattwarden.functions.columns import as_column
 
 
 def finite(value: Column | str) -> Column:

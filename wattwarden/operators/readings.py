@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wattwarden.defaults import CADENCE_SECONDS
 from wattwarden.functions.clock import SECOND, Period, instant
-from wattwarden.functions.numeric import as_column, finite, floor_div
+from wattwarden.functions.columns import as_column
+from wattwarden.functions.numeric import finite, floor_div
 from wattwarden.operators.running import with_position
 from wattwarden.operators.segments import CONTEXT, Segments
 

@@ -12,13 +12,14 @@ deviation of equal values is exactly 0.
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wattwarden.functions.numeric import computed_once
+from wattwarden.functions.columns import compute_once, quoted
+from wattwarden.operators.segments import Segments
 
 # A window up to this long is read row by row; a longer one is merged from shorter windows.
 _MAX_PARTS = 8
+_RESULTS = ("rolling_count", "rolling_mean", "rolling_std")
 
 
 class _Part(NamedTuple):
@@ -29,48 +30,44 @@ class _Part(NamedTuple):
     squares: str
 
 
-_MERGED = _Part("rolling_count", "rolling_mean", "rolling_squares")
-
-
 def with_rolling_moments(
-    rows: DataFrame, value: str, along: WindowSpec, size: int, skip: int = 0
+    rows: DataFrame, value: str, segments: Segments, size: int, skip: int = 0
 ) -> DataFrame:
-    """Add the moments of the ``size`` rows that end ``skip`` rows before each row.
+    """Add to gathered rows the moments of the ``size`` rows that end ``skip`` rows before each.
 
     Null values take a place in the window but add nothing. ``rolling_count`` counts the others,
     ``rolling_mean`` is null without any, and ``rolling_std``, the sample deviation, under two.
     """
     if size < 1:
         raise ValueError(f"a window needs at least one row, not {size}")
-    kept = [name for name in rows.columns if name not in (*_MERGED, "rolling_std")]
-    count, mean, squares = map(F.col, _MERGED)
-    moments = computed_once(
-        rolling_count=count,
-        rolling_mean=mean,
-        rolling_std=F.when(count > 1, F.sqrt(squares / (count - 1))),
+    merged, (count, mean, squares) = _with_moments(rows, quoted(value), segments.over, size, skip)
+    moments = merged.selectExpr(
+        *(quoted(name) for name in rows.columns if name not in _RESULTS),
+        f"{count} AS rolling_count",
+        f"{mean} AS rolling_mean",
+        f"if({count} > 1, sqrt({squares} / ({count} - 1)), NULL) AS rolling_std",
     )
-    return _with_moments(rows, value, along, size, skip, kept).select(*kept, moments)
+    return compute_once(moments, *_RESULTS)
 
 
 def _with_moments(
-    rows: DataFrame, value: str, along: WindowSpec, size: int, skip: int, kept: list[str]
-) -> DataFrame:
-    lags, parts, covered = {}, [], 0
+    rows: DataFrame, value: str, over: str, size: int, skip: int
+) -> tuple[DataFrame, _Part]:
+    """``rows`` with scratch columns, and the three of them that describe the window."""
+    lags, parts, covered = [], [], 0
     if size > _MAX_PARTS:
-        fan_out = _fan_out(size)
-        length = size // fan_out
-        rows = _with_moments(rows, value, along, length, skip, kept)
-        parts.append(_MERGED)
-        covered = fan_out * length
+        length = size // _fan_out(size)
+        rows, shorter = _with_moments(rows, value, over, length, skip)
+        parts.append(shorter)
+        covered = size // length * length
         for back in range(length, covered, length):
-            part = _Part(*(f"{name}_{back}" for name in _MERGED))
-            lags.update({new: F.lag(old, back).over(along) for new, old in zip(part, _MERGED)})
-            parts.append(part)
+            lags += [f"lag({name}, {back}) {over} AS {name}_back_{back}" for name in shorter]
+            parts.append(_Part(*(f"{name}_back_{back}" for name in shorter)))
     for back in range(covered, size):
-        name = f"rolling_value_{back}"
-        lags[name] = F.lag(value, skip + back).over(along)
-        parts.append(_Part(f"int({name} IS NOT NULL)", name, "0D"))
-    return _merge(rows.withColumns(lags), parts, kept)
+        lags.append(f"lag({value}, {skip + back}) {over} AS _back_{back}")
+        parts.append(_Part(f"int(_back_{back} IS NOT NULL)", f"_back_{back}", "0D"))
+    merged = _Part(*(f"_{name}_of_{size}" for name in _Part._fields))
+    return rows.selectExpr("*", *lags).selectExpr("*", *_merge(parts, merged)), merged
 
 
 def _fan_out(size: int) -> int:
@@ -79,22 +76,20 @@ def _fan_out(size: int) -> int:
     return min(range(2, _MAX_PARTS + 1), key=lambda parts: (size % parts, abs(parts - even)))
 
 
-def _merge(rows: DataFrame, parts: list[_Part], kept: list[str]) -> DataFrame:
-    def total(term: str) -> str:
-        return " + ".join(f"coalesce({term.format(**part._asdict())}, 0)" for part in parts)
+def _merge(parts: list[_Part], merged: _Part) -> list[str]:
+    def total(terms) -> str:
+        return " + ".join(f"coalesce({term}, 0)" for term in terms)
 
     # Averaging offsets from one of the means leaves the mean of equal values exact.
-    origin = f"coalesce({', '.join(part.mean for part in parts)})"
-    offsets = total("{count} * ({mean} - origin)")
-    squares = total("{squares} + {count} * ({mean} - merged_mean) * ({mean} - merged_mean)")
-    return rows.selectExpr(
-        "*",
-        f"{total('{count}')} AS merged_count",
-        f"{origin} AS origin",
-        f"origin + ({offsets}) / greatest(merged_count, 1) AS merged_mean",
-    ).select(
-        *kept,
-        F.col("merged_count").alias(_MERGED.count),
-        F.col("merged_mean").alias(_MERGED.mean),
-        F.expr(squares).alias(_MERGED.squares),
+    origin = f"{merged.mean}_origin"
+    offsets = total(f"{count} * ({mean} - {origin})" for count, mean, _ in parts)
+    spread = total(
+        f"{squares} + {count} * ({mean} - {merged.mean}) * ({mean} - {merged.mean})"
+        for count, mean, squares in parts
     )
+    return [
+        f"{total(part.count for part in parts)} AS {merged.count}",
+        f"coalesce({', '.join(part.mean for part in parts)}) AS {origin}",
+        f"{origin} + ({offsets}) / greatest({merged.count}, 1) AS {merged.mean}",
+        f"{spread} AS {merged.squares}",
+    ]

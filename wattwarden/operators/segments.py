@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattwarden.functions.numeric import computed_once
+from wattwarden.functions.columns import compute_once, quoted
 from wattwarden.session import task_count
 
 SEGMENT = "_segment"
@@ -70,22 +70,23 @@ class Segments:
         if total <= MIN_SEGMENTS_IN_TABLE * size:
             return cls(key, order, tasks=tasks)
 
-        every = min(MARKS_PER_SEGMENT, size)
-        along = Window.partitionBy(key).orderBy(order)
-        marks = rows.select(key, order).sample(every / size, seed=0)
-        marks = marks.select(
-            key,
-            F.when(F.row_number().over(along) % every == 0, F.col(order)).alias("cut"),
-            (F.lag(order).over(along) == F.col(order)).alias("is_copy"),
-        )
+        every, place = min(MARKS_PER_SEGMENT, size), quoted(order)
+        along = f"OVER (PARTITION BY {quoted(key)} ORDER BY {place})"
         long_series = (
-            marks.groupBy(key)
+            rows.select(key, order)
+            .sample(every / size, seed=0)
+            .selectExpr(
+                "*",
+                f"if(row_number() {along} % {every} = 0, {place}, NULL) AS cut",
+                f"lag({place}) {along} = {place} AS is_copy",
+            )
+            .groupBy(key)
             .agg(
-                F.sort_array(F.collect_set("cut")).alias("cuts"),
-                (F.count_if("is_copy") >= every).alias("crowded"),
-                F.count("cut").alias("segments"),
+                F.expr("sort_array(collect_set(cut)) AS cuts"),
+                F.expr(f"count_if(is_copy) >= {every} AS crowded"),
+                F.expr("count(cut) AS segments"),
             )
-            .where(F.col("segments") >= MIN_SEGMENTS_IN_SERIES)
+            .where(f"segments >= {MIN_SEGMENTS_IN_SERIES}")
         )
         found = long_series.limit(MAX_CUTS).toArrow()
         if found.num_rows == 0:
@@ -110,21 +111,25 @@ class Segments:
         """The rows of one segment, in order."""
         return along_segment(self.key, self.order)
 
+    @property
+    def over(self) -> str:
+        """:attr:`window` as an SQL clause."""
+        return f"OVER (PARTITION BY {quoted(self.key)}, {SEGMENT} ORDER BY {quoted(self.order)})"
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's segment, by binary search in its series' cut points. No shuffle."""
         # A row without a key is in no series. Left to Spark, this filter would reach only the
         # branches below a join, which then could not share their shuffle with the others.
-        rows = rows.where(F.col(self.key).isNotNull())
+        rows = rows.where(f"{quoted(self.key)} IS NOT NULL")
         if self.cuts is None:
             return rows.withColumn(SEGMENT, F.lit(0))
-        segment, names = F.col(SEGMENT), [name for name in rows.columns if name != SEGMENT]
         rows = rows.join(F.broadcast(self.cuts), self.key, "left")
-        rows = rows.withColumn(SEGMENT, F.col("cuts").isNotNull().cast("int"))
+        rows = rows.withColumn(SEGMENT, F.expr("int(cuts IS NOT NULL)"))
         for bit in reversed(range(self.most_cuts.bit_length())):
             step = 1 << bit
-            beyond = F.get("cuts", segment + (step - 2)) <= F.col(self.order)
-            rows = rows.withColumn(SEGMENT, F.when(beyond, segment + step).otherwise(segment))
-        return rows.select(*names, computed_once(**{SEGMENT: segment}))
+            beyond = f"get(cuts, {SEGMENT} + {step - 2}) <= {quoted(self.order)}"
+            rows = rows.withColumn(SEGMENT, F.expr(f"{SEGMENT} + if({beyond}, {step}, 0)"))
+        return compute_once(rows.drop("cuts"), SEGMENT)
 
     def attach(self, rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with one row per series to ``rows``, salted by segment.
@@ -136,10 +141,10 @@ class Segments:
             rows = self.label(rows)
         if self.cuts is None:
             return rows.join(per_series, self.key, how)
-        numbers = F.sequence(F.lit(1), F.array_size("cuts") + 1)
+        numbers = "if(cuts IS NULL, array(0), sequence(1, array_size(cuts) + 1))"
         salted = (
             per_series.join(F.broadcast(self.cuts), self.key, "left")
-            .withColumn(SEGMENT, F.explode(F.coalesce(numbers, F.array(F.lit(0)))))
+            .withColumn(SEGMENT, F.expr(f"explode({numbers})"))
             .drop("cuts")
         )
         return rows.join(salted, [self.key, SEGMENT], how)
@@ -169,7 +174,8 @@ class Segments:
             by = [self.key] if self.cuts is None else [self.key, SEGMENT]
             gathered = gathered.repartition(self.tasks, *by)
 
-        columns = {"is_copy": F.lag(self.order).over(self.window).eqNullSafe(F.col(self.order))}
+        place = quoted(self.order)
+        columns = {"is_copy": F.expr(f"lag({place}) {self.over} <=> {place}")}
         if beside:
             same_instant = self.window.rangeBetween(Window.currentRow, Window.currentRow)
             for name in gathered.drop(self.key, self.order, SEGMENT).columns:

@@ -25,7 +25,7 @@ def sweep_parameters(
     trials = []
     for window in windows:
         score = f"z_score_{window}"
-        rows = with_prior_score(rows, segments.window, window).withColumn(
+        rows = with_prior_score(rows, segments, window).withColumn(
             score, F.when(F.col("is_scored"), F.coalesce("z_score", F.lit(0.0)))
         )
         trials += [

@@ -1,21 +1,22 @@
 """Rolling z-score detectors. Windows count rows, whatever the time between them."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattwarden.defaults import WINDOW, Z_THRESHOLD
+from wattwarden.functions.columns import quoted
 from wattwarden.functions.numeric import flag_threshold, standardise
 from wattwarden.operators.rolling import with_rolling_moments
 from wattwarden.operators.segments import CONTEXT, Segments
 
 
 def with_inclusive_score(
-    rows: DataFrame, along: WindowSpec, window: int = WINDOW, value: str = "load_mw"
+    rows: DataFrame, segments: Segments, window: int = WINDOW, value: str = "load_mw"
 ) -> DataFrame:
     """Score gathered rows against the window that ends with them; null unless it is full."""
     full = F.col("rolling_count") == window
     return (
-        with_rolling_moments(rows, value, along, window)
+        with_rolling_moments(rows, value, segments, window)
         .withColumns({name: F.when(full, F.col(name)) for name in ("rolling_mean", "rolling_std")})
         .withColumn("z_score", standardise(value, "rolling_mean", "rolling_std"))
         .drop("rolling_count")
@@ -23,18 +24,18 @@ def with_inclusive_score(
 
 
 def with_prior_score(
-    rows: DataFrame, along: WindowSpec, window: int = WINDOW, value: str = "load_mw"
+    rows: DataFrame, segments: Segments, window: int = WINDOW, value: str = "load_mw"
 ) -> DataFrame:
     """Score gathered rows against the window before them.
 
     ``is_scored`` is false for context rows and during a series' warm-up.
     """
-    warm = F.lag(CONTEXT, window).over(along).isNotNull()
-    rows = rows.withColumn("is_scored", warm & ~F.col(CONTEXT))
-    score = standardise(value, "rolling_mean", "rolling_std")
+    is_scored = f"lag({CONTEXT}, {window}) {segments.over} IS NOT NULL AND NOT {CONTEXT}"
+    score = f"if(rolling_std > 0, ({quoted(value)} - rolling_mean) / rolling_std, 0)"
+    rows = rows.withColumn("is_scored", F.expr(is_scored))
     return (
-        with_rolling_moments(rows, value, along, window, skip=1)
-        .withColumn("z_score", F.when(F.col("rolling_std") > 0, score).otherwise(0.0))
+        with_rolling_moments(rows, value, segments, window, skip=1)
+        .withColumn("z_score", F.expr(score))
         .drop("rolling_count")
     )
 
@@ -54,7 +55,7 @@ def zscore_inclusive(
     and time columns than ``series_id`` and ``ts`` are named through ``segments``.
     """
     segments = segments or Segments.plan(readings, lookback=window)
-    scored = with_inclusive_score(segments.gather(readings, window), segments.window, window, value)
+    scored = with_inclusive_score(segments.gather(readings, window), segments, window, value)
     return (
         scored.where(~F.col(CONTEXT))
         .drop(CONTEXT)
@@ -76,7 +77,7 @@ def zscore_prior(
     warm-up. Missing values are skipped in the statistics, and a window without spread scores 0.
     """
     segments = segments or Segments.plan(readings, lookback=window)
-    scored = with_prior_score(segments.gather(readings, window), segments.window, window, value)
+    scored = with_prior_score(segments.gather(readings, window), segments, window, value)
     return _past_warmup(scored, threshold)
 
 
@@ -86,7 +87,7 @@ def missing_scores(
     """The rows of :func:`zscore_prior` whose series and instant are not in ``scores`` yet."""
     segments = Segments.plan_together([readings, scores], window)
     stored = scores.select("series_id", "ts", F.lit(True).alias("is_stored"))
-    scored = with_prior_score(segments.gather(readings, window, [stored]), segments.window, window)
+    scored = with_prior_score(segments.gather(readings, window, [stored]), segments, window)
     return _past_warmup(scored, threshold).where("is_stored IS NULL").drop("is_stored")
 
 
@@ -101,7 +102,7 @@ def flag_both_variants(
     """``prior_flag`` and ``inclusive_flag`` of every reading past the warm-up, in one pass."""
     segments = Segments.plan(readings, lookback=window)
     along = segments.window
-    rows = with_rolling_moments(segments.gather(readings, window), "load_mw", along, window)
+    rows = with_rolling_moments(segments.gather(readings, window), "load_mw", segments, window)
     inclusive = standardise("load_mw", "rolling_mean", "rolling_std")
     # The window before a reading is the window that includes its predecessor.
     prior = standardise("load_mw", *(F.lag(c).over(along) for c in ("rolling_mean", "rolling_std")))
@@ -132,9 +133,9 @@ def changed_flags(
     rows = segments.gather(stored.withColumn("was_stored", F.lit(True)), window, [revised], "full")
     merged = F.when(F.col("is_corrected"), F.col("new_mw")).otherwise(F.col("load_mw"))
     score = F.when(F.col("is_scored"), F.col("z_score"))
-    rows = with_prior_score(rows.withColumn("new_mw", merged), segments.window, window, "new_mw")
+    rows = with_prior_score(rows.withColumn("new_mw", merged), segments, window, "new_mw")
     rows = rows.withColumn("z_after", score).where("was_stored")
-    rows = with_prior_score(rows, segments.window, window).withColumn("z_before", score)
+    rows = with_prior_score(rows, segments, window).withColumn("z_before", score)
     before, after = flag_threshold("z_before", threshold), flag_threshold("z_after", threshold)
     change = F.when(after, "raised").otherwise("withdrawn").alias("change")
     return rows.where(before != after).select("series_id", "ts", change, "z_before", "z_after")

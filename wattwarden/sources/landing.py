@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattwarden.functions.clock import parse_instant
-from wattwarden.functions.numeric import computed_once, finite
+from wattwarden.functions.columns import compute_once
+from wattwarden.functions.numeric import finite
 from wattwarden.operators.feed import keep_latest
 from wattwarden.session import hadoop_path, task_count
 
@@ -80,14 +81,14 @@ def parse_lines(files: DataFrame) -> DataFrame:
     split = numbered.where((F.col("index") > 0) & (line != "")).withColumn(
         "fields", F.split(line, ",", 3)
     )
-    typed = split.select("*", computed_once(ts=parse_instant(time), is_number=load.rlike(_NUMBER)))
+    typed = split.withColumns({"ts": parse_instant(time), "is_number": load.rlike(_NUMBER)})
     reason = (
         F.when(F.col("series_id").isNull(), "unlisted_file")
         .when(F.size("fields") != 2, "bad_shape")
         .when(F.col("ts").isNull(), "bad_time")
         .when(~(F.col("is_number") | load.rlike(_NO_VALUE)), "bad_load")
     )
-    return typed.select(
+    return compute_once(typed, "ts", "is_number").select(
         "file_id",
         (F.col("index") + 1).cast("bigint").alias("line_no"),
         "series_id",

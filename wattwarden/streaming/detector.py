@@ -121,7 +121,7 @@ class FeedDetector(StreamJob):
         )
 
     def _score(self, rows: DataFrame, segments: Segments) -> DataFrame:
-        scored = with_prior_score(segments.gather(rows, self.window), segments.window, self.window)
+        scored = with_prior_score(segments.gather(rows, self.window), segments, self.window)
         is_scored = F.col("is_scored")
         results = {
             **{name: F.col(name) for name in ("rolling_mean", "rolling_std", "z_score")},

@@ -1,5 +1,8 @@
 """Streaming ingest. These jobs accept their input in any order."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +61,12 @@ class FeedUpsert(StreamJob):
         self.readings.merge(latest_deliveries(usable_deliveries(batch)), version)
 
 
+def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The map-side step that streaming de-duplication lacks, for rows with masses of copies."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
 class FeedFreshness(StreamJob):
     """Keep each series' high-water mark and delivery delays in ``status``.
 
@@ -77,7 +86,8 @@ class FeedFreshness(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        deliveries = usable_deliveries(stream)
+        deliveries = usable_deliveries(stream).drop("load_mw")
+        deliveries = deliveries.mapInArrow(_thin_copies, deliveries.schema)
         if self.copies_within:
             deliveries = deliveries.withWatermark("received_at", self.copies_within)
         return feed_freshness(deliveries.dropDuplicates(["arrival_id", "received_at"]))
