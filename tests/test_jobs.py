@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
-from tests.compare import assert_rows, assert_same_rows, by_series, duckdb_over, series_of
+from tests.compare import assert_rows, assert_same_rows, by_series, duckdb_over, in_order, series_of
 from wattwarden import cli
-from wattwarden.plans import ingest, models
+from wattwarden.plans import detection, ingest, models
 from wattwarden.plans.monitoring import STAGES, MonitoringRun
 from wattwarden.plans.retraining import retrain_drifted
 from wattwarden.queries import NOW
@@ -130,6 +130,16 @@ def test_a_second_refresh_adds_nothing(spark, awkward_folder, tmp_path):
     assert_same_rows(table.read().drop("outcome").toArrow(), loads, tolerance=0)
 
 
+def test_only_a_backfill_scores_a_late_reading(spark, tmp_path):
+    readings = series_of(spark, load_mw=np.arange(80.0))
+    scores = Table(spark, str(tmp_path), schemas.SCORES)
+    detection.append_new_scores(readings.where("load_mw NOT IN (75, 79)"), scores)
+    detection.append_new_scores(readings, scores)
+    assert in_order(scores.read(), "load_mw") == [72, 73, 74, 76, 77, 78, 79]
+    detection.backfill_scores(readings, scores)
+    assert in_order(scores.read(), "load_mw") == list(range(72, 80))
+
+
 def test_scheduled_runs_carry_the_tables_forward(spark, awkward_folder, tmp_path, capsys):
     folders = [awkward_folder, str(tmp_path)]
     cli.main(["load", *folders, "--start", "2025-03-01", "--stop", "2025-05-01T02:00+02:00"], spark)

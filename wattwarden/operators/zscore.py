@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattwarden.defaults import WINDOW, Z_THRESHOLD
 from wattwarden.functions.columns import quoted
-from wattwarden.functions.numeric import flag_threshold, standardise
+from wattwarden.functions.numeric import finite, flag_threshold, standardise
 from wattwarden.operators.rolling import with_rolling_moments
 from wattwarden.operators.segments import CONTEXT, Segments
 
@@ -55,9 +55,10 @@ def zscore_inclusive(
     and time columns than ``series_id`` and ``ts`` are named through ``segments``.
     """
     segments = segments or Segments.plan(readings, lookback=window)
-    scored = with_inclusive_score(segments.gather(readings, window), segments, window, value)
+    gathered = segments.gather(readings.withColumn(value, finite(value)), window)
     return (
-        scored.where(~F.col(CONTEXT))
+        with_inclusive_score(gathered, segments, window, value)
+        .where(~F.col(CONTEXT))
         .drop(CONTEXT)
         .withColumn("is_anomaly", flag_threshold("z_score", threshold))
     )
@@ -77,8 +78,23 @@ def zscore_prior(
     warm-up. Missing values are skipped in the statistics, and a window without spread scores 0.
     """
     segments = segments or Segments.plan(readings, lookback=window)
-    scored = with_prior_score(segments.gather(readings, window), segments, window, value)
-    return _past_warmup(scored, threshold)
+    gathered = segments.gather(readings.withColumn(value, finite(value)), window)
+    return _past_warmup(with_prior_score(gathered, segments, window, value), threshold)
+
+
+def scores_after(
+    readings: DataFrame, marks: DataFrame, window: int = WINDOW, threshold: float = Z_THRESHOLD
+) -> DataFrame:
+    """The rows of :func:`zscore_prior` after each series' ``newest_ts`` in ``marks``.
+
+    Of the history up to the mark, only the last window is gathered and none is scored again.
+    """
+    segments = Segments.plan(readings, lookback=window)
+    marked = segments.attach(readings, marks, "left")
+    history = marked.where("ts <= newest_ts").select(readings.columns)
+    new = marked.where("newest_ts IS NULL OR ts > newest_ts").select(readings.columns)
+    rows = segments.newest(history, window).drop("age").unionByName(new)
+    return zscore_prior(rows, window, threshold, segments=segments)
 
 
 def missing_scores(
