@@ -7,11 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward import utc
-from tests.compare import MONDAY, assert_same_rows, in_order, series_of
+from tests.compare import MONDAY, assert_same_rows, duckdb_over, in_order, series_of
 from wattwarden.plans import ingest
+from wattwarden.queries.ingest_sql import LOAD_FILE_VALIDATION, READ_LOAD_FILES
 from wattwarden.session import new_run_folder
-from wattwarden.sources import schemas
+from wattwarden.sources import landing, schemas
 from wattwarden.sources.csv import read_series_csv
+from wattwarden.sources.inputs import Inputs
 from wattwarden.sources.store import MergedTable, Table
 
 
@@ -99,6 +101,14 @@ def test_an_export_is_plain_csv_in_time_order_and_replaces_the_last(spark, tmp_p
     ]
 
 
+def test_files_give_the_same_lines_and_report_in_chunks_of_any_size(spark, awkward_folder):
+    files, duck = Inputs(spark, awkward_folder).files(), duckdb_over(awkward_folder)
+    lines = landing.valid_lines(landing.parse_lines(files, chunk_lines=2))
+    assert_same_rows(lines.toArrow(), duck.sql(READ_LOAD_FILES).to_arrow_table())
+    report = landing.validate_files(files, chunk_lines=2)
+    assert_same_rows(report.toArrow(), duck.sql(LOAD_FILE_VALIDATION).to_arrow_table())
+
+
 def test_a_single_series_file_may_mix_offsets(harsh_spark, tmp_path):
     # A made-up file whose last line is cut off.
     lines = ["when,mw", "2025-03-30 01:45:00+01:00,1e3", "2025-03-30 01:00:00,NaN", "cut o"]

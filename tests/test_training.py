@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
 from tests.compare import assert_rows, assert_same_rows, by_series, duckdb_over, series_of
-from wattwarden.forecasting.checkpoints import as_checkpoints
 from wattwarden.forecasting.descent import Learner, Schedule, initial_state, run_epoch
 from wattwarden.forecasting.lstm import loss_and_gradient, parameter_count, predict, rescale
-from wattwarden.forecasting.shared import SharedSettings, train_shared
+from wattwarden.forecasting.shared import SharedSettings, load_shared, train_shared
 from wattwarden.forecasting.training import Training
 from wattwarden.plans.models import flag_with_models
 from wattwarden.queries.forecasting_sql import CHRONOLOGICAL_BATCHES
-from wattwarden.sources import schemas
 from wattwarden.sources.inputs import Inputs
-from wattwarden.sources.store import Table
 
 # Two of the awkward series are longer than this and are trained in stripes, the others whole.
 WHOLE_ROWS = 350
@@ -214,11 +211,7 @@ def test_a_restart_keeps_the_finished_wave(spark, awkward_folder, trainings, tmp
 def test_the_stored_shared_model_reproduces_its_errors(spark, awkward_folder, tmp_path):
     settings = SharedSettings(history=20, window=3, hidden_size=2, min_steps=5)
     errors = train_shared(Inputs(spark, awkward_folder).readings(), str(tmp_path), settings)
-    scalers = Table(spark, f"{tmp_path}/scalers", schemas.RANGES).read()
-    stored = Table(spark, f"{tmp_path}/model", schemas.SHARED_MODEL).read().first().asDict()
-    shared = {name: F.lit(value) for name, value in stored.items()}
-    models = as_checkpoints(scalers.withColumns(shared), "weights")
-    expected = []
+    models, expected = load_shared(spark, str(tmp_path)), []
     for name, model in by_series(models.toArrow()).items():
         train, val = brute_force.examples(awkward.histories()[name], 20)
         inputs = brute_force.inputs_of(awkward.histories()[name], model)

@@ -9,19 +9,20 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattwarden.functions.clock import parse_instant
 from wattwarden.functions.columns import compute_once
 from wattwarden.functions.numeric import finite
 from wattwarden.operators.feed import keep_latest
-from wattwarden.session import hadoop_path, task_count
+from wattwarden.session import hadoop_path, materialize, task_count
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _NUMBER = r"\A-?\d+(\.\d+)?\z"
 _NO_VALUE = r"\A(?i:nan)?\z"
+CHUNK_LINES = 20_000
 REJECT_REASONS = ("bad_shape", "bad_time", "bad_load")
 
 
@@ -58,7 +59,7 @@ def identify_files(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Turn rows of Spark's ``binaryFile`` source into ``file_id, series_id, content``."""
     file_id = F.regexp_extract("path", r"/(-?\d+)\.csv\z", 1).try_cast("bigint")
     files = landed.select(file_id.alias("file_id"), F.col("content").cast("string"))
-    # Spark would give each task a few dozen files, and small ones would make as many small outputs.
+    # Spark would start a task for every few dozen files, however small they are.
     files = files.coalesce(task_count(manifest.sparkSession))
     return files.join(manifest.select("file_id", "series_id"), "file_id", "left")
 
@@ -69,19 +70,33 @@ def read_landed(folder: str, manifest: DataFrame) -> DataFrame:
     return identify_files(landed, manifest)
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty line after the header, typed, or with the ``reason`` why not.
+def _chunks(files: DataFrame, chunk_lines: int) -> DataFrame:
+    """Files as chunks of lines, dealt out evenly whether the files are tiny or one is huge."""
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    return (
+        files.select("file_id", "series_id", lines.alias("lines"))
+        .selectExpr("*", f"explode(sequence(0, array_size(lines) - 1, {chunk_lines})) AS chunk")
+        .withColumn("is_whole_file", F.array_size("lines") <= chunk_lines)
+        .withColumn("lines", F.slice("lines", F.col("chunk") + 1, chunk_lines))
+        .repartition(task_count(files.sparkSession), "file_id", "chunk")
+    )
+
+
+def parse_lines(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """One row per non-empty line after the header, typed, or with its text and a ``reason``.
 
     ``line_no`` counts from 1, header and empty lines included. The checks are strict on purpose:
     no quoting, no padding, no decimal commas and no exponents.
     """
     line, time, load = F.col("line"), F.get("fields", 0), F.get("fields", 1)
-    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
-    numbered = files.select("file_id", "series_id", F.posexplode(lines).alias("index", "line"))
-    split = numbered.where((F.col("index") > 0) & (line != "")).withColumn(
-        "fields", F.split(line, ",", 3)
+    typed = (
+        _chunks(files, chunk_lines)
+        .select("*", F.posexplode("lines").alias("index", "line"))
+        .withColumn("line_no", F.expr("chunk + index + 1L"))
+        .where("line_no > 1 AND line != ''")
+        .withColumn("fields", F.split(line, ",", 3))
+        .withColumns({"ts": parse_instant(time), "is_number": load.rlike(_NUMBER)})
     )
-    typed = split.withColumns({"ts": parse_instant(time), "is_number": load.rlike(_NUMBER)})
     reason = (
         F.when(F.col("series_id").isNull(), "unlisted_file")
         .when(F.size("fields") != 2, "bad_shape")
@@ -90,23 +105,26 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
     return compute_once(typed, "ts", "is_number").select(
         "file_id",
-        (F.col("index") + 1).cast("bigint").alias("line_no"),
+        "chunk",
+        "is_whole_file",
+        "line_no",
         "series_id",
         "ts",
         F.when(F.col("is_number"), finite(load.try_cast("double"))).alias("load_mw"),
         reason.alias("reason"),
-        line,
+        F.when(reason.isNotNull(), line).alias("line"),
     )
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The parsed lines that are readings."""
-    return lines.where("reason IS NULL").drop("reason", "line")
+    return lines.where("reason IS NULL").select("file_id", "line_no", "series_id", "ts", "load_mw")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The parsed lines that are not, with their text and reason."""
-    return lines.where("reason IS NOT NULL").drop("ts", "load_mw")
+    rejected = lines.where("reason IS NOT NULL")
+    return rejected.select("file_id", "line_no", "series_id", "reason", "line")
 
 
 def latest_lines(valid: DataFrame) -> DataFrame:
@@ -114,28 +132,52 @@ def latest_lines(valid: DataFrame) -> DataFrame:
     return keep_latest(valid, "file_id", "line_no")
 
 
-def validate_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """A quality report for every file: rejects by reason, missing loads, repeats and disorder."""
-    # Moving whole files is the only shuffle: their lines stay together from here on.
-    files = files.repartition(task_count(files.sparkSession), "file_id")
-    ts, valid = F.col("ts"), F.col("reason").isNull()
-    in_file = Window.partitionBy("file_id").orderBy("line_no")
-    lines = parse_lines(files).withColumn("ts", F.when(valid, ts))
-    lines = lines.withColumn(
-        "previous_ts",
-        F.last(ts, ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)),
-    )
+
+    def latest_before(column: str, along: WindowSpec) -> Column:
+        return F.last(column, True).over(along.rowsBetween(Window.unboundedPreceding, -1))
+
     counts = {
-        "data_lines": F.count("*"),
-        **{reason: F.count_if(F.col("reason") == reason) for reason in REJECT_REASONS},
-        "valid_lines": F.count(ts),
-        "null_loads": F.count_if(valid & F.col("load_mw").isNull()),
-        "repeated_instants": F.count(ts) - F.count_distinct(ts),
-        "out_of_order": F.count_if(ts < F.col("previous_ts")),
+        "data_lines": "count(*)",
+        **{reason: f"count_if(reason = '{reason}')" for reason in REJECT_REASONS},
+        "valid_lines": "count(ts)",
+        "null_loads": "count_if(ts IS NOT NULL AND load_mw IS NULL)",
+        "repeated_instants": "count(ts) - size(collect_set(ts))",
+        "out_of_order": "count_if(ts < previous_ts)",
     }
-    report = lines.groupBy("file_id").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        F.min(ts).alias("first_ts"),
-        F.max(ts).alias("last_ts"),
+    in_chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no")
+    chunks = materialize(
+        parse_lines(files, chunk_lines)
+        .withColumn("ts", F.expr("if(reason IS NULL, ts, NULL)"))
+        .withColumn("previous_ts", latest_before("ts", in_chunk))
+        .groupBy("file_id", "chunk", "is_whole_file")
+        .agg(
+            *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
+            F.expr("min_by(ts, if(ts IS NULL, NULL, line_no)) AS opening_ts"),
+            F.expr("max_by(ts, if(ts IS NULL, NULL, line_no)) AS closing_ts"),
+            F.expr("collect_set(ts) AS instants"),
+        )
+    )
+
+    in_file = Window.partitionBy("file_id").orderBy("chunk")
+    steps_back = (F.col("opening_ts") < latest_before("closing_ts", in_file)).eqNullSafe(True)
+    within_chunks = chunks.withColumns(
+        {"first_ts": F.array_min("instants"), "last_ts": F.array_max("instants")}
+    ).withColumn("out_of_order", F.col("out_of_order") + steps_back.cast("int"))
+    between_chunks = (
+        chunks.where("NOT is_whole_file")
+        .select("file_id", F.explode("instants").alias("ts"))
+        .groupBy("file_id", "ts")
+        .agg(F.expr("count(*) - 1 AS repeated_instants"))
+    )
+    report = (
+        within_chunks.unionByName(between_chunks, allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
     )
     return files.select("file_id", "series_id").join(report, "file_id", "left").fillna(0, [*counts])

@@ -13,7 +13,7 @@ from wattwarden.operators.feed import (
     resolve_arrivals,
     usable_deliveries,
 )
-from wattwarden.session import side_by_side
+from wattwarden.session import materialize, side_by_side
 from wattwarden.sources import landing, schemas
 from wattwarden.sources.store import MergedTable, Table
 from wattwarden.streaming.job import SEED_VERSION, StreamJob
@@ -36,7 +36,7 @@ class FileIngest(StreamJob):
         self.quarantine = Table(spark, f"{folder}/quarantine", schemas.QUARANTINED_LINES)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        lines = landing.parse_lines(landing.identify_files(batch, self.manifest))
+        lines = materialize(landing.parse_lines(landing.identify_files(batch, self.manifest)))
         side_by_side(
             self.spark,
             lambda: self.readings.merge(landing.latest_lines(landing.valid_lines(lines)), version),

@@ -28,7 +28,8 @@ class StreamJob(ABC):
 
     Micro-batch n writes version n + 1 of each table and reads its state as it was before that
     version. If Spark replays the batch after a failure, the writes that went through are skipped
-    and the others come out as they would have, so no row is lost or doubled.
+    and the others come out as they would have, so no row is lost or doubled. The tables therefore
+    belong to the checkpoint: to start over, take a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
