@@ -71,38 +71,54 @@ class Encoder:
         return ids[ranges(bounds_of(sizes)[codes], sizes[codes])], bounds_of(sizes[codes])[text_bounds]
 
 
+def piece_lengths(tokens: int, capacity: int, finest: int) -> list[int]:
+    """How a document is cut: not at all if it fits, otherwise into full pieces and a halved rest.
+
+    The rest is halved again and again down to ``finest`` tokens. Those small pieces let a packer
+    even out its windows without cutting any document that could have stayed whole.
+    """
+    full, rest = divmod(tokens, capacity)
+    lengths = [capacity] * full
+    while full and rest > max(finest, 1):
+        lengths.append(rest - rest // 2)
+        rest //= 2
+    return [*lengths, rest] if rest else lengths
+
+
 def _pieces(
-    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int, finest: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, 1 << 23):
         ids, bounds = encoder.encode(batch["text"])
         ids, tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-        counts = -(-tokens // capacity)
-        rows = np.repeat(np.arange(len(batch)), counts)
-        starts = capacity * ranges(np.zeros_like(counts), counts)
-        lengths = np.minimum(tokens[rows] - starts, capacity)
+        cuts = [piece_lengths(count, capacity, finest) for count in tokens.tolist()]
+        rows = np.repeat(np.arange(len(batch)), [len(lengths) for lengths in cuts])
+        edges = bounds_of(np.fromiter(chain.from_iterable(cuts), np.int64))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
-                "start": starts,
-                "length": lengths,
+                "start": edges[:-1] - bounds_of(tokens)[rows],
+                "length": np.diff(edges),
                 "doc_tokens": tokens[rows],
-                "ids": to_binary(ids, bounds_of(lengths)),
+                "ids": to_binary(ids, edges),
             }
         )
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
-    """``doc_id, start, length, doc_tokens, ids`` for pieces of at most ``capacity`` tokens.
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, finest: int = 32
+) -> DataFrame:
+    """``doc_id, start, length, doc_tokens, ids`` for the pieces that ``piece_lengths`` gives.
 
     A document is its ids without special tokens, then ``end_id``; a null or empty text is that id
-    alone. Only a document that is too long is cut, into full pieces and a rest. ``ids`` holds
-    little-endian unsigned 32-bit numbers. ``tokenizer_file`` is a ``tokenizers`` JSON file; it is
-    read once and sent to the executors. Other odd rows are treated as the package describes.
+    alone. ``ids`` holds little-endian unsigned 32-bit numbers. ``tokenizer_file`` is a
+    ``tokenizers`` JSON file; it is read once and sent to the executors. Other odd rows are treated
+    as the package describes.
     """
     text = Path(tokenizer_file).read_text(encoding="utf-8")
     definition, by_word = docs.sparkSession.sparkContext.broadcast(text), splits_at_spaces(text)
-    return texts_of(docs).mapInArrow(
-        lambda batches: _pieces(batches, Encoder(definition.value, by_word), end_id, capacity),
-        PIECES,
-    )
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pieces(batches, Encoder(definition.value, by_word), end_id, capacity, finest)
+
+    return texts_of(docs).mapInArrow(cut, PIECES)
