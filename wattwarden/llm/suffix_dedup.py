@@ -44,13 +44,13 @@ def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _match_classes(heads: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Sort suffixes by head and ``words``, and compare neighbours.
+def _match_classes(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Sort suffixes by their run of one head and by ``words``, and compare neighbours.
 
     Row ``n`` of the result numbers the suffixes so that two have the same number exactly if their
-    heads and first ``n`` words are equal.
+    runs and first ``n`` words are equal.
     """
-    keys = np.hstack([heads[:, None].view(np.uint32), words])
+    keys = np.hstack([runs[:, None].view(np.uint32), words])
     order = np.argsort(keys.view(f"S{keys.shape[1] * keys.itemsize}").ravel())
     keys = keys[order]
     common = np.logical_and.accumulate(keys[1:] == keys[:-1], axis=1).sum(axis=1) - 2
@@ -116,12 +116,11 @@ class _SparseIndex:
             yield from self._passages(batch)
 
     def _passages(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, position, head, remaining, parts = (
-            batch[name].to_numpy() for name in ("doc_id", "position", "head", "remaining", "parts")
-        )
+        names = ("run", "doc_id", "position", "head", "remaining", "parts")
+        run, ids, position, head, remaining, parts = (batch[name].to_numpy() for name in names)
         before, after = np.hsplit(from_binary(batch["context"], np.uint32).reshape(len(ids), -1), 2)
         # Row n of these matrices is about the passage that starts n words before each head.
-        classes = _match_classes(head, before) * len(ids) + _match_classes(head, after)[::-1]
+        classes = _match_classes(run, before) * len(ids) + _match_classes(run, after)[::-1]
         repeats, copies = np.zeros((2, *classes.shape), bool)
         factors = odd_constants(self.reach + 1).view(np.int64)
 
