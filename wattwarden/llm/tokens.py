@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wattwarden.llm.arrays import bounds_of, from_binary, ranges, to_binary
 from wattwarden.llm.tables import texts_of
@@ -18,12 +19,13 @@ from wattwarden.llm.words import in_slices
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 # The first bytes of the white-space characters beyond ASCII, in UTF-8.
 _MAY_OPEN_WHITESPACE = (0xC2, 0xE1, 0xE2, 0xE3)
+_WORDS_PER_CALL = 128
 
 
 def splits_at_spaces(definition: str) -> bool:
     """Whether a tokenizer starts afresh at every space that comes before a visible character.
 
-    That holds for plain byte-level BPE, unless an added token starts there or holds a space.
+    That holds for plain byte-level BPE, unless an added token starts there or takes in spaces.
     """
     settings = json.loads(definition)
     splitter = settings["pre_tokenizer"] or {}
@@ -32,43 +34,70 @@ def splits_at_spaces(definition: str) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+        and all(byte in settings["model"]["vocab"] for byte in ByteLevel.alphabet())
+        and not any(" " in x["content"] or x["lstrip"] or x["rstrip"] for x in settings["added_tokens"])
     )
 
 
+def _slices(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return from_binary(texts, np.uint8), bounds_of(pc.binary_length(texts).to_numpy())
+
+
 class Encoder:
-    """Gives a tokenizer's own ids, but encodes a word that recurs in a batch only once."""
+    """Any tokenizer, without truncation, padding or special tokens around the text."""
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.opens_word = (np.arange(256) > ord(" ")) & by_word
-        self.opens_word[[*_MAY_OPEN_WHITESPACE, *(x.content.encode()[0] for x in added)]] = False
-
-    def _fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The texts cut before their words, and the bounds of each text among the fragments."""
-        data = from_binary(texts, np.uint8)
-        text_bounds = bounds_of(pc.binary_length(texts).to_numpy())
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self.opens_word[data[spaces + 1]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        fragments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-        return fragments.dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
-        fragments, text_bounds = self._fragments(texts)
-        distinct = fragments.dictionary.to_pylist()
-        encoded = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in distinct]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum())
-        codes = fragments.indices.to_numpy()
-        return ids[ranges(bounds_of(sizes)[codes], sizes[codes])], bounds_of(sizes[codes])[text_bounds]
+        ids = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of([len(own) for own in ids])
+
+
+class WordEncoder(Encoder):
+    """The same ids for a tokenizer that ``splits_at_spaces``, encoding each distinct word once."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self.opens_word = np.arange(256) > ord(" ")
+        self.opens_word[[*_MAY_OPEN_WHITESPACE]] = False
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        for number, added in self.tokenizer.get_added_tokens_decoder().items():
+            self.token_bytes[number] = len(added.content.encode())
+            self.opens_word[added.content.encode()[0]] = False
+
+    def _fresh_starts(self, data: np.ndarray) -> np.ndarray:
+        marks, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == ord(" "))
+        marks[spaces] = self.opens_word[data[spaces + 1]]
+        return marks
+
+    def _encode_in_runs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words per call, and tell their ids apart by the bytes that they cover."""
+        data, bounds = _bytes_of(words)
+        opens_run = ~self._fresh_starts(data)[bounds]
+        opens_run[::_WORDS_PER_CALL] = True
+        ids, _ = super().encode(_slices(data, bounds[opens_run]))
+        return ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, text_bounds = _bytes_of(texts)
+        is_cut = self._fresh_starts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _slices(data, cuts).dictionary_encode()
+        (ids, bounds), codes = self._encode_in_runs(words.dictionary), words.indices.to_numpy()
+        sizes = np.diff(bounds)[codes]
+        return ids[ranges(bounds[codes], sizes)], bounds_of(sizes)[cuts.searchsorted(text_bounds)]
 
 
 def piece_lengths(tokens: int, capacity: int, finest: int) -> list[int]:
@@ -116,9 +145,10 @@ def token_pieces(
     as the package describes.
     """
     text = Path(tokenizer_file).read_text(encoding="utf-8")
-    definition, by_word = docs.sparkSession.sparkContext.broadcast(text), splits_at_spaces(text)
+    definition = docs.sparkSession.sparkContext.broadcast(text)
+    encoder = WordEncoder if splits_at_spaces(text) else Encoder
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pieces(batches, Encoder(definition.value, by_word), end_id, capacity, finest)
+        return _pieces(batches, encoder(definition.value), end_id, capacity, finest)
 
     return texts_of(docs).mapInArrow(cut, PIECES)
