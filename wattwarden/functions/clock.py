@@ -26,6 +26,12 @@ MONTH_NAMES = (
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _WALL_TIME = r"(?!0000)\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
 _OFFSET = r"(Z|[+-]\d{2}:\d{2})"
+# A date, then optionally hours and minutes, seconds, and an offset; and their defaults.
+_COMMON_TIME = (
+    r"\A(?!0000)(\d{4}-\d\d-\d\d)"
+    r"(?:([ T]\d\d:\d\d)(:\d\d(?:\.\d{1,6})?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
+_COMMON_TIME_DEFAULTS = (None, " 00:00", ":00", "Z")
 
 
 class Period(NamedTuple):
@@ -56,9 +62,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / SECOND
 
 
+def epoch_day(ts: Column | str = "ts") -> Column:
+    """The UTC day as the number of days since 1970."""
+    return floor_div(F.unix_micros(ts), DAY).cast("int")
+
+
 def utc_date(ts: Column | str = "ts") -> Column:
     """The UTC day."""
-    return F.date_from_unix_date(floor_div(F.unix_micros(ts), DAY).cast("int"))
+    return F.date_from_unix_date(epoch_day(ts))
 
 
 def utc_hour(ts: Column | str = "ts") -> Column:
@@ -153,3 +164,15 @@ def parse_instant(text: Column | str) -> Column:
         text.rlike(rf"\A{_WALL_TIME}\z"), F.concat(text, F.lit("Z"))
     )
     return zoned.try_cast("timestamp")
+
+
+def parse_common_instant(text: Column | str) -> Column:
+    """:func:`parse_instant`, but seconds or the whole time may be left out.
+
+    An offset may also be written as ``+01`` or ``+0100``.
+    """
+    parts = (
+        F.coalesce(F.nullif(F.regexp_extract(text, _COMMON_TIME, group), F.lit("")), F.lit(default))
+        for group, default in enumerate(_COMMON_TIME_DEFAULTS, 1)
+    )
+    return F.concat(*parts).try_cast("timestamp")

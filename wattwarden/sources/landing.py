@@ -5,6 +5,8 @@ folder it is named ``<file_id>.csv``; a manifest table says which series each fi
 """
 
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -12,7 +14,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattwarden.functions.clock import parse_instant
+from wattwarden.functions.clock import parse_common_instant, parse_instant
 from wattwarden.functions.columns import compute_once
 from wattwarden.functions.numeric import finite
 from wattwarden.operators.feed import keep_latest
@@ -20,12 +22,31 @@ from wattwarden.session import hadoop_path, materialize, task_count
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-_NUMBER = r"\A-?\d+(\.\d+)?\z"
-_NO_VALUE = r"\A(?i:nan)?\z"
 CHUNK_LINES = 20_000
 REJECT_REASONS = ("bad_shape", "bad_time", "bad_load")
 
 
+class Grammar(NamedTuple):
+    """How a time is read, which texts are loads, and which say that there is none."""
+
+    instant: Callable[[Column], Column]
+    is_number: Callable[[Column], Column]
+    no_value: str
+
+
+# For machine deliveries, strict on purpose: no padding, no short times and no exponents.
+STRICT = Grammar(parse_instant, lambda load: load.rlike(r"\A-?\d+(\.\d+)?\z"), r"\A(?i:nan)?\z")
+# For files that people export themselves.
+LENIENT = Grammar(
+    lambda time: parse_common_instant(F.trim(time)),
+    lambda load: (
+        load.rlike(r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z")
+        & finite(load.try_cast("double")).isNotNull()
+    ),
+    r"\A *+(?i:nan|na|n/a|null)? *\z",
+)
+
+
 def _arrow_location(spark: SparkSession, folder: str) -> str:
     """The folder as Arrow names it: on Spark's default file system unless it has a scheme."""
     file_system, path = hadoop_path(spark, folder)
@@ -82,11 +103,12 @@ def _chunks(files: DataFrame, chunk_lines: int) -> DataFrame:
     )
 
 
-def parse_lines(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def parse_lines(
+    files: DataFrame, chunk_lines: int = CHUNK_LINES, grammar: Grammar = STRICT
+) -> DataFrame:
     """One row per non-empty line after the header, typed, or with its text and a ``reason``.
 
-    ``line_no`` counts from 1, header and empty lines included. The checks are strict on purpose:
-    no quoting, no padding, no decimal commas and no exponents.
+    ``line_no`` counts from 1, header and empty lines included. Fields are never quoted.
     """
     line, time, load = F.col("line"), F.get("fields", 0), F.get("fields", 1)
     typed = (
@@ -95,13 +117,13 @@ def parse_lines(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
         .withColumn("line_no", F.expr("chunk + index + 1L"))
         .where("line_no > 1 AND line != ''")
         .withColumn("fields", F.split(line, ",", 3))
-        .withColumns({"ts": parse_instant(time), "is_number": load.rlike(_NUMBER)})
+        .withColumns({"ts": grammar.instant(time), "is_number": grammar.is_number(load)})
     )
     reason = (
         F.when(F.col("series_id").isNull(), "unlisted_file")
         .when(F.size("fields") != 2, "bad_shape")
         .when(F.col("ts").isNull(), "bad_time")
-        .when(~(F.col("is_number") | load.rlike(_NO_VALUE)), "bad_load")
+        .when(~(F.col("is_number") | load.rlike(grammar.no_value)), "bad_load")
     )
     return compute_once(typed, "ts", "is_number").select(
         "file_id",

@@ -3,129 +3,181 @@
 ``mode("overwrite")`` deletes a table before it writes the new one, and a retried ``mode("append")``
 doubles its rows. So every write goes to a folder of its own below the table's path, and counts only
 once Spark has put its ``_SUCCESS`` marker there. A table has one writer at a time.
+
+The file ``_LATEST`` names the newest folder and each folder names the one before it, so finding a
+version costs the same however long the history is. Only after a failed write are folders listed.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
+from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattwarden.functions.clock import epoch_day
 from wattwarden.session import hadoop_path
+from wattwarden.sources import files
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(whole|added)-[0-9a-f]+")
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Write(NamedTuple):
-    version: int
-    is_whole: bool
+    """What a folder records about itself.
+
+    ``origin`` is the version at which the table was last replaced, ``loose`` counts the additions
+    since the last compaction, and ``days`` is what a :class:`DailyTable` keeps of earlier writes.
+    """
+
     name: str
+    version: int
+    previous: str | None
+    origin: int
+    loose: int
+    days: dict[str, list[str]]
 
 
 class Table:
     """A Parquet table whose writes are numbered.
 
     A write under a ``version`` that the table has already reached is skipped. Passing a micro-batch
-    id or the time of a scheduled run therefore makes a job safe to repeat.
+    id or the time of a scheduled run therefore makes a job safe to repeat. Every ``compact_after``
+    appends are packed into one folder, and are not touched again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, compact_after: int = 64
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.compact_after = compact_after
         self._own_writes: list[_Write] = []
 
     def version(self) -> int | None:
         """The number of the latest complete write, or ``None`` if the table does not exist."""
-        return next((write.version for write in self._newest_first()), None)
+        latest = self._latest()
+        return latest and latest.version
 
     def has(self, version: int) -> bool:
         """Whether the table has reached ``version``."""
         latest = self.version()
         return latest is not None and latest >= version
 
+    def was_replaced_since(self, version: int | None) -> bool:
+        """Whether a reader that last saw ``version``, or nothing, must start over."""
+        return version is None or self._latest().origin > version
+
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows now, or as they were ``before`` a version. An absent table is empty."""
-        return self._scan(self._live(before))
+        """The rows now, or as they were ``before`` the latest version. An absent table is empty."""
+        return self._scan([write.name for write in self._live(before)])
 
     def read_version(self, version: int) -> DataFrame:
-        """The rows that one write brought."""
-        write = next(self._newest_first(before=version + 1), None)
-        return self._scan([write] if write and write.version == version else [])
+        """The rows that the write of the latest version brought."""
+        write = self._latest(before=version + 1)
+        return self._scan([write.name] if write and write.version == version else [])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows, version, is_whole=True)
+        if write := self._next_write("whole", version):
+            self._commit(write._replace(origin=write.version, loose=0), rows)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows``, leaving earlier files untouched."""
-        self._write(rows, version, is_whole=False)
+        """Add ``rows``, leaving the earlier ones as they are."""
+        if not (write := self._next_write("added", version)):
+            return
+        if write.loose <= self.compact_after:
+            self._commit(write, rows)
+            return
+        loose = list(islice(self._newest_first(), write.loose - 1))
+        name = f"v{loose[0].version}-packed-{uuid.uuid4().hex}"
+        packed = loose[0]._replace(name=name, previous=loose[-1].previous)
+        self._store(packed, self._scan([earlier.name for earlier in loose]))
+        self._commit(write._replace(previous=name, loose=1), rows)
+        self._discard_own(lambda earlier: earlier in loose)
 
     def discard_own_history(self, before: int) -> None:
         """Delete what this object wrote and ``read(before)`` no longer needs."""
-        needed_from = min((write.version for write in self._live(before)), default=0)
-        for write in [write for write in self._own_writes if write.version < needed_from]:
-            file_system, folder = hadoop_path(self.spark, self._folder(write))
+        if needed := self._latest(before):
+            self._discard_own(lambda write: write.version < needed.origin)
+
+    def _discard_own(self, is_obsolete: Callable[[_Write], bool]) -> None:
+        for write in list(filter(is_obsolete, self._own_writes)):
+            file_system, folder = hadoop_path(self.spark, f"{self.path}/{write.name}")
             file_system.delete(folder, True)
             self._own_writes.remove(write)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**MARK_SUCCESS).parquet(folder)
+        rows.write.options(**MARK_SUCCESS).parquet(folder, mode="append")
 
     def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, version: int | None, is_whole: bool) -> None:
-        latest = self.version()
-        if version is None:
-            version = 0 if latest is None else latest + 1
-        elif latest is not None and latest >= version:
-            return
-        name = f"v{version}-{'whole' if is_whole else 'added'}-{uuid.uuid4().hex}"
-        write = _Write(version, is_whole, name)
-        self._save(rows.select(self.schema.names).to(self.schema.toNullable()), self._folder(write))
-        self._own_writes.append(write)
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{write.name}"
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        if writes:
-            return self._load([self._folder(write) for write in writes])
+    def _scan(self, names: list[str]) -> DataFrame:
+        if names:
+            return self._load([f"{self.path}/{name}" for name in names])
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def _live(self, before: int | None = None) -> list[_Write]:
-        """The writes that make up the table: the latest whole one and those added since."""
-        live = []
-        for write in self._newest_first(before):
-            live.append(write)
-            if write.is_whole:
-                break
-        return live
+    def _next_write(self, kind: str, version: int | None) -> _Write | None:
+        """The record of a new write, or ``None`` if the table has reached ``version``."""
+        latest = self._latest() or _Write(None, -1, None, -1, 0, {})
+        version = latest.version + 1 if version is None else version
+        if version <= latest.version:
+            return None
+        name = f"v{version}-{kind}-{uuid.uuid4().hex}"
+        return _Write(name, version, latest.name, latest.origin, latest.loose + 1, {})
+
+    def _store(self, write: _Write, rows: DataFrame) -> None:
+        folder = f"{self.path}/{write.name}"
+        files.write_text(self.spark, f"{folder}/_WRITE", json.dumps(write._asdict()))
+        self._save(rows.select(self.schema.names).to(self.schema.toNullable()), folder)
+        self._own_writes.append(write)
+
+    def _commit(self, write: _Write, rows: DataFrame) -> None:
+        # The pointer moves first. It may then name an unfinished write, but never an outdated one.
+        files.write_text(self.spark, f"{self.path}/_LATEST", write.name)
+        self._store(write, rows)
+
+    def _complete(self, name: str | None) -> _Write | None:
+        if name and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            return _Write(**json.loads(files.read_text(self.spark, f"{self.path}/{name}/_WRITE")))
+        return None
 
     def _newest_first(self, before: int | None = None) -> Iterator[_Write]:
-        """The complete writes. Markers are looked up lazily, since a stream leaves many folders."""
-        file_system, root = hadoop_path(self.spark, self.path)
-        entries = file_system.listStatus(root) if file_system.exists(root) else []
-        names = (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
-        writes = [_Write(int(m[1]), m[2] == "whole", m[0]) for m in names if m]
-        for write in sorted(writes, reverse=True):
-            is_older = before is None or write.version < before
-            if is_older and file_system.exists(root.suffix(f"/{write.name}/_SUCCESS")):
-                before = write.version
+        write = self._complete(files.read_text(self.spark, f"{self.path}/_LATEST"))
+        if write is None:
+            found = filter(None, map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path)))
+            names = (match[0] for match in sorted(found, key=lambda match: -int(match[1])))
+            write = next(filter(None, map(self._complete, names)), None)
+        while write:
+            if before is None or write.version < before:
                 yield write
+            write = self._complete(write.previous)
+
+    def _latest(self, before: int | None = None) -> _Write | None:
+        return next(self._newest_first(before), None)
+
+    def _live(self, before: int | None = None) -> Iterator[_Write]:
+        """The writes that make up the table: the latest whole one and those added since."""
+        for write in self._newest_first(before):
+            yield write
+            if write.version == write.origin:
+                return
 
 
 class MergedTable(Table):
     """A table that takes frequent small merges without being rewritten each time.
 
     A merge stores only the changes. Reading folds them into the older rows with ``combine``, and
-    after ``compact_after`` merges the folded result replaces them all.
+    after ``compact_after`` merges the folded result replaces them all. That suits a table with a
+    few rows per series; one that grows with the readings should be a :class:`DailyTable`.
     """
 
     def __init__(
@@ -136,9 +188,8 @@ class MergedTable(Table):
         combine: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_after)
         self.combine = combine
-        self.compact_after = compact_after
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The folded rows; with ``matching``, only those under one of its keys."""
@@ -149,7 +200,7 @@ class MergedTable(Table):
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Apply ``changes``, at most once per version."""
-        live = self._live()
+        live = [write.name for write in self._live()]
         if len(live) < self.compact_after:
             self.append(changes, version)
         else:
@@ -158,6 +209,76 @@ class MergedTable(Table):
             self.discard_own_history(before=self.version())
 
 
+class DailyTable(Table):
+    """A table of rows with a ``ts``, kept by UTC day, in which a merge costs only its own days.
+
+    A merge stores only the changes. Days that have some are folded with ``combine`` when they are
+    read, and for good at every ``compact_after``-th merge. Other days are neither shuffled nor
+    rewritten. The rows of any one write must need no folding among themselves.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        combine: Callable[[DataFrame], DataFrame],
+        compact_after: int = 16,
+    ):
+        super().__init__(spark, path, schema, compact_after)
+        self.combine = combine
+        self._days_in = lru_cache(maxsize=2)(self._list_days)
+
+    def read(self, before: int | None = None, days: Collection[int] | None = None) -> DataFrame:
+        """The folded rows; with ``days``, only the files of these epoch days are read."""
+        layout = self._layout(before).items()
+        wanted = [folders for day, folders in layout if days is None or int(day) in days]
+        settled = self._scan([folders[0] for folders in wanted if len(folders) == 1])
+        return settled.unionByName(self.combine(self._unfolded(wanted)).select(self.schema.names))
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Merge ``rows``, at most once per version."""
+        if not (write := self._next_write("added", version)):
+            return
+        layout = self._layout()
+        if write.loose >= self.compact_after:
+            changes = rows.select(self.schema.names)
+            rows = self.combine(self._unfolded(layout.values()).unionByName(changes))
+            layout = {day: folders for day, folders in layout.items() if len(folders) == 1}
+            write = write._replace(loose=0)
+        self._commit(write._replace(days=layout), rows)
+
+    merge = append
+
+    def days_written_since(self, version: int) -> set[int]:
+        """The epoch days that have files of a later version."""
+        newest = {day: _FOLDER_NAME.match(folders[-1]) for day, folders in self._layout().items()}
+        return {int(day) for day, match in newest.items() if int(match[1]) > version}
+
+    def _unfolded(self, days: Collection[list[str]]) -> DataFrame:
+        return self._scan([name for folders in days if len(folders) > 1 for name in folders])
+
+    def _list_days(self, name: str) -> list[str]:
+        entries = files.names_in(self.spark, f"{self.path}/{name}")
+        return [entry.removeprefix("day=") for entry in entries if entry.startswith("day=")]
+
+    def _layout(self, before: int | None = None) -> dict[str, list[str]]:
+        """For each day, the folders that hold its rows."""
+        if not (write := self._latest(before)):
+            return {}
+        own = {day: f"{write.name}/day={day}" for day in self._days_in(write.name)}
+        return write.days | {day: [*write.days.get(day, []), own[day]] for day in own}
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        by_day = rows.withColumn("day", epoch_day()).hint("rebalance", "day")
+        by_day.write.options(**MARK_SUCCESS).parquet(folder, mode="append", partitionBy="day")
+
+
+def days_of(rows: DataFrame, ts: str = "ts") -> set[int]:
+    """The epoch days of some rows: a small set, since it is bounded by the calendar."""
+    return {day for (day,) in rows.select(epoch_day(ts)).distinct().collect()}
+
+
 def publish(rows: DataFrame, path: str, version: int | None = None) -> DataFrame:
     """Replace the report at ``path`` and return it as read back."""
     table = Table(rows.sparkSession, path, rows.schema)
