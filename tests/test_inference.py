@@ -4,12 +4,14 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
 from tests.compare import assert_rows, series_of
 from wattwarden.forecasting.checkpoints import usable_models
 from wattwarden.forecasting.inference import forecast
 from wattwarden.forecasting.sequences import build_sequences
+from wattwarden.sources import schemas
 from wattwarden.sources.inputs import Inputs
 
 
@@ -52,6 +54,12 @@ def test_block_size_does_not_matter(spark, awkward_folder):
     assert_rows(rows.toArrow(), expected_forecasts(), 1e-10)
 
 
+def test_a_segment_is_forecast_by_several_tasks_when_models_are_not_broadcast(harsh_spark):
+    models = harsh_spark.createDataFrame([awkward.checkpoint("a", 3, 2)], schemas.MODELS)
+    rows = forecast(series_of(harsh_spark, load_mw=[1.0] * 300), models, block_rows=10)
+    assert len(set(rows.select(F.spark_partition_id()).collect())) > 1
+
+
 def test_the_stream_forecasts_the_next_reading(results):
     expected = [
         (name, *row)

@@ -8,7 +8,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from wattwarden.defaults import SEQ_LEN
-from wattwarden.forecasting.blocks import examples_of, features_of, pack_blocks, records
+from wattwarden.forecasting.blocks import (
+    examples_of,
+    features_of,
+    pack_blocks,
+    records,
+    spread_blocks,
+)
 from wattwarden.forecasting.lstm import INPUTS
 from wattwarden.operators.features import load_extremes
 from wattwarden.operators.segments import Segments
@@ -43,7 +49,8 @@ def build_sequences(
 
     segments = Segments.plan(readings)
     blocks = pack_blocks(readings, seq_len, _BLOCK_ROWS, segments)
-    return segments.attach(blocks, load_extremes(readings)).mapInArrow(unfold, schema)
+    scaled = segments.attach(blocks, load_extremes(readings))
+    return spread_blocks(scaled, segments).mapInArrow(unfold, schema)
 
 
 def describe_sequences(readings: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
