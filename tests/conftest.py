@@ -41,6 +41,8 @@ def harsh_spark(spark):
 
 @pytest.fixture(scope="session")
 def small_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

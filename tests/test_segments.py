@@ -1,5 +1,6 @@
 """Segments spread a long series over tasks, and no result depends on where they are cut."""
 
+import re
 from datetime import timedelta
 from itertools import groupby
 
@@ -126,3 +127,11 @@ def test_both_detectors_share_one_shuffle_of_the_readings(spark, small_folder):
     inputs = Inputs(spark, small_folder)
     plan = final_plan(compare_with_forecasts(inputs.readings(), inputs.forecasts()))
     assert plan.count("FileScan") == 2
+
+
+def test_with_cuts_only_the_rows_before_a_cut_are_gathered_by_series(harsh_spark, awkward_folder):
+    plan = final_plan(zscore_prior(Inputs(harsh_spark, awkward_folder).readings()))
+    by_series_alone = re.findall(r"Exchange hashpartitioning\(series_id#\d+, \d+\)(.*)", plan, re.S)
+    assert len(by_series_alone) == 1 and "WindowGroupLimit" in by_series_alone[0]
+    assert re.search(r"hashpartitioning\(series_id#\d+, _segment#\d+, \d+\), REPARTITION", plan)
+    assert not re.search("SortMergeJoin|SinglePartition|Python|Arrow", plan)

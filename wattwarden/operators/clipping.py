@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattwarden.defaults import RESIDUAL_THRESHOLD
@@ -38,20 +38,17 @@ def clip_residuals(
     """Per series: residuals removed at first and in all, and the moments of those that stay."""
     if threshold < 1:
         raise ValueError("a threshold under one deviation could remove every residual")
-    packed = materialize(
-        segmented(pairs)
-        .where("residual IS NOT NULL")
-        .groupBy("series_id", SEGMENT)
-        .agg(F.sort_array(F.collect_list("residual")).alias("values"))
-    )
-    most_segments = packed.agg(F.max(SEGMENT)).first()[0] or 1
-    per_side = max(extremes // most_segments, _MIN_EXTREMES_PER_SEGMENT)
+    known = segmented(pairs).where("residual IS NOT NULL")
+    residuals = materialize(known.select("series_id", SEGMENT, "residual"))
+    most_segments = residuals.agg(F.max(SEGMENT)).first()[0] or 1
+    shared = max(extremes // most_segments, _MIN_EXTREMES_PER_SEGMENT)
+    per_side = F.when(F.col(SEGMENT) > 0, shared).otherwise(max(extremes, shared))
 
     def clip(digest: pd.DataFrame) -> pd.DataFrame:
         return _clip(digest, threshold)
 
     start = (-np.inf, np.inf, 0, 0, 0)
-    active = packed.withColumns({name: F.lit(value) for name, value in zip(_PROGRESS, start)})
+    active = residuals.withColumns({name: F.lit(value) for name, value in zip(_PROGRESS, start)})
     passes = []
     while True:
         by_series = _digest(active, per_side).groupBy("series_id")
@@ -60,7 +57,7 @@ def clip_residuals(
         if unfinished.isEmpty():
             break
         progress = unfinished.select("series_id", F.explode("segments").alias(SEGMENT), *_PROGRESS)
-        active = packed.join(progress, ["series_id", SEGMENT])
+        active = residuals.join(progress, ["series_id", SEGMENT])
     finished = reduce(DataFrame.union, passes).where("is_final")
     return finished.select(
         "series_id",
@@ -73,34 +70,24 @@ def clip_residuals(
     )
 
 
-def _digest(segments: DataFrame, per_side: int) -> DataFrame:
+def _digest(rows: DataFrame, per_side: Column) -> DataFrame:
     """Reduce each segment's residuals within ``low``..``high`` to its extremes and its middle."""
-    size, mean = F.size("kept"), F.col("middle_mean")
-    has_middle = (F.col(SEGMENT) > 0) & (size > 2 * per_side)
-    middle = F.slice("kept", per_side + 1, size - 2 * per_side)
-    ends = F.concat(F.slice("kept", 1, per_side), F.slice("kept", -per_side, per_side))
+    rising = Window.partitionBy("series_id", SEGMENT).orderBy("residual")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank, size = F.row_number().over(rising), F.count("*").over(whole)
+    in_middle = rank.between(per_side + 1, size - per_side)
     return (
-        segments.withColumn(
-            "kept", F.filter("values", lambda value: value.between(F.col("low"), F.col("high")))
-        )
-        .withColumn("middle", F.when(has_middle, middle))
-        .withColumn(
-            "middle_mean",
-            F.aggregate("middle", F.lit(0.0), lambda total, value: total + value)
-            / F.array_size("middle"),
-        )
-        .select(
-            "series_id",
-            SEGMENT,
-            *_PROGRESS,
-            F.when(has_middle, ends).otherwise(F.col("kept")).alias("extremes"),
-            F.array_size("middle").alias("middle_count"),
-            mean,
-            F.aggregate(
-                "middle", F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean)
-            ).alias("middle_squares"),
-            F.array_min("middle").alias("middle_min"),
-            F.array_max("middle").alias("middle_max"),
+        rows.where("residual BETWEEN low AND high")
+        .withColumn("middle", F.when(in_middle, F.col("residual")))
+        .groupBy("series_id", SEGMENT)
+        .agg(
+            *(F.first(name).alias(name) for name in _PROGRESS),
+            F.collect_list(F.when(F.col("middle").isNull(), F.col("residual"))).alias("extremes"),
+            F.count("middle").alias("middle_count"),
+            F.avg("middle").alias("middle_mean"),
+            (F.var_pop("middle") * F.count("middle")).alias("middle_squares"),
+            F.min("middle").alias("middle_min"),
+            F.max("middle").alias("middle_max"),
         )
     )
 
@@ -109,7 +96,7 @@ def _clip(digest: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Repeat the test on one series' digest, until it settles or the limits reach a middle."""
     low, high, rounds, residuals, first_round_flags = (digest[name].iloc[0] for name in _PROGRESS)
     extremes = np.concatenate(digest["extremes"].to_list())
-    middles = digest.dropna(subset="middle_count")
+    middles = digest[digest["middle_count"] > 0]
     counts, means = middles["middle_count"].to_numpy(), middles["middle_mean"].to_numpy()
     middle_ends = middles[["middle_min", "middle_max"]].to_numpy().ravel()
     middle_squares = middles["middle_squares"].sum()

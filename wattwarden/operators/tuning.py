@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattwarden.defaults import TARGET_FLAG_PCT, Z_THRESHOLD
@@ -60,22 +60,21 @@ def calibrate_threshold(
     def cutoff(readings: Column) -> Column:
         return floor_div(readings.cast("bigint") * target_pct + 99, 100)
 
-    size = F.abs(F.coalesce("z_score", F.lit(0.0)))
-    packed = segmented(scores).groupBy("series_id", SEGMENT)
-    packed = packed.agg(
-        F.sort_array(F.collect_list(size), asc=False).alias("sizes"),
-        F.count_if(flag_threshold(size, current)).alias("flags"),
-    )
-    own_threshold = F.element_at("sizes", cutoff(F.size("sizes")).cast("int"))
+    size = F.abs(F.coalesce("z_score", F.lit(0.0))).alias("size")
+    largest_first = Window.partitionBy("series_id", SEGMENT).orderBy(F.desc("size"))
+    whole = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_threshold = F.row_number().over(largest_first) == cutoff(F.count("*").over(whole))
+    sizes = segmented(scores).select("series_id", SEGMENT, size)
+    sizes = materialize(sizes.withColumn("own_threshold", F.when(is_threshold, F.col("size"))))
     totals = {
-        "low": F.min(own_threshold),
-        "high": F.max(own_threshold),
-        "readings": F.sum(F.size("sizes")),
-        "default_flags": F.sum("flags"),
+        "low": F.min("own_threshold"),
+        "high": F.max("own_threshold"),
+        "readings": F.count("*"),
+        "default_flags": F.count_if(flag_threshold("size", current)),
     }
     candidates = (
-        with_series_totals(materialize(packed), totals)
-        .withColumn("size", F.explode(F.filter("sizes", lambda size: size >= F.col("low"))))
+        with_series_totals(sizes, totals)
+        .where("size >= low")
         .withColumn("descending", -F.least("size", "high"))
         .groupBy("series_id", "readings", "default_flags", "descending")
         .count()
