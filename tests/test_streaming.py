@@ -5,13 +5,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.compare import MONDAY, assert_same_rows, duckdb_over, in_order, series_of
 from wattwarden.operators.zscore import zscore_prior
 from wattwarden.queries import streaming_sql
+from wattwarden.sources import schemas
 from wattwarden.sources.inputs import Inputs
 from wattwarden.streaming.detector import FeedDetector, LiveDetector
 from wattwarden.streaming.followers import Alerts, DailyRates, StreakNotices
+from wattwarden.streaming.forecaster import LiveForecaster
 from wattwarden.streaming.ingest import FeedFreshness, FeedUpsert
+from wattwarden.streaming.job import watch_folder
 from wattwarden.streaming.replay import instalments, replay
 from wattwarden.streaming.residuals import ResidualAlerts, interleave
 from wattwarden.streaming.state import SeriesState
@@ -115,13 +119,13 @@ def test_upserts_may_come_in_any_order_and_twice(spark, awkward_folder, tmp_path
     assert_same_rows(job.readings.read().toArrow(), expected)
 
 
-@pytest.mark.parametrize("copies_within", [None, "365 days"])
-def test_freshness_counts_a_delivery_once(spark, awkward_folder, tmp_path, copies_within):
+def test_freshness_counts_a_delivery_once(spark, awkward_folder, tmp_path):
     first, second, third = instalments(Inputs(spark, awkward_folder).feed(), "arrival_id")
-    job = FeedFreshness(spark, str(tmp_path), copies_within)
+    job = FeedFreshness(spark, str(tmp_path))
     replay_with_a_failure(job, [third, second, first.union(second)])
     expected = statement(awkward_folder, streaming_sql.STREAM_FEED_FRESHNESS)
     assert_same_rows(job.status.read().toArrow(), expected)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
 
 
 def test_readings_may_run_ahead_of_their_forecasts(spark, awkward_folder, tmp_path):
@@ -135,11 +139,29 @@ def test_readings_may_run_ahead_of_their_forecasts(spark, awkward_folder, tmp_pa
     assert_same_rows(job.alerts.read().toArrow(), expected)
 
 
-@pytest.mark.parametrize(("max_lead_seconds", "alerted"), [(5400, [50]), (900, [])])
-def test_readings_wait_no_longer_than_the_stated_lead(spark, tmp_path, max_lead_seconds, alerted):
+def test_waiting_readings_are_written_once_and_paired_however_late(spark, tmp_path):
     readings = series_of(spark, load_mw=[1.0, 2, 1, 50, 1, 2, 1])
     forecasts = series_of(spark, forecast_mw=[0.0] * 7)
-    job = ResidualAlerts(spark, str(tmp_path), warmup=3, max_lead_seconds=max_lead_seconds)
-    job.process(interleave(readings, forecasts.limit(0)), 1)
-    job.process(interleave(readings.limit(0), forecasts), 2)
-    assert in_order(job.alerts.read(), "load_mw") == alerted
+    job = ResidualAlerts(spark, str(tmp_path), warmup=3)
+    for version, part in enumerate(instalments(readings, "ts", parts=2), 1):
+        job.process(interleave(part, forecasts.limit(0)), version)
+    job.process(interleave(readings.limit(0), forecasts), 3)
+    assert in_order(job.alerts.read(), "load_mw") == [50]
+    assert spark.read.parquet(f"{tmp_path}/waiting", recursiveFileLookup=True).count() == 7
+
+
+def test_unordered_files_lose_no_reading(spark, tmp_path):
+    inbox, detector = str(tmp_path / "inbox"), LiveDetector(spark, str(tmp_path / "live"))
+    series_of(spark, load_mw=[float(n % 7) for n in range(400)]).repartition(4).write.parquet(inbox)
+    detector.catch_up(watch_folder(spark, inbox, schemas.READINGS, max_files=2))
+    late, scored = (set(in_order(table.read(), "ts")) for table in (detector.late, detector.scores))
+    assert late and detector.window + len(late | scored) == 400
+
+
+def test_the_live_forecaster_remembers_one_window_of_each_modelled_series(spark, tmp_path):
+    checkpoints = [awkward.checkpoint("a", 3, 2), awkward.checkpoint("b", 1000, 2)]
+    job = LiveForecaster(spark, str(tmp_path), spark.createDataFrame(checkpoints, schemas.MODELS))
+    readings = series_of(spark, load_mw=[1.0] * 20)
+    job.process(readings.withColumn("series_id", F.explode(F.lit([*"abc"]))), 1)
+    state = spark.read.parquet(f"{tmp_path}/state/v*").select("series_id", F.size("recent"))
+    assert dict(state.collect()) == {"a": 3, "b": 20}

@@ -16,7 +16,7 @@ from wattwarden.session import materialize, side_by_side
 from wattwarden.sources import schemas
 from wattwarden.sources.store import Table
 from wattwarden.streaming.job import SEED_VERSION, StreamJob
-from wattwarden.streaming.state import RECENT, SeriesState, only_newer, pack_recent, unpack_recent
+from wattwarden.streaming.state import RECENT, SeriesState, pack_recent, split_late, unpack_recent
 
 Follower = Callable[[DataFrame, int], None]
 
@@ -27,9 +27,9 @@ _FEED_SCORES = f"arrival_id bigint, status string, {schemas.SCORES}"
 class LiveDetector(StreamJob):
     """Score every arriving reading against the window before it, and append it to ``scores``.
 
-    Each series must arrive in time order from batch to batch; within a batch, order is free. Use
-    :class:`FeedDetector` where readings can be late. Each of the ``followers`` is handed the
-    batch's new scores.
+    Each series should arrive in time order from batch to batch; within a batch, order is free. A
+    reading that is no newer than one of an earlier batch goes to ``late`` and enters no window.
+    Each of the ``followers`` is handed the batch's new scores.
     """
 
     def __init__(
@@ -43,6 +43,7 @@ class LiveDetector(StreamJob):
         super().__init__(spark, folder)
         self.followers, self.window, self.threshold = followers, window, threshold
         self.scores = Table(spark, f"{folder}/scores", schemas.SCORES)
+        self.late = Table(spark, f"{folder}/late", schemas.READINGS)
         self._state = SeriesState(spark, f"{folder}/state", RECENT)
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -51,8 +52,9 @@ class LiveDetector(StreamJob):
             lambda: self._state.load(batch, version),
             lambda: Segments.plan(batch, lookback=self.window),
         )
+        fresh, late = split_late(conform(batch), states, segments)
         # The carried readings are at most a window, so they all fall into the warm-up again.
-        rows = unpack_recent(states).unionByName(only_newer(conform(batch), states, segments))
+        rows = unpack_recent(states).unionByName(fresh)
 
         def score() -> None:
             scores = zscore_prior(rows, self.window, self.threshold, segments=segments)
@@ -63,7 +65,7 @@ class LiveDetector(StreamJob):
         def remember() -> None:
             self._state.save(pack_recent(rows, self.window, segments), version)
 
-        side_by_side(self.spark, score, remember)
+        side_by_side(self.spark, score, remember, lambda: self.late.append(late, version))
 
 
 class FeedDetector(StreamJob):

@@ -7,9 +7,10 @@ from wattwarden.forecasting.inference import forecast
 from wattwarden.operators.readings import conform
 from wattwarden.operators.segments import Segments
 from wattwarden.session import side_by_side
+from wattwarden.sources import schemas
 from wattwarden.sources.store import Table
 from wattwarden.streaming.job import StreamJob
-from wattwarden.streaming.state import RECENT, SeriesState, only_newer, pack_recent, unpack_recent
+from wattwarden.streaming.state import RECENT, SeriesState, pack_recent, split_late, unpack_recent
 
 _FORECASTS = "series_id string, ts timestamp, next_prediction_mw double"
 
@@ -17,13 +18,15 @@ _FORECASTS = "series_id string, ts timestamp, next_prediction_mw double"
 class LiveForecaster(StreamJob):
     """After each reading, append a forecast of the next one to ``forecasts``.
 
-    ``models`` must be usable. Each series must arrive in time order from batch to batch.
+    ``models`` must be usable. Only their series are followed, each with as many readings as its
+    window has. A reading that is no newer than one of an earlier batch goes to ``late``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, models: DataFrame):
         super().__init__(spark, folder)
         self.models = models
         self.forecasts = Table(spark, f"{folder}/forecasts", _FORECASTS)
+        self.late = Table(spark, f"{folder}/late", schemas.READINGS)
         self._longest_window = models.agg(F.max("seq_len")).first()[0] or 1
         self._state = SeriesState(spark, f"{folder}/state", RECENT)
 
@@ -33,11 +36,11 @@ class LiveForecaster(StreamJob):
             lambda: self._state.load(batch, version),
             lambda: Segments.plan(batch, lookback=self._longest_window),
         )
-        fresh = only_newer(conform(batch), states, segments)
+        fresh, late = split_late(conform(batch), states, segments)
+        lengths = self.models.select("series_id", "seq_len")
 
         def predict() -> None:
             # With one reading short of a window before them, only new readings complete one.
-            lengths = self.models.select("series_id", "seq_len")
             context = states.join(lengths, "series_id").withColumn(
                 "recent", F.filter("recent", lambda reading: reading.age < F.col("seq_len"))
             )
@@ -48,6 +51,6 @@ class LiveForecaster(StreamJob):
 
         def remember() -> None:
             known = unpack_recent(states).unionByName(fresh)
-            self._state.save(pack_recent(known, self._longest_window, segments), version)
+            self._state.save(pack_recent(known, self._longest_window, segments, lengths), version)
 
-        side_by_side(self.spark, predict, remember)
+        side_by_side(self.spark, predict, remember, lambda: self.late.append(late, version))

@@ -13,15 +13,17 @@ from wattwarden.operators.feed import (
     resolve_arrivals,
     usable_deliveries,
 )
+from wattwarden.operators.readings import without_copies
 from wattwarden.session import materialize, side_by_side
 from wattwarden.sources import landing, schemas
-from wattwarden.sources.store import MergedTable, Table
+from wattwarden.sources.store import DailyTable, MergedTable, Table
 from wattwarden.streaming.job import SEED_VERSION, StreamJob
 
 _STATUS = (
     "series_id string, deliveries bigint, newest_ts timestamp, last_received timestamp, "
     "delayed bigint, max_delay_seconds double"
 )
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class FileIngest(StreamJob):
@@ -30,7 +32,7 @@ class FileIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, manifest: DataFrame):
         super().__init__(spark, folder)
         self.manifest = manifest
-        self.readings = MergedTable(
+        self.readings = DailyTable(
             spark, f"{folder}/readings", schemas.FILE_READINGS, landing.latest_lines
         )
         self.quarantine = Table(spark, f"{folder}/quarantine", schemas.QUARANTINED_LINES)
@@ -49,13 +51,14 @@ class FeedUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.readings = MergedTable(
+        self.readings = DailyTable(
             spark, f"{folder}/readings", f"{schemas.READINGS}, arrival_id bigint", resolve_arrivals
         )
 
     def seed(self, history: DataFrame) -> None:
         """Start the table from stored readings, unless it exists."""
-        self.readings.replace(history.withColumn("arrival_id", F.lit(None)), SEED_VERSION)
+        stored = without_copies(history).withColumn("arrival_id", F.lit(None))
+        self.readings.replace(stored, SEED_VERSION)
 
     def process(self, batch: DataFrame, version: int) -> None:
         self.readings.merge(latest_deliveries(usable_deliveries(batch)), version)
@@ -70,14 +73,14 @@ def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class FeedFreshness(StreamJob):
     """Keep each series' high-water mark and delivery delays in ``status``.
 
-    A copy of a delivery may come at any time, so by default the state store remembers every
-    ``arrival_id``; use its RocksDB provider for a large feed. Where copies are known to be received
-    within, say, ``"7 days"``, ``copies_within`` lets it forget older ids.
+    A copy of a delivery may come at any time, so every ``arrival_id`` is remembered. They are kept
+    in RocksDB, on disk rather than on the executors' heap.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, copies_within: str | None = None):
+    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.copies_within = copies_within
         self.status = MergedTable(
             spark,
             f"{folder}/status",
@@ -88,9 +91,7 @@ class FeedFreshness(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         deliveries = usable_deliveries(stream).drop("load_mw")
         deliveries = deliveries.mapInArrow(_thin_copies, deliveries.schema)
-        if self.copies_within:
-            deliveries = deliveries.withWatermark("received_at", self.copies_within)
-        return feed_freshness(deliveries.dropDuplicates(["arrival_id", "received_at"]))
+        return feed_freshness(deliveries.dropDuplicates(["arrival_id"]))
 
     def process(self, batch: DataFrame, version: int) -> None:
         if self.status.has(version):

@@ -1,11 +1,14 @@
 """The frame of every streaming job: file sources, checkpoints and exactly-once writes."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wattwarden.session import session_settings
+
 SEED_VERSION = 0
 
 
@@ -29,9 +32,12 @@ class StreamJob(ABC):
     Micro-batch n writes version n + 1 of each table and reads its state as it was before that
     version. If Spark replays the batch after a failure, the writes that went through are skipped
     and the others come out as they would have, so no row is lost or doubled. The tables therefore
-    belong to the checkpoint: to start over, take a new folder.
+    belong to the checkpoint: to start over, take a new folder. ``settings`` are session settings
+    that hold for this job's query alone.
     """
 
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -47,14 +53,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at an interval such as ``"1 minute"``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, batch_id: self.process(batch, SEED_VERSION + 1 + batch_id))
             .trigger(**trigger)
-            .start()
         )
+        with session_settings(self.spark, self.settings):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and stop."""

@@ -1,25 +1,24 @@
 """The residual detector on live readings and live forecasts."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.defaults import RESIDUAL_THRESHOLD, WINDOW
-from wattwarden.functions.clock import seconds_between
+from wattwarden.functions.clock import epoch_day
 from wattwarden.functions.numeric import finite, flag_threshold, residual, standardise
 from wattwarden.operators.running import Running, with_running
 from wattwarden.operators.segments import Segments, with_series_totals
 from wattwarden.session import materialize, side_by_side
 from wattwarden.sources import schemas
-from wattwarden.sources.store import Table
+from wattwarden.sources.store import DailyTable, Table
 from wattwarden.streaming.job import StreamJob
 from wattwarden.streaming.state import SeriesState
 
 _PAIR = f"{schemas.READINGS}, forecast_mw double"
 # Sums are taken of residuals minus `origin`, the series' first residual. That keeps them precise
 # under a large bias, and exactly 0 for as long as all residuals are equal.
-_MOMENTS = "settled_until timestamp, origin double, count bigint, sum double, squares double"
+_MOMENTS = "origin double, count bigint, sum double, squares double"
+_REACH = "oldest_ts timestamp, read_until timestamp, forecast_until timestamp"
 
 
 def interleave(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -29,6 +28,11 @@ def interleave(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _reached_by_both() -> Column:
+    read, forecast = F.col("read_until"), F.col("forecast_until")
+    return F.when(read < forecast, read).when(forecast <= read, forecast)
+
+
 class ResidualAlerts(StreamJob):
     """Append to ``alerts`` every residual that is far from all earlier ones of its series.
 
@@ -36,8 +40,9 @@ class ResidualAlerts(StreamJob):
     to the instant that both have reached, and only rows beyond it wait for a partner. Spark's
     stream-stream join has one watermark for all series, and would have to keep every row.
 
-    By default a row waits for as long as it takes. If some series never get forecasts, set
-    ``max_lead_seconds`` to the most that one stream can be ahead of the other.
+    A row waits for as long as it takes. It is stored once, by day, and read again only when a
+    series settles on that day; so series that never get forecasts cost nothing in later batches.
+    Rows behind what is settled go to ``late``.
     """
 
     def __init__(
@@ -46,52 +51,73 @@ class ResidualAlerts(StreamJob):
         folder: str,
         warmup: int = WINDOW,
         threshold: float = RESIDUAL_THRESHOLD,
-        max_lead_seconds: float = math.inf,
     ):
         super().__init__(spark, folder)
-        self.warmup, self.threshold, self.max_lead_seconds = warmup, threshold, max_lead_seconds
+        self.warmup, self.threshold = warmup, threshold
+        either = f"{_PAIR}, has_reading boolean, has_forecast boolean"
         self.alerts = Table(spark, f"{folder}/alerts", f"{_PAIR}, residual_z double")
-        self._moments = SeriesState(spark, f"{folder}/moments", _MOMENTS)
-        self._waiting = Table(
-            spark, f"{folder}/waiting", f"{_PAIR}, has_reading boolean, has_forecast boolean"
-        )
+        self.late = Table(spark, f"{folder}/late", either)
+        self._state = SeriesState(spark, f"{folder}/state", f"{_REACH}, {_MOMENTS}")
+        self._waiting = DailyTable(spark, f"{folder}/waiting", either, combine=lambda rows: rows)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        arrived = self._waiting.read(before=version).unionByName(batch)
-        moments = self._moments.load(arrived, version)
-        instants = materialize(self._pair(arrived, moments))
-        is_settled = (F.col("ts") <= F.col("frontier")).eqNullSafe(True)
-        can_wait = seconds_between("ts", "newest_ts") <= self.max_lead_seconds
+        batch = batch.where("series_id IS NOT NULL AND ts IS NOT NULL")
+        states = materialize(self._advance(self._state.load(batch, version), batch))
+        arrived = self._due(states, version).unionByName(batch)
+        segments = Segments.plan(arrived)
+        instants = materialize(self._pair(arrived, states, segments))
+        placed = segments.attach(batch, states)
+        ahead = placed.where("frontier IS NULL OR ts > frontier")
         side_by_side(
             self.spark,
             lambda: self.alerts.append(self._alerts(instants), version),
-            lambda: self._waiting.replace(instants.where(~is_settled & can_wait), version),
-            lambda: self._moments.save(self._add(moments, instants.where(is_settled)), version),
+            lambda: self.late.append(placed.where("ts <= settled_until"), version),
+            lambda: self._waiting.append(ahead, version),
+            lambda: self._state.save(self._add(states, instants), version),
         )
-        self._waiting.discard_own_history(before=version)
 
     @staticmethod
-    def _pair(arrived: DataFrame, moments: DataFrame) -> DataFrame:
-        """One row per unsettled instant, with its series' moments so far and its new frontier."""
-        segments = Segments.plan(arrived)
+    def _advance(states: DataFrame, batch: DataFrame) -> DataFrame:
+        """The batch's series, which were ``settled_until`` and now settle up to ``frontier``."""
+        ts = F.col("ts")
+        reach = batch.groupBy("series_id").agg(
+            F.min(ts).alias("first_ts"),
+            F.max(F.when(F.col("has_reading"), ts)).alias("last_read"),
+            F.max(F.when(F.col("has_forecast"), ts)).alias("last_forecast"),
+        )
+        advanced = reach.join(states, "series_id", "left").withColumns(
+            {
+                "settled_until": _reached_by_both(),
+                "waiting_from": F.coalesce(_reached_by_both(), "oldest_ts"),
+                "oldest_ts": F.least("oldest_ts", "first_ts"),
+                "read_until": F.greatest("read_until", "last_read"),
+                "forecast_until": F.greatest("forecast_until", "last_forecast"),
+            }
+        )
+        return advanced.withColumn("frontier", _reached_by_both())
+
+    def _due(self, states: DataFrame, version: int) -> DataFrame:
+        """The stored rows of the series that settle now, from the days that they settle."""
+        settling = states.where("waiting_from <= frontier AND NOT frontier <=> settled_until")
+        span = settling.agg(F.min(epoch_day("waiting_from")), F.max(epoch_day("frontier")) + 1)
+        days = range(*(day or 0 for day in span.first()))
+        return self._waiting.read(version, days).join(settling, "series_id", "left_semi")
+
+    @staticmethod
+    def _pair(arrived: DataFrame, states: DataFrame, segments: Segments) -> DataFrame:
+        """One row per residual that settles now, with its series' moments so far."""
         readings, forecasts = (
-            arrived.where(side).select("series_id", "ts", finite(value).alias(value), side)
+            arrived.where(side).select("series_id", "ts", finite(value).alias(value))
             for side, value in (("has_reading", "load_mw"), ("has_forecast", "forecast_mw"))
         )
         instants = (
-            segments.attach(segments.gather(readings, 0, [forecasts], "full"), moments, "left")
-            .where("settled_until IS NULL OR ts > settled_until")
+            segments.attach(segments.gather(readings, beside=[forecasts]), states)
             .withColumn("residual", residual("load_mw", "forecast_mw"))
+            .where("residual IS NOT NULL AND ts <= frontier")
+            .where("settled_until IS NULL OR ts > settled_until")
         )
-        ts = F.col("ts")
-        read, forecast = (F.max(F.when(F.col(s), ts)) for s in ("has_reading", "has_forecast"))
-        totals = {
-            "frontier": F.when(read < forecast, read).when(forecast <= read, forecast),
-            "newest_ts": F.max(ts),
-            "first_residual": F.min_by("residual", F.when(F.col("residual").isNotNull(), ts)),
-        }
         return (
-            with_series_totals(instants, totals)
+            with_series_totals(instants, {"first_residual": F.min_by("residual", "ts")})
             .withColumn("origin", F.coalesce("origin", "first_residual"))
             .withColumn("offset", F.col("residual") - F.col("origin"))
         )
@@ -104,7 +130,7 @@ class ResidualAlerts(StreamJob):
     def _alerts(self, instants: DataFrame) -> DataFrame:
         terms = self._terms()
         rows = with_running(
-            instants.where("offset IS NOT NULL").fillna(0, list(terms)),
+            instants.fillna(0, list(terms)),
             **{f"new_{name}": Running("sum", term, "before") for name, term in terms.items()},
         )
         count, total, squares = (F.col(name) + F.col(f"new_{name}") for name in terms)
@@ -114,14 +140,15 @@ class ResidualAlerts(StreamJob):
             (count >= self.warmup) & flag_threshold("residual_z", self.threshold)
         )
 
-    def _add(self, moments: DataFrame, settled: DataFrame) -> DataFrame:
+    def _add(self, states: DataFrame, settled: DataFrame) -> DataFrame:
         terms = self._terms()
-        new = settled.withColumns({"settled_until": F.col("ts"), **terms}).select(*moments.columns)
+        new = settled.select("series_id", "origin", *(x.alias(name) for name, x in terms.items()))
+        kept = ("oldest_ts", "read_until", "forecast_until", "origin")
         return (
-            moments.union(new)
+            states.unionByName(new, allowMissingColumns=True)
             .groupBy("series_id")
             .agg(
-                *(F.max(name).alias(name) for name in ("settled_until", "origin")),
+                *(F.max(name).alias(name) for name in kept),
                 *(F.sum(name).alias(name) for name in terms),
             )
         )

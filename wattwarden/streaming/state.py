@@ -34,9 +34,16 @@ class SeriesState:
         self._table.merge(states.withColumn("version", F.lit(version)), version)
 
 
-def pack_recent(readings: DataFrame, count: int, segments: Segments) -> DataFrame:
-    """The newest ``count`` readings of every series, as ``RECENT`` state."""
+def pack_recent(
+    readings: DataFrame, count: int, segments: Segments, lengths: DataFrame | None = None
+) -> DataFrame:
+    """The newest ``count`` readings of every series, as ``RECENT`` state.
+
+    With ``lengths``, a series keeps no more than its own ``seq_len`` there.
+    """
     newest = segments.newest(readings.select("series_id", "ts", "load_mw"), count)
+    if lengths is not None:
+        newest = newest.join(lengths, "series_id").where("age <= seq_len")
     return newest.groupBy("series_id").agg(
         F.max("ts").alias("newest_ts"),
         F.collect_list(F.struct("ts", "load_mw", "age")).alias("recent"),
@@ -48,7 +55,10 @@ def unpack_recent(states: DataFrame) -> DataFrame:
     return states.select("series_id", F.inline("recent")).drop("age")
 
 
-def only_newer(readings: DataFrame, states: DataFrame, segments: Segments) -> DataFrame:
-    """The readings beyond their series' ``RECENT`` state, which leaves out copies of older ones."""
+def split_late(
+    readings: DataFrame, states: DataFrame, segments: Segments
+) -> tuple[DataFrame, DataFrame]:
+    """The readings beyond their series' ``RECENT`` state, and those that are late or repeated."""
     marked = segments.attach(readings, states.select("series_id", "newest_ts"), "left")
-    return marked.where("newest_ts IS NULL OR ts > newest_ts").select(readings.columns)
+    is_late = (F.col("ts") <= F.col("newest_ts")).eqNullSafe(True)
+    return tuple(marked.where(part).select(readings.columns) for part in (~is_late, is_late))
