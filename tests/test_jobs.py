@@ -1,6 +1,6 @@
 """The batch jobs and the command line, end to end."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
-from tests.compare import assert_rows, assert_same_rows, by_series, duckdb_over, in_order, series_of
+from tests.compare import (
+    MONDAY,
+    assert_rows,
+    assert_same_rows,
+    by_series,
+    duckdb_over,
+    in_order,
+    series_of,
+)
 from wattwarden import cli
+from wattwarden.forecasting.training import Training
+from wattwarden.operators.zscore import zscore_prior
 from wattwarden.plans import detection, ingest, models
 from wattwarden.plans.monitoring import STAGES, MonitoringRun
-from wattwarden.plans.retraining import retrain_drifted
+from wattwarden.plans.retraining import DriftLimits, retrain_drifted
 from wattwarden.queries import NOW
 from wattwarden.queries.common_sql import LINES
 from wattwarden.queries.ingest import FIRST_EXTRACT
@@ -43,7 +53,7 @@ def test_a_restarted_run_equals_an_unbroken_one(restarted_run, on_awkward):
 
 
 def test_the_run_accounts_for_every_stored_series(restarted_run, awkward_folder):
-    refreshed, expected = {}, []
+    refreshed, expected, trained = {}, [], by_series(restarted_run.models.read().toArrow())
     rows = duckdb_over(awkward_folder).sql(f"{INCREMENTAL_REFRESH} ORDER BY ts")
     for name, ts, load, _ in rows.fetchall():
         refreshed.setdefault(name, {})[ts] = load
@@ -51,8 +61,14 @@ def test_the_run_accounts_for_every_stored_series(restarted_run, awkward_folder)
     for name, series in refreshed.items():
         has_model = name in lengths and bool(brute_force.examples(series, lengths[name])[0])
         compared = max(len(series) - max(lengths[name], 72), 0) if has_model else 0
-        expected.append((name, len(series), max(len(series) - 72, 0), has_model, compared))
-    assert_rows(restarted_run.summary().drop("model_flags").toArrow(), expected)
+        flags = 0
+        if compared:
+            forecasts = brute_force.forecasts(series, trained[name])
+            errors = brute_force.loads_of(series) - forecasts[:-1]
+            flags = (abs(brute_force.standardised(errors))[-compared:] > 3).sum()
+        expected.append((name, len(series), max(len(series) - 72, 0), has_model, compared, flags))
+    assert any(row[-1] for row in expected)
+    assert_rows(restarted_run.summary().toArrow(), expected)
 
 
 def test_the_dashboard_is_built_from_the_stored_comparison(spark, restarted_run, capsys):
@@ -73,14 +89,28 @@ def test_every_usable_model_gets_a_retraining_decision(on_awkward):
     assert (decisions["blank"]["drift"], decisions["blank"]["action"]) == (None, "kept")
 
 
-def test_only_the_drifted_model_is_replaced(spark, tmp_path):
+def persistence_model(name: str) -> dict:
+    """A made-up model that repeats the last reading almost exactly."""
+
+    def layer(weights: list[float]) -> dict:
+        w_ih = np.outer([0, 0, 1, 0], weights).ravel().tolist()
+        gates = [20.0, -20.0, 0.0, 20.0]
+        return {"w_ih": w_ih, "w_hh": [0.0] * 4, "b_ih": gates, "b_hh": [0.0] * 4}
+
+    sizes = {"series_id": name, "seq_len": 3, "hidden_size": 1, "data_min": 0.0, "data_max": 1100.0}
+    layers = [layer([2.0**-7, 0.0, 0.0]), layer([1.0])]
+    return sizes | {"layers": layers, "out_weights": [2.0**7], "out_bias": 0.0}
+
+
+def test_a_drifted_model_is_replaced_only_by_one_that_wins_on_unseen_readings(spark, tmp_path):
     loads = 1000 + 50 * np.sin(np.arange(700) / 5)
     steady = series_of(spark, load_mw=loads)
     shifted = series_of(spark, load_mw=loads + 900 * (np.arange(700) >= 400))
-    readings = steady.union(shifted.withColumn("series_id", F.explode(F.lit(["b", "c"]))))
-    register = pa.table({"series_id": ["a", "b"], "max_epochs": [5, 5]})
+    readings = steady.union(shifted.withColumn("series_id", F.explode(F.lit([*"bcd"]))))
+    register = pa.table({"series_id": [*"abd"], "max_epochs": [5, 5, 1]})
     store = models.model_store(spark, str(tmp_path / "models"))
     before = {name: awkward.checkpoint(name, 3, 2) for name in "abc"}
+    before["d"] = persistence_model("d")
     store.replace(spark.createDataFrame(list(before.values()), schemas.MODELS))
 
     decisions = retrain_drifted(readings, spark.createDataFrame(register), store, tmp_path)
@@ -88,11 +118,32 @@ def test_only_the_drifted_model_is_replaced(spark, tmp_path):
         "a": (None, "kept"),
         "b": ("level_shift", "replaced"),
         "c": ("level_shift", "untrainable"),
+        "d": ("out_of_range", "rejected"),
     }
     after = by_series(store.read().toArrow())
-    assert after.keys() == before.keys() and after["a"] == before["a"]
+    assert after.keys() == before.keys() and all(after[name] == before[name] for name in "acd")
     assert (after["b"]["hidden_size"], round(after["b"]["data_max"])) == (2, 1950)
     assert after["b"]["layers"] != before["b"]["layers"]
+    used = Training(spark, f"{tmp_path}/training").summary().collect()
+    assert {row.n_train + row.n_val for row in used} == {700 - DriftLimits().trial_rows - 3}
+
+
+def test_a_later_run_keeps_a_retrained_model_and_flags_a_revised_reading(spark, tmp_path):
+    loads, output = 1000 + 50 * np.sin(np.arange(100) / 5), str(tmp_path / "out")
+    small_model = {"seq_len": 3, "hidden_size": 2, "max_epochs": 1}
+    inputs = Inputs.create(series_of(spark, load_mw=loads), str(tmp_path / "in"), **small_model)
+    first = MonitoringRun(spark, inputs.folder, output, NOW)
+    first.run(["refresh", "score"])
+    first.models.replace(spark.createDataFrame([persistence_model("a")], schemas.MODELS))
+    revision = (1, "a", MONDAY + timedelta(minutes=15 * 99), 5000.0, NOW)
+    feed = spark.createDataFrame([revision], schemas.FEED)
+    feed.write.parquet(f"{inputs.folder}/load_feed.parquet", mode="append")
+
+    later = MonitoringRun(spark, inputs.folder, output, NOW + timedelta(hours=1))
+    later.run(STAGES[:-1])
+    assert by_series(later.models.read().toArrow()) == {"a": persistence_model("a")}
+    newest = later.comparison.read().toArrow().sort_by("ts").to_pylist()[-1]
+    assert (newest["load_mw"], newest["zscore_anomaly"], newest["lstm_anomaly"]) == (5000, 1, 1)
 
 
 def test_loading_again_replaces_the_table(spark, awkward_folder, tmp_path):
@@ -122,22 +173,35 @@ def test_every_invalid_line_is_quarantined_once(spark, awkward_folder, tmp_path)
 
 def test_a_second_refresh_adds_nothing(spark, awkward_folder, tmp_path):
     inputs = Inputs(spark, awkward_folder)
-    table = ingest.readings_table(spark, str(tmp_path), inputs.readings())
+    table = ingest.StoredReadings(spark, str(tmp_path)).start_from(inputs.readings())
     first = ingest.refresh(table, inputs.feed(), NOW)
-    loads = table.read().drop("outcome").toArrow()
+    loads = table.loads().toArrow()
     assert first.new > 0
     assert ingest.refresh(table, inputs.feed(), NOW) == (first.total, 0)
-    assert_same_rows(table.read().drop("outcome").toArrow(), loads, tolerance=0)
-
-
-def test_only_a_backfill_scores_a_late_reading(spark, tmp_path):
-    readings = series_of(spark, load_mw=np.arange(80.0))
-    scores = Table(spark, str(tmp_path), schemas.SCORES)
-    detection.append_new_scores(readings.where("load_mw NOT IN (75, 79)"), scores)
-    detection.append_new_scores(readings, scores)
-    assert in_order(scores.read(), "load_mw") == [72, 73, 74, 76, 77, 78, 79]
-    detection.backfill_scores(readings, scores)
-    assert in_order(scores.read(), "load_mw") == list(range(72, 80))
+    assert_same_rows(table.loads().toArrow(), loads, tolerance=0)
+
+
+def test_scores_follow_late_and_revised_readings_without_touching_other_days(spark, tmp_path):
+    history = series_of(spark, load_mw=np.sin(np.arange(960.0)), arrival_id=range(960))
+    readings = ingest.StoredReadings(spark, f"{tmp_path}/readings")
+    scores = detection.StoredScores(spark, f"{tmp_path}/scores")
+    scores.update(readings.start_from(history.where("arrival_id != 190")))
+    readings.census()
+    # Deliberately corrupt the files of the days in between, so that reading them would fail.
+    distant = {f"day={(MONDAY.date() - date(1970, 1, 1)).days + day}" for day in range(3, 8)}
+    files = {x: x.read_bytes() for x in tmp_path.rglob("*.parquet") if x.parent.name in distant}
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+
+    revised = history.withColumn("load_mw", F.expr("if(arrival_id = 950, 50, load_mw)"))
+    assert readings.deliver(revised.where("arrival_id IN (190, 900, 950)")) == (960, 1)
+    scores.update(readings)
+    for file, content in files.items():
+        file.write_bytes(content)
+    stored = scores.read().drop("scored_in")
+    assert_same_rows(stored.toArrow(), zscore_prior(revised).select(stored.columns).toArrow())
+    rescored = np.flatnonzero(in_order(scores.read(), "scored_in")) + 72
+    assert len(files) == 10 and list(rescored) == [*range(190, 263), *range(950, 960)]
 
 
 def test_scheduled_runs_carry_the_tables_forward(spark, awkward_folder, tmp_path, capsys):
@@ -156,19 +220,21 @@ def test_scheduled_runs_carry_the_tables_forward(spark, awkward_folder, tmp_path
 def csv_with_one_spike(tmp_path):
     loads = enumerate([100 + minute % 3 for minute in range(90)] + [777])
     lines = [f"2025-03-10 0{1 + n // 60}:{n % 60:02}:00+01:00,{load}" for n, load in loads]
-    (tmp_path / "load.csv").write_text("\n".join(["timestamp,load_mw", *lines]))
+    (tmp_path / "load.csv").write_text("\n".join(["timestamp,load_mw", *lines, "total,9867"]))
     return str(tmp_path / "load.csv")
 
 
 def test_detecting_in_one_csv_file(spark, csv_with_one_spike, capsys):
     cli.main(["detect", csv_with_one_spike, "--window", "20"], spark)
-    assert "|1   |2025-03-10 01:30:00|777.0" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "|1   |2025-03-10 01:30:00|777.0" in printed
+    assert "Rejected 1 lines" in printed and "|total|9867|bad_time|" in printed
 
 
 def test_one_csv_file_is_enough_for_the_whole_analysis(spark, csv_with_one_spike, tmp_path):
     small_model = ["--seq-len", "3", "--hidden-size", "2", "--max-epochs", "1"]
     cli.main(["analyse", csv_with_one_spike, str(tmp_path / "out"), *small_model], spark)
-    headline = spark.read.parquet(f"{tmp_path}/out/dashboard/headline/*").first()
+    headline = spark.read.parquet(f"{tmp_path}/out/dashboard/headline/v*").first()
     assert headline[:4] == ("load", "19", 1, 1)
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.awkward import utc
 from tests.compare import MONDAY, assert_same_rows, duckdb_over, in_order, series_of
+from wattwarden.operators.feed import keep_latest
 from wattwarden.plans import ingest
 from wattwarden.queries.ingest_sql import LOAD_FILE_VALIDATION, READ_LOAD_FILES
-from wattwarden.session import new_run_folder
+from wattwarden.session import hadoop_path, new_run_folder
 from wattwarden.sources import landing, schemas
 from wattwarden.sources.csv import read_series_csv
 from wattwarden.sources.inputs import Inputs
-from wattwarden.sources.store import MergedTable, Table
+from wattwarden.sources.store import DailyTable, MergedTable, Table
 
 
 @pytest.fixture
@@ -56,7 +57,7 @@ def test_a_table_discards_only_what_it_wrote_itself(spark, table):
     for _ in range(3):
         table.replace(spark.range(2))
     table.discard_own_history(before=3)
-    assert sorted(folder.name[:2] for folder in Path(table.path).iterdir()) == ["v0", "v2", "v3"]
+    assert sorted(folder.name[:2] for folder in Path(table.path).glob("v*")) == ["v0", "v2", "v3"]
 
 
 def test_compaction_does_not_change_a_merged_table(spark, tmp_path):
@@ -67,7 +68,51 @@ def test_compaction_does_not_change_a_merged_table(spark, tmp_path):
     for version in (1, 2, 3, 3, 4, 5):
         table.merge(spark.range(version).withColumn("total", F.lit(1)), version)
     assert in_order(table.read(), "total", "id") == [5, 4, 3, 2, 1]
-    assert len(list(tmp_path.iterdir())) == 3
+    assert len(list(tmp_path.glob("v*"))) == 3
+
+
+def test_appends_are_packed_without_changing_any_version(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint", compact_after=3)
+    for version in range(8):
+        table.append(spark.range(version, version + 1), version)
+        assert ids(table.read_version(version)) == [version]
+        assert ids(table.read(before=version)) == list(range(version))
+    kinds = sorted(folder.name.rpartition("-")[0] for folder in tmp_path.glob("v*"))
+    assert kinds == ["v2-packed", "v5-packed", "v6-added", "v7-added"]
+
+
+def test_an_append_does_no_more_work_after_ten_thousand_versions(spark, table, monkeypatch):
+    touched = []
+
+    def recording(session, path):
+        touched.append(path)
+        return hadoop_path(session, path)
+
+    def files_touched_by_append(version: int) -> int:
+        touched.clear()
+        Table(spark, table.path, table.schema).append(spark.range(1), version)
+        assert table.path not in touched
+        return len(touched)
+
+    table.append(spark.range(1), 0)
+    monkeypatch.setattr("wattwarden.sources.files.hadoop_path", recording)
+    at_first = files_touched_by_append(1)
+    for version in range(2, 10_000):
+        Path(table.path, f"v{version}-added-0").mkdir()
+    assert files_touched_by_append(10_000) == at_first
+
+
+def test_a_daily_table_folds_only_the_days_that_were_merged_into(spark, tmp_path):
+    schema = "series_id string, ts timestamp, n bigint"
+    table = DailyTable(spark, str(tmp_path), schema, lambda rows: keep_latest(rows, "n"), 2)
+    table.replace(series_of(spark, n=[0] * 192))
+    (tuesday,) = table.read(days=[20158]).inputFiles()
+    for version in (1, 2, 2, 3, 4):
+        table.merge(series_of(spark, n=[version] * (5 - version)), version)
+    assert in_order(table.read(), "n") == [4, 3, 2, 1] + [0] * 188
+    assert in_order(table.read(before=4), "n")[:5] == [3, 3, 2, 1, 0]
+    assert tuesday in table.read().inputFiles() and table.days_written_since(0) == {20157}
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
 
 
 def test_run_folders_lie_in_the_folder_that_the_session_names(spark):
@@ -109,10 +154,34 @@ def test_files_give_the_same_lines_and_report_in_chunks_of_any_size(spark, awkwa
     assert_same_rows(report.toArrow(), duck.sql(LOAD_FILE_VALIDATION).to_arrow_table())
 
 
-def test_a_single_series_file_may_mix_offsets(harsh_spark, tmp_path):
-    # A made-up file whose last line is cut off.
-    lines = ["when,mw", "2025-03-30 01:45:00+01:00,1e3", "2025-03-30 01:00:00,NaN", "cut o"]
+def test_a_single_series_file_may_mix_time_forms_and_its_rejects_are_listed(harsh_spark, tmp_path):
+    # A made-up file with a junk load, whose last line is cut off.
+    lines = ["when,mw", "2025-03-10,1", "2025-03-10 06:45:00+0100, 2 ", "2025-03-10 06:15,"]
+    lines += ["2025-03-30 01:45:00+01:00,1e3", "2025-03-30 01:00:00,NaN", "2025-04-01,x", "cut o"]
     (tmp_path / "load.csv").write_text("\n".join(lines))
-    rows = read_series_csv(harsh_spark, str(tmp_path), "a").toArrow().sort_by("ts").to_pydict()
-    assert rows["ts"] == [utc(2025, 3, 30, 0, 45), utc(2025, 3, 30, 1)]
-    assert rows["load_mw"] == [1000, None]
+    readings, rejects = read_series_csv(harsh_spark, str(tmp_path), "a")
+    times = [(10,), (10, 5, 45), (10, 6, 15), (30, 0, 45), (30, 1)]
+    assert in_order(readings, "ts") == [utc(2025, 3, *time) for time in times]
+    assert in_order(readings, "load_mw") == [1, 2, None, 1000, None]
+    listed = sorted(rejects.collect())
+    assert listed == [("2025-04-01", "x", "bad_load"), ("cut o", None, "bad_time")]
+
+
+def test_every_line_of_a_users_file_is_accounted_for(harsh_spark, tmp_path):
+    # Made-up lines, most of them deliberately malformed.
+    lines = {
+        " 2025-03-10T06:15-05 , +.5e1 ": ("ok", utc(2025, 3, 10, 11, 15), 5),
+        "0001-01-01 18:00:00.25+18:00,N/A": ("ok", utc(1, 1, 1, 0, 0, 0, 250_000), None),
+        "2025-03-10,7.": ("ok", MONDAY, 7),
+        "2025-03-10,1,5": ("bad_shape", None, None),
+        " ": ("bad_shape", None, None),
+        **dict.fromkeys(
+            ["2025-02-30,1", "2025-03-10Z,1", "2025-03-10 24:00,1", "2025-03-10 01:00+1801,x"],
+            ("bad_time", None, None),
+        ),
+        **{f"2025-03-10,{load}": ("bad_load", None, None) for load in ("1e999", "inf", "1d")},
+    }
+    content = "\r\n".join(["", *lines])
+    file = harsh_spark.createDataFrame([(1, "a", "a.csv", content)], schemas.FILES)
+    rows = ingest.import_user_files(file, str(tmp_path)).toArrow().sort_by("line_no").to_pylist()
+    assert [(row["status"], row["ts"], row["load_mw"]) for row in rows] == list(lines.values())

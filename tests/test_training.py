@@ -1,6 +1,7 @@
 """Training: gradients, the schedule, stored results and resumption."""
 
 import math
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -8,16 +9,18 @@ from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
 from tests.compare import assert_rows, assert_same_rows, by_series, duckdb_over, series_of
-from wattwarden.forecasting.descent import Learner, Schedule, initial_state, run_epoch
+from wattwarden.forecasting.descent import Learner, Schedule, descend, initial_state
 from wattwarden.forecasting.lstm import loss_and_gradient, parameter_count, predict, rescale
 from wattwarden.forecasting.shared import SharedSettings, load_shared, train_shared
 from wattwarden.forecasting.training import Training
+from wattwarden.plans.backtest import walk_forward
 from wattwarden.plans.models import flag_with_models
 from wattwarden.queries.forecasting_sql import CHRONOLOGICAL_BATCHES
+from wattwarden.sources import schemas
 from wattwarden.sources.inputs import Inputs
 
-# Two of the awkward series are longer than this and are trained in stripes, the others whole.
-WHOLE_ROWS = 350
+# Two of the awkward series are longer than this, and are trained block by block.
+BLOCK_ROWS = 350
 
 
 @pytest.fixture(scope="module")
@@ -31,20 +34,20 @@ def results(on_small):
 
 
 @pytest.fixture(scope="module")
-def trainings(pool, spark, harsh_spark, awkward_folder, tmp_path_factory):
-    """The same training run unbroken, and stopped and resumed under other segments."""
+def trainings(pool, spark, harsh_spark, awkward_folder, tmp_path_factory, frozen_trainings):
+    """The same training unbroken, and stopped and resumed under other segments and blocks."""
 
-    def train(session, folder, *legs):
+    def train(session, folder, block_rows, *legs):
         inputs = Inputs(session, awkward_folder)
         for options in legs:
             training = Training(session, str(folder))
-            training.prepare(inputs.readings(), inputs.register(), WHOLE_ROWS)
+            training.prepare(inputs.readings(), inputs.register(), block_rows)
             training.run(**options)
         return training
 
     legs = ({"last_epoch": 1}, {"epochs_per_commit": 6})
-    unbroken = pool.submit(train, spark, tmp_path_factory.mktemp("unbroken"), {})
-    resumed = pool.submit(train, harsh_spark, tmp_path_factory.mktemp("resumed"), *legs)
+    unbroken = pool.submit(train, spark, tmp_path_factory.mktemp("unbroken"), 10_000, {})
+    resumed = pool.submit(train, harsh_spark, tmp_path_factory.mktemp("resumed"), BLOCK_ROWS, *legs)
     return unbroken.result(), resumed.result()
 
 
@@ -85,7 +88,7 @@ def test_the_first_step_moves_each_weight_by_the_learning_rate_downhill():
         outputs = predict(weights, 3, learner.features, learner.examples, 4)
         return np.mean((outputs - learner.features[4:, 0]) ** 2)
 
-    run_epoch([learner], 4, 3, Schedule(dropout=0.0))
+    descend([learner], 4, 3, Schedule(dropout=0.0))
     assert (learner.batches, learner.loss_sum) == (1, pytest.approx(loss(before), rel=1e-5))
     assert np.median(abs(learner.state[0] - before)) == pytest.approx(1e-3, rel=1e-2)
     assert loss(learner.state[0]) < loss(before)
@@ -93,12 +96,31 @@ def test_the_first_step_moves_each_weight_by_the_learning_rate_downhill():
 
 def test_stacked_learners_do_not_influence_each_other():
     alone, stack = _learner(1, 70), [_learner(2, 200), _learner(1, 70), _learner(3, 5)]
-    run_epoch([alone], 4, 3, Schedule())
-    run_epoch(stack, 4, 3, Schedule())
+    descend([alone], 4, 3, Schedule())
+    descend(stack, 4, 3, Schedule())
     np.testing.assert_array_equal(alone.state, stack[1].state)
     assert [learner.batches for learner in stack] == [7, 3, 1]
 
 
+def test_several_steps_match_a_plain_adamw_loop_with_decay_and_clipping():
+    learner, clipped = _learner(4, 150), []
+    weights, mean, square = learner.state.astype(float)
+    for step, first in enumerate(range(0, 150, 32), 1):
+        labelled = learner.examples[first : first + 32]
+        windows = np.array([learner.features[n - 4 : n] for n in labelled]).transpose(1, 2, 0)
+        batch = windows[:, :, None], learner.features[None, labelled, 0], 1 / len(labelled)
+        (gradient,) = loss_and_gradient(weights[None], 3, *batch, np.ones(4))[1]
+        clipped.append(np.linalg.norm(gradient) > 0.5)
+        gradient *= min(1, 0.5 / np.linalg.norm(gradient))
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        weights *= 1 - 0.05 * 0.1
+        weights -= 0.05 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    schedule = Schedule(learning_rate=0.05, weight_decay=0.1, dropout=0.0, max_gradient_norm=0.5)
+    descend([learner], 4, 3, schedule)
+    assert any(clipped) and not all(clipped)
+    np.testing.assert_allclose(learner.state[0], weights, atol=2e-5)
+
+
 def test_most_models_beat_the_mean(results):
     models = results["train_forecasters"].to_pandas()
     assert (models.best_val_loss < models.baseline_loss).mean() > 0.5
@@ -159,30 +181,50 @@ def test_saved_weights_reproduce_the_best_validation_loss(trainings):
     assert_rows(training.summary().drop("epochs_run", "best_epoch").toArrow(), expected, 1e-10)
 
 
-def test_a_tied_loss_uses_up_the_patience_of_whole_and_long_series(spark, awkward_folder, tmp_path):
-    inputs = Inputs(spark, awkward_folder)
-    training = Training(spark, str(tmp_path), Schedule(learning_rate=0.0, patience=2))
-    register = inputs.register().withColumn("max_epochs", F.lit(9))
-    training.prepare(inputs.readings(), register, WHOLE_ROWS)
-    training.run()
+@pytest.fixture(scope="module")
+def frozen_trainings(pool, spark, awkward_folder, tmp_path_factory):
+    """Trainings whose weights never move, by number of shuffle partitions."""
+
+    def train(partitions, folder):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        inputs = Inputs(session, awkward_folder)
+        training = Training(session, str(folder), Schedule(learning_rate=0.0, patience=2))
+        register = inputs.register().withColumn("max_epochs", F.lit(9))
+        training.prepare(inputs.readings(), register, BLOCK_ROWS)
+        training.run()
+        return training
+
+    return {n: pool.submit(train, n, tmp_path_factory.mktemp("frozen")) for n in (2, 5)}
+
+
+@pytest.mark.parametrize("partitions", [2, 5])
+def test_a_tied_loss_uses_up_the_patience_of_whole_and_long_series(frozen_trainings, partitions):
+    training = frozen_trainings[partitions].result()
     assert {(row.best_epoch, row.epochs_run) for row in training.summary().collect()} == {(1, 3)}
 
 
-def test_a_dense_series_trained_in_stripes_beats_the_mean(spark, tmp_path):
-    readings = spark.range(60_000).selectExpr(
-        "'dense' AS series_id", "timestamp_seconds(id) AS ts", "sin(id / 2000) AS load_mw"
+def test_losses_are_identical_under_any_partitioning(frozen_trainings):
+    assert_same_rows(*(run.result().curves().toArrow() for run in frozen_trainings.values()), 0)
+
+
+def test_a_series_one_reading_longer_than_a_block_takes_every_step(spark, tmp_path):
+    readings = spark.range(100_001).selectExpr(
+        "'a' AS series_id", "timestamp_seconds(id) AS ts", "sin(id / 20) AS load_mw"
     )
-    register = series_of(spark, seq_len=[2], hidden_size=[8], max_epochs=[2])
-    training = Training(spark, str(tmp_path), Schedule(learning_rate=0.005))
-    training.prepare(readings, register.withColumn("series_id", F.lit("dense")), whole_rows=20_000)
+    training = Training(spark, str(tmp_path))
+    training.prepare(readings, series_of(spark, seq_len=[2], hidden_size=[8], max_epochs=[2]))
     training.run()
+    progress = spark.read.parquet(f"{tmp_path}/progress_of_long_series/v*")
+    assert progress.agg(F.max("steps")).first()[0] == 5000
     summary = training.summary().first()
     assert summary.best_val_loss < summary.baseline_loss / 5
 
 
-def test_a_resumed_training_equals_an_unbroken_one(trainings):
+def test_a_training_resumed_in_small_blocks_equals_an_unbroken_one(trainings):
     unbroken, resumed = trainings
-    assert_same_rows(resumed.curves().toArrow(), unbroken.curves().toArrow(), 1e-10)
+    assert_same_rows(resumed.curves().toArrow(), unbroken.curves().toArrow(), 1e-14)
+    assert_same_rows(resumed.summary().toArrow(), unbroken.summary().toArrow(), 1e-10)
     assert by_series(resumed.models().toArrow()) == by_series(unbroken.models().toArrow())
 
 
@@ -203,22 +245,62 @@ def test_a_restart_keeps_the_finished_wave(spark, awkward_folder, trainings, tmp
 
     restarted = Training(spark, str(tmp_path))
     restarted.run()
-    assert spark.read.parquet(f"{tmp_path}/progress/*").count() == 4
+    assert spark.read.parquet(f"{tmp_path}/progress/v*").count() == 4
     summary, unbroken = (by_series(run.summary().toArrow()) for run in (restarted, trainings[0]))
     assert len(summary) == 4 and all(row == unbroken[name] for name, row in summary.items())
 
 
-def test_the_stored_shared_model_reproduces_its_errors(spark, awkward_folder, tmp_path):
-    settings = SharedSettings(history=20, window=3, hidden_size=2, min_steps=5)
-    errors = train_shared(Inputs(spark, awkward_folder).readings(), str(tmp_path), settings)
-    models, expected = load_shared(spark, str(tmp_path)), []
-    for name, model in by_series(models.toArrow()).items():
+def test_the_shared_model_is_stored_and_the_same_under_any_partitioning(
+    pool, spark, awkward_folder, tmp_path
+):
+    def fit(partitions: int):
+        session, folder = spark.newSession(), f"{tmp_path}/{partitions}"
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        settings = SharedSettings(seq_len=20, hidden_size=2, batches=3)
+        errors = train_shared(Inputs(session, awkward_folder).readings(), folder, settings)
+        return errors.toArrow(), by_series(load_shared(session, folder).toArrow())
+
+    (errors, models), (other_errors, other_models) = pool.map(fit, (2, 16))
+    assert models == other_models and by_series(errors) == by_series(other_errors)
+    expected = []
+    for name, model in models.items():
         train, val = brute_force.examples(awkward.histories()[name], 20)
         inputs = brute_force.inputs_of(awkward.histories()[name], model)
-        outputs = [brute_force.network_output(model, inputs[n - 3 : n]) for n in val]
+        outputs = [brute_force.network_output(model, inputs[n - 20 : n]) for n in val]
         squares = [(inputs[val, 0] - guess) ** 2 for guess in (inputs[train, 0].mean(), outputs)]
         expected.append((name, len(train), len(val), *np.mean(squares, axis=1)))
-    assert_rows(errors.toArrow(), expected)
+    assert_rows(errors, expected)
+
+
+def test_the_walk_forward_backtest_sees_only_earlier_months(pool, harsh_spark, tmp_path):
+    random = np.random.default_rng(0)
+    loads = 100 + random.normal(0, 1, 330) + 30 * (random.random(330) < 0.03)
+    instants = (awkward.utc(2025, 1, 1) + timedelta(hours=6 * n) for n in range(330))
+    series = dict(zip(instants, loads.tolist()))
+    series[awkward.utc(2025, 2, 3)] = None
+    register = series_of(harsh_spark, seq_len=[3], hidden_size=[2], max_epochs=[2]).drop("ts")
+
+    def backtest(months: int):
+        rows = [("a", ts, load) for ts, load in series.items() if ts.month <= months]
+        readings = harsh_spark.createDataFrame(rows * 2, schemas.READINGS)
+        return walk_forward(readings, register, f"{tmp_path}/{months}").toArrow()
+
+    (until_march, until_february), expected = pool.map(backtest, (3, 2)), []
+    loads, months = brute_force.loads_of(series), np.array([ts.month for ts in series])
+    examples = np.concatenate(brute_force.examples(series, 3))
+    stored = harsh_spark.read.parquet(f"{tmp_path}/3/models/v*").toArrow().sort_by("month_start")
+    for model in stored.to_pylist():
+        month, residuals = model["month_start"], loads - brute_force.forecasts(series, model)[:-1]
+        earlier = examples[months[examples] < month.month]
+        tested = examples[months[examples] == month.month]
+        train, errors = earlier[: len(earlier) * 4 // 5], residuals[tested]
+        assert model["data_max"] == np.nanmax(loads[months < month.month])
+        maes = abs(errors).mean(), abs(loads[tested] - loads[train].mean()).mean()
+        flags = (abs(errors - residuals[earlier].mean()) > 3 * residuals[earlier].std()).sum()
+        z_flags = sum(brute_force.z_flag(loads, n) for n in tested)
+        expected.append(("a", month, len(train), len(tested), *maes, flags, z_flags))
+    assert_rows(until_march, expected)
+    assert_rows(until_february, expected[:1])
 
 
 def test_trained_models_flag_their_residuals(spark, awkward_folder, trainings, tmp_path):

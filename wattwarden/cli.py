@@ -38,10 +38,16 @@ def _existing(table: Table) -> Table:
     return table
 
 
+def _read_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    readings, rejects = read_series_csv(spark, args.csv, args.series)
+    if rejected := rejects.count():
+        _show(f"Rejected {rejected} lines", rejects)
+    return readings
+
+
 def detect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score one series from CSV files of time and load, and print its biggest anomalies."""
-    readings = read_series_csv(spark, args.csv, args.series)
-    scores = zscore_inclusive(readings, args.window, args.threshold)
+    scores = zscore_inclusive(_read_csv(spark, args), args.window, args.threshold)
     top = diagnostics.top_anomalies(scores, args.top).orderBy("rank")
     _show("Totals", diagnostics.flag_summary(scores))
     _show("Biggest anomalies", top.select("rank", "ts", "load_mw", "z_score"))
@@ -50,7 +56,7 @@ def detect(spark: SparkSession, args: argparse.Namespace) -> None:
 def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take one series from CSV files through both detectors to the dashboard, in a new folder."""
     inputs = Inputs.create(
-        read_series_csv(spark, args.csv, args.series),
+        _read_csv(spark, args),
         f"{args.output}/input",
         seq_len=args.seq_len,
         hidden_size=args.hidden_size,
@@ -62,7 +68,7 @@ def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the readings table from a stretch of the feed."""
-    table = ingest.readings_table(spark, f"{args.output}/readings")
+    table = ingest.StoredReadings(spark, f"{args.output}/readings")
     saved = ingest.load_history(Inputs(spark, args.input).feed(), table, args.start, args.stop)
     print(f"Saved {saved} readings")
 
@@ -85,7 +91,7 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain the stored models whose series have drifted."""
     store = _existing(models.model_store(spark, f"{args.output}/models"))
-    readings = ingest.readings_table(spark, f"{args.output}/readings").read().drop("outcome")
+    readings = ingest.StoredReadings(spark, f"{args.output}/readings").loads()
     folder = f"{args.output}/retraining/{epoch_micros(args.now)}"
     register = Inputs(spark, args.input).register()
     _show("Decisions", retrain_drifted(readings, register, store, folder))
@@ -97,6 +103,8 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     detector = LiveDetector(spark, args.output, followers, args.window, args.threshold)
     stream = watch_folder(spark, args.inbox, schemas.READINGS, max_files=args.max_files)
     detector.start(stream, args.every).awaitTermination()
+    if late := detector.late.read().count():
+        print(f"{late} readings came too late to be scored; see {detector.late.path}")
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:

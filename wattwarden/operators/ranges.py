@@ -115,3 +115,12 @@ def period_totals(points: DataFrame, periods: DataFrame, *amounts: str) -> DataF
     )
     listed = periods.select("period_id", "series_id")
     return listed.join(found, "period_id", "left").fillna(0, list(amounts))
+
+
+def sweep_periods(points: DataFrame, periods: DataFrame, **columns: Running) -> DataFrame:
+    """Points and period ends in time order, with ``open_periods`` and these running ``columns``.
+
+    An end has its period's ``range_id`` and an ``edge``: 1 where it opens and -1 where it closes.
+    """
+    rows, is_open = _interleave(points, _period_ends(periods)), Running("sum", F.col("edge"))
+    return with_running(rows, order="place", open_periods=is_open, **columns)

@@ -84,3 +84,36 @@ def audit_cadence(
         F.coalesce(F.sum(floor_div(step - 1, cadence)), F.lit(0)).alias("missing_slots"),
         (F.max(step) / SECOND).alias("longest_step_seconds"),
     )
+
+
+def resample(
+    readings: DataFrame, slot_seconds: int = CADENCE_SECONDS, max_filled: int = 4
+) -> DataFrame:
+    """Put every series on an even grid: ``slot_ts``, mean ``load_mw``, ``readings`` and ``origin``.
+
+    Readings without a load are ignored. A run of up to ``max_filled`` empty slots is ``filled``
+    along the line between the ``measured`` slots around it; a longer run stays a gap.
+    """
+    segments, width = Segments.plan(readings, lookback=1), slot_seconds * SECOND
+    slot = F.timestamp_micros(floor_div(F.unix_micros("ts"), width) * width)
+    measured = (
+        without_copies(readings.where("load_mw IS NOT NULL"))
+        .groupBy("series_id", slot.alias("ts"))
+        .agg(F.avg("load_mw").alias("load_mw"), F.count("*").alias("readings"))
+    )
+    micros, load, back = F.unix_micros("ts"), F.col("load_mw"), F.col("slots_back")
+    distance = floor_div(micros - F.lag(micros).over(segments.window), width)
+    return (
+        segments.gather(measured, lookback=1)
+        .withColumn("steps", F.when(distance <= max_filled + 1, distance).otherwise(1))
+        .withColumn("rise", load - F.lag(load).over(segments.window))
+        .where(~F.col(CONTEXT))
+        .withColumn("slots_back", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
+        .select(
+            "series_id",
+            F.timestamp_micros(micros - back * width).alias("slot_ts"),
+            F.expr("if(slots_back = 0, load_mw, load_mw - rise * slots_back / steps) AS load_mw"),
+            F.expr("if(slots_back = 0, readings, 0) AS readings"),
+            F.expr("if(slots_back = 0, 'measured', 'filled') AS origin"),
+        )
+    )

@@ -1,6 +1,6 @@
 """Rolling z-score detectors. Windows count rows, whatever the time between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattwarden.defaults import WINDOW, Z_THRESHOLD
@@ -82,29 +82,23 @@ def zscore_prior(
     return _past_warmup(with_prior_score(gathered, segments, window, value), threshold)
 
 
-def scores_after(
-    readings: DataFrame, marks: DataFrame, window: int = WINDOW, threshold: float = Z_THRESHOLD
+def affected_scores(
+    readings: DataFrame, window: int = WINDOW, threshold: float = Z_THRESHOLD
 ) -> DataFrame:
-    """The rows of :func:`zscore_prior` after each series' ``newest_ts`` in ``marks``.
+    """The rows of :func:`zscore_prior` whose reading or window holds one that ``is_changed``.
 
-    Of the history up to the mark, only the last window is gathered and none is scored again.
+    ``readings`` need only reach a window before and after each changed reading.
     """
     segments = Segments.plan(readings, lookback=window)
-    marked = segments.attach(readings, marks, "left")
-    history = marked.where("ts <= newest_ts").select(readings.columns)
-    new = marked.where("newest_ts IS NULL OR ts > newest_ts").select(readings.columns)
-    rows = segments.newest(history, window).drop("age").unionByName(new)
-    return zscore_prior(rows, window, threshold, segments=segments)
-
-
-def missing_scores(
-    readings: DataFrame, scores: DataFrame, window: int = WINDOW, threshold: float = Z_THRESHOLD
-) -> DataFrame:
-    """The rows of :func:`zscore_prior` whose series and instant are not in ``scores`` yet."""
-    segments = Segments.plan_together([readings, scores], window)
-    stored = scores.select("series_id", "ts", F.lit(True).alias("is_stored"))
-    scored = with_prior_score(segments.gather(readings, window, [stored]), segments, window)
-    return _past_warmup(scored, threshold).where("is_stored IS NULL").drop("is_stored")
+    so_far = segments.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_change = F.max(F.when(F.col("is_changed"), F.col("number"))).over(so_far)
+    rows = (
+        segments.gather(readings, window)
+        .withColumn("number", F.row_number().over(segments.window))
+        .withColumn("is_affected", F.col("number") - last_change <= window)
+    )
+    scores = _past_warmup(with_prior_score(rows, segments, window), threshold)
+    return scores.where("is_affected").drop("number", "is_changed", "is_affected")
 
 
 def _past_warmup(scored: DataFrame, threshold: float) -> DataFrame:

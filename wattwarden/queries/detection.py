@@ -13,6 +13,7 @@ from wattwarden.operators.comparison import count_agreement
 from wattwarden.operators.feed import keep_latest, latest_deliveries
 from wattwarden.operators.segments import SEGMENT, Segments
 from wattwarden.plans import detection
+from wattwarden.plans.ingest import StoredReadings
 from wattwarden.queries.ingest import read_load_files
 from wattwarden.session import new_run_folder
 from wattwarden.sources import schemas
@@ -23,6 +24,7 @@ from wattwarden.sources.store import Table
 SWEEP_WINDOWS = (72, 288, 672)
 SWEEP_THRESHOLDS = (2.5, 3.0)
 FIRST_RUN_UNTIL = datetime(2025, 4, 1)
+CORRECTION_RUNS = (datetime(2025, 5, 2), datetime(2025, 5, 3))
 
 
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +49,14 @@ def csv_anomaly_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_scores_once(spark: SparkSession, folder: str) -> DataFrame:
     """Score at the start of April, then twice on everything; count what each run appended."""
-    readings = Inputs(spark, folder).readings()
-    scores = Table(spark, new_run_folder(spark, "scores"), schemas.SCORES)
-    runs = {1: readings.where(F.col("ts") < instant(FIRST_RUN_UNTIL)), 2: readings, 3: readings}
-    snapshots = []
-    for run_no, visible in runs.items():
-        detection.append_new_scores(visible, scores)
+    history, run = Inputs(spark, folder).readings(), new_run_folder(spark, "scores")
+    is_early = F.col("ts") < instant(FIRST_RUN_UNTIL)
+    readings = StoredReadings(spark, f"{run}/readings").start_from(history.where(is_early))
+    scores, runs, snapshots = detection.StoredScores(spark, f"{run}/scores"), (1, 2, 3), []
+    for run_no in runs:
+        if run_no > 1:
+            readings.deliver(history.where(~is_early).withColumn("arrival_id", F.lit(run_no)))
+        scores.update(readings)
         snapshots.append(scores.read().withColumn("run_no", F.lit(run_no)))
 
     after_runs = [
@@ -75,6 +79,21 @@ def append_scores_once(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def correct_stored_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the history, then merge the feed in three runs that each correct what it affects."""
+    inputs, run = Inputs(spark, folder), new_run_folder(spark, "corrections")
+    readings = StoredReadings(spark, f"{run}/readings").start_from(inputs.readings())
+    scores, feed = detection.StoredScores(spark, f"{run}/scores"), inputs.feed()
+    scores.update(readings)
+    received = [feed.where(F.col("received_at") < instant(until)) for until in CORRECTION_RUNS]
+    for run_no, deliveries in enumerate([*received, feed], 1):
+        readings.deliver(deliveries, run_no)
+        scores.update(readings)
+    return scores.read().selectExpr(
+        "series_id", "ts", "load_mw", "z_score", "is_anomaly", "int(scored_in) AS scored_in_run"
+    )
+
+
 def baseline_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the scores, and report flag rate, false positives and alarm streaks from them."""
     run = new_run_folder(spark, "baseline")

@@ -160,6 +160,25 @@ FROM readings
 LEFT JOIN as_stored b USING (series_id, ts) LEFT JOIN corrected a USING (series_id, ts)
 WHERE coalesce(b.is_anomaly, 0) <> coalesce(a.is_anomaly, 0)"""
 
+CORRECT_STORED_SCORES = f"""WITH {MERGED}, runs(run, until) AS (
+    VALUES (0, TIMESTAMPTZ '-infinity'), (1, TIMESTAMPTZ '2025-05-02 00:00:00+00'),
+           (2, TIMESTAMPTZ '2025-05-03 00:00:00+00'), (3, TIMESTAMPTZ 'infinity')
+), after_runs AS (
+    SELECT * FROM (FROM readings UNION ALL BY NAME FROM deliveries)
+    JOIN runs ON coalesce(received_at < until, true)
+    QUALIFY row_number() OVER (PARTITION BY run, series_id, ts ORDER BY arrival_id DESC) = 1
+), changes AS (
+    SELECT series_id, ts, run FROM after_runs WINDOW w AS (PARTITION BY series_id, ts ORDER BY run)
+    QUALIFY lag(run) OVER w IS NULL OR lag(load_mw) OVER w IS DISTINCT FROM load_mw
+), last_runs AS (
+    SELECT series_id, ts,
+           max(max(run)) OVER (PARTITION BY series_id ORDER BY ts ROWS 72 PRECEDING)
+           AS scored_in_run
+    FROM changes GROUP BY series_id, ts
+), {prior_scores("scores", "merged")}
+SELECT series_id, ts, load_mw, z_score, is_anomaly, scored_in_run
+FROM scores JOIN last_runs USING (series_id, ts)"""
+
 AREA_FLAG_ROLLUP = f"""WITH {SCORES}, located AS (
     SELECT *, coalesce(area_code, 'UNKNOWN') AS code,
            unnest(['area_month', 'area', 'total']) AS level

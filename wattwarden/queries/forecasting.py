@@ -10,6 +10,7 @@ from wattwarden.operators.feed import latest_deliveries, upsert
 from wattwarden.operators.segments import Segments
 from wattwarden.operators.zscore import zscore_prior
 from wattwarden.plans import comparison, models
+from wattwarden.plans.backtest import walk_forward
 from wattwarden.plans.monitoring import MonitoringRun
 from wattwarden.plans.retraining import retrain_drifted
 from wattwarden.queries import NOW
@@ -147,6 +148,12 @@ def train_shared_forecaster(spark: SparkSession, folder: str) -> DataFrame:
     return shared.train_shared(Inputs(spark, folder).readings(), new_run_folder(spark, "shared"))
 
 
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, train only on the past and set the model's flags beside the z-score's."""
+    inputs = Inputs(spark, folder)
+    return walk_forward(inputs.readings(), inputs.register(), new_run_folder(spark, "backtest"))
+
+
 def retrain_on_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed, find the series whose models no longer fit, and replace those models."""
     inputs, run = Inputs(spark, folder), new_run_folder(spark, "retrain")

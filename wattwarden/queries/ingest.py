@@ -29,19 +29,19 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a copy of the stored readings; ``origin`` says what that did to each row."""
     inputs = Inputs(spark, folder)
-    table = ingest.readings_table(spark, new_run_folder(spark, "refresh"), inputs.readings())
-    ingest.refresh(table, inputs.feed(), NOW)
+    table = ingest.StoredReadings(spark, new_run_folder(spark, "refresh"))
+    ingest.refresh(table.start_from(inputs.readings()), inputs.feed(), NOW)
     outcome = F.col("outcome")
     origin = F.when(outcome == "kept", "stored").when(outcome == "inserted", "new")
-    return table.read().withColumn("origin", origin.otherwise("replaced")).drop("outcome")
+    return table.outcomes().withColumn("origin", origin.otherwise("replaced")).drop("outcome")
 
 
 def upsert_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole feed into a copy of the stored readings, late corrections included."""
     inputs = Inputs(spark, folder)
-    table = ingest.readings_table(spark, new_run_folder(spark, "upsert"), inputs.readings())
-    ingest.merge_deliveries(table, inputs.feed())
-    return table.read()
+    table = ingest.StoredReadings(spark, new_run_folder(spark, "upsert"))
+    table.start_from(inputs.readings()).deliver(inputs.feed())
+    return table.outcomes()
 
 
 def refresh_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,8 @@ def read_load_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land the delivered CSV files, store their valid lines and quarantine the rest."""
     files, run = Inputs(spark, folder).files(), new_run_folder(spark, "import")
     landing.land_files(files, f"{run}/landing")
-    return ingest.import_files(f"{run}/landing", files, run)
+    valid, _ = ingest.import_files(f"{run}/landing", files, run)
+    return valid
 
 
 def load_file_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,3 +121,8 @@ def cadence_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps, short steps and missing loads per series."""
     inputs = Inputs(spark, folder)
     return readings.audit_cadence(inputs.readings(), inputs.register())
+
+
+def resample_quarter_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series on the quarter-hour grid: denser readings averaged and short gaps filled."""
+    return readings.resample(Inputs(spark, folder).readings())

@@ -112,3 +112,17 @@ SELECT series_id, cadence AS cadence_seconds, count(*) AS readings,
        coalesce(sum(ceil(step / cadence) - 1), 0)::BIGINT AS missing_slots,
        max(step) AS longest_step_seconds
 FROM steps GROUP BY series_id, cadence"""
+
+RESAMPLE_QUARTER_HOURS = f"""WITH {READINGS}, slots AS (
+    SELECT series_id, floor(epoch_us(ts) / 9e8)::BIGINT AS slot, avg(load_mw) AS mean, count(*) AS n
+    FROM readings WHERE load_mw IS NOT NULL GROUP BY ALL
+), gaps AS (
+    SELECT *, lead(slot) OVER w - slot AS steps, lead(mean) OVER w AS next_mean
+    FROM slots WINDOW w AS (PARTITION BY series_id ORDER BY slot)
+)
+SELECT series_id, to_timestamp(slot * 900) AS slot_ts, mean AS load_mw, n AS readings,
+       'measured' AS origin
+FROM slots
+UNION ALL
+SELECT series_id, to_timestamp((slot + k) * 900), mean + (next_mean - mean) * k / steps, 0, 'filled'
+FROM gaps JOIN range(1, 5) t(k) ON k < steps AND steps <= 5"""
