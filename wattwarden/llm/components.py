@@ -58,9 +58,8 @@ def connected_components(links: DataFrame, block_links: int = 200_000) -> DataFr
     while True:
         block = F.pmod(F.xxhash64("node", "other"), F.lit(blocks))
         grouped = edges.withColumn("block", block).groupBy("block")
-        earlier, stars = stars, scratch.keep(grouped.applyInArrow(_contract, "node long, other long"))
-        if earlier is not None:
-            scratch.release(earlier)
+        contracted = grouped.applyInArrow(_contract, "node long, other long")
+        stars = scratch.keep(contracted) if stars is None else scratch.replace(stars, contracted)
         if _are_stars(stars):
             return stars.toDF("doc_id", "component_id").distinct()
         edges = _star_steps(stars)

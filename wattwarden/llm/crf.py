@@ -1,7 +1,7 @@
 """A linear-chain conditional random field that labels words with their language.
 
 Texts are chained end to end with a boundary state between them, so the transitions into and out of
-that state are the learned start and end weights, and one forward-backward pass serves a whole batch.
+that state are the learned start and end weights, and one forward-backward pass serves a batch.
 """
 
 import string
@@ -68,8 +68,8 @@ class Features:
 def _filtered(evidence: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """The normalised forward messages of a chain, per state and place.
 
-    The chain is folded into about as many lanes as steps, which advance together. A first pass finds
-    each lane's transfer matrix, and from those the exact message with which each lane starts.
+    The chain is folded into about as many lanes as steps, which advance together. A first pass
+    finds each lane's transfer matrix, and from those the exact message with which each lane starts.
     """
     states, length = evidence.shape
     steps = isqrt(length) + 1

@@ -69,8 +69,8 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = 2000) -> DataFram
     """Every row of ``pieces`` with a ``sequence_id`` and its ``offset`` in that sequence.
 
     Pieces have ``doc_id``, ``start`` and ``length``; other columns, such as their ids, come along,
-    and any named like the two results are replaced. No sequence exceeds ``capacity``, and its pieces
-    follow each other without a gap. Sequence ids are unique but not consecutive.
+    and any named like the two results are replaced. No sequence exceeds ``capacity``, and its
+    pieces follow each other without a gap. Sequence ids are unique but not consecutive.
 
     Pieces are dealt by hash to groups of about ``group_pieces``, which are packed independently, so
     the result does not depend on the partitioning. Repeated rows are separate pieces, a null length

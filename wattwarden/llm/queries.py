@@ -120,4 +120,5 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of equal texts, the row that stays, and a digest of the text."""
     docs = read_table(spark, folder, "documents")
     digest = F.sha2(exact_dedup.normalized("text"), 256).alias("text_sha256")
-    return exact_dedup.exact_duplicates(docs).join(texts_of(docs).select("doc_id", digest), "doc_id")
+    digests = texts_of(docs).select("doc_id", digest)
+    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")

@@ -136,5 +136,5 @@ class SecretLedger:
         spans = self._entries().select("blob", rank.alias("rank"), F.inline("spans"))
         kinds = F.lit([rule.kind for rule in self.rules])
         ordered = F.sort_array(F.collect_list(F.struct("start", "rank", "end")))
-        named = F.transform(ordered, lambda x: F.struct(F.element_at(kinds, x.rank), x.start, x.end))
+        named = F.transform(ordered, lambda x: F.struct(kinds[x.rank - 1], x.start, x.end))
         return spans.groupBy("blob").agg(named.cast(FINDINGS).alias("findings"))

@@ -8,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwarden.session import hadoop_path, new_run_folder
+from wattwarden.session import hadoop_path, new_run_folder, session_settings
 
 # A group's salts are the bits of one long. Adaptive execution splits what is still too large.
 SALTS = 64
 # Rows of the id bitmap, 16 bytes each: the bound of its broadcast.
 BITMAP_ROWS = 1 << 19
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Scratch:
@@ -28,13 +28,8 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. The shuffle files behind them are then freed."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        before = self.spark.conf.get(_FREE_SHUFFLES, "false")
-        self.spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
+        with session_settings(self.spark, _FREE_SHUFFLES):
             rows.write.parquet(path, compression="zstd")
-        finally:
-            if before != "true":
-                self.spark.conf.set(_FREE_SHUFFLES, before)
         table = self.spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table

@@ -28,14 +28,14 @@ def splits_at_spaces(definition: str) -> bool:
     That holds for plain byte-level BPE, unless an added token starts there or takes in spaces.
     """
     settings = json.loads(definition)
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and all(byte in settings["model"]["vocab"] for byte in ByteLevel.alphabet())
-        and not any(" " in x["content"] or x["lstrip"] or x["rstrip"] for x in settings["added_tokens"])
+        and not any(" " in x["content"] or x["lstrip"] or x["rstrip"] for x in added)
     )
 
 

@@ -1,9 +1,9 @@
 """Filtering web captures by the block and allow entries that were in force when they were fetched.
 
 A list is a log of dated entries. Each entry holds until the next one for its pattern, or until it
-expires. A capture is looked up under every pattern that could cover its URL, and an as-of join finds
-each pattern's entry at fetch time. That join works per pattern, day and salt, so neither a busy
-host nor a much-edited entry gathers in one task.
+expires. A capture is looked up under every pattern that could cover its URL, and an as-of join
+finds each pattern's entry at fetch time. That join works per pattern, day and salt, so neither a
+busy host nor a much-edited entry gathers in one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,8 +56,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     before ``remove``, then the latest expiry, then the first category.
     """
     precedence = F.array_position(F.lit(["block", "allow", "remove"]), F.col("action"))
-    expiry = F.col("expires_at").cast("timestamp")
-    entry = F.struct(precedence, -F.unix_micros(expiry), "category", "action", expiry.alias("expiry"))
+    expiry = F.col("expires_at").cast("timestamp").alias("expiry")
+    entry = F.struct(precedence, -F.unix_micros(expiry), "category", "action", expiry)
     changes = (
         entries.where((F.size(_labels("pattern")) > 0) & (precedence > 0))
         .groupBy(
@@ -134,7 +134,8 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     verdicts = _as_of(_lookups(fetches, intervals), intervals).groupBy("url", "fetched_at")
     verdicts = scratch.keep(verdicts.agg(deciding).toDF(url, instant, entry))
     captures = captures.drop(*_RESULTS)
-    return captures.join(verdicts, (fetch[0] == F.col(url)) & (fetch[1] == F.col(instant)), "left").select(
+    same_fetch = (fetch[0] == F.col(url)) & (fetch[1] == F.col(instant))
+    return captures.join(verdicts, same_fetch, "left").select(
         *columns_of(captures),
         F.col(entry)["action"].eqNullSafe("block").alias("blocked"),
         F.col(entry)["pattern"].alias("matched_pattern"),
