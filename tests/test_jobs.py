@@ -1,6 +1,6 @@
 """The batch jobs and the command line, end to end."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from tests.compare import (
 )
 from wattwarden import cli
 from wattwarden.forecasting.training import Training
+from wattwarden.functions.clock import DAY, epoch_micros
 from wattwarden.operators.zscore import zscore_prior
 from wattwarden.plans import detection, ingest, models
 from wattwarden.plans.monitoring import STAGES, MonitoringRun
@@ -188,7 +189,7 @@ def test_scores_follow_late_and_revised_readings_without_touching_other_days(spa
     scores.update(readings.start_from(history.where("arrival_id != 190")))
     readings.census()
     # Deliberately corrupt the files of the days in between, so that reading them would fail.
-    distant = {f"day={(MONDAY.date() - date(1970, 1, 1)).days + day}" for day in range(3, 8)}
+    distant = {f"epoch_day={epoch_micros(MONDAY) // DAY + day}" for day in range(3, 8)}
     files = {x: x.read_bytes() for x in tmp_path.rglob("*.parquet") if x.parent.name in distant}
     for file, content in files.items():
         file.write_bytes(bytes(len(content)))

@@ -16,7 +16,7 @@ from functools import lru_cache
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,7 @@ from wattwarden.session import hadoop_path
 from wattwarden.sources import files
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(whole|added)-[0-9a-f]+")
+_DAY = "epoch_day"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -210,7 +211,7 @@ class MergedTable(Table):
 
 
 class DailyTable(Table):
-    """A table of rows with a ``ts``, kept by UTC day, in which a merge costs only its own days.
+    """A table kept by ``day``, by default that of ``ts``, in which a merge costs only its own days.
 
     A merge stores only the changes. Days that have some are folded with ``combine`` when they are
     read, and for good at every ``compact_after``-th merge. Other days are neither shuffled nor
@@ -224,9 +225,10 @@ class DailyTable(Table):
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
+        day: Column | None = None,
     ):
         super().__init__(spark, path, schema, compact_after)
-        self.combine = combine
+        self.combine, self.day = combine, epoch_day() if day is None else day
         self._days_in = lru_cache(maxsize=2)(self._list_days)
 
     def read(self, before: int | None = None, days: Collection[int] | None = None) -> DataFrame:
@@ -260,18 +262,18 @@ class DailyTable(Table):
 
     def _list_days(self, name: str) -> list[str]:
         entries = files.names_in(self.spark, f"{self.path}/{name}")
-        return [entry.removeprefix("day=") for entry in entries if entry.startswith("day=")]
+        return [entry.partition("=")[2] for entry in entries if entry.startswith(_DAY)]
 
     def _layout(self, before: int | None = None) -> dict[str, list[str]]:
         """For each day, the folders that hold its rows."""
         if not (write := self._latest(before)):
             return {}
-        own = {day: f"{write.name}/day={day}" for day in self._days_in(write.name)}
+        own = {day: f"{write.name}/{_DAY}={day}" for day in self._days_in(write.name)}
         return write.days | {day: [*write.days.get(day, []), own[day]] for day in own}
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        by_day = rows.withColumn("day", epoch_day()).hint("rebalance", "day")
-        by_day.write.options(**MARK_SUCCESS).parquet(folder, mode="append", partitionBy="day")
+        by_day = rows.withColumn(_DAY, self.day).hint("rebalance", _DAY)
+        by_day.write.options(**MARK_SUCCESS).parquet(folder, mode="append", partitionBy=_DAY)
 
 
 def days_of(rows: DataFrame, ts: str = "ts") -> set[int]:

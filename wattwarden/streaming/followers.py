@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.defaults import LONG_STREAK
-from wattwarden.functions.clock import utc_date
+from wattwarden.functions.clock import epoch_day, utc_date
 from wattwarden.functions.numeric import percent
 from wattwarden.functions.text import alert_text
 from wattwarden.operators.diagnostics import anomalies
 from wattwarden.operators.feed import keep_latest
 from wattwarden.operators.streaks import find_streaks
-from wattwarden.sources.store import MergedTable, Table
+from wattwarden.sources.store import DailyTable, Table
 
 _ALERTS = "series_id string, ts timestamp, message string"
 _DAYS = "series_id string, day date, readings bigint, flags bigint, max_abs_z double"
@@ -38,7 +38,9 @@ class DailyRates:
     """Keep readings, flags and the largest score per series and UTC day."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MergedTable(spark, f"{folder}/daily_rates", _DAYS, self._add_up)
+        self.table = DailyTable(
+            spark, f"{folder}/daily_rates", _DAYS, self._add_up, day=F.unix_date("day")
+        )
 
     @staticmethod
     def _add_up(days: DataFrame) -> DataFrame:
@@ -71,11 +73,12 @@ class StreakNotices:
 
     def __init__(self, spark: SparkSession, folder: str, long_streak: int = LONG_STREAK):
         self.long_streak = long_streak
-        self.table = MergedTable(
+        self.table = DailyTable(
             spark,
             f"{folder}/streak_notices",
             f"{_STREAK}, raised_ts timestamp, version bigint",
             lambda notices: keep_latest(notices, "version", identity=("series_id", "start_ts")),
+            day=epoch_day("start_ts"),
         )
         self._current = Table(spark, f"{folder}/streaks", f"{_STREAK}, opening array<timestamp>")
 
