@@ -119,9 +119,14 @@ def sieve(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(is_set).drop(slot, bits), marked.where(~is_set).drop(slot, bits)
 
 
+def _join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Findings grow with the corpus, so they are never broadcast; hashing spares sorting texts."""
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def matching(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Inner join on ``doc_id`` that keeps most other documents out of the shuffle."""
-    return sieve(docs, findings)[0].join(findings, "doc_id")
+    return _join_findings(sieve(docs, findings)[0], findings, "inner")
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -129,13 +134,13 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     touched, untouched = sieve(docs, findings)
     added = [field for field in findings.schema if field.name != "doc_id"]
     nulls = {field.name: F.lit(None).cast(field.dataType) for field in added}
-    return touched.join(findings, "doc_id", "left").unionByName(untouched.withColumns(nulls))
+    return _join_findings(touched, findings, "left").unionByName(untouched.withColumns(nulls))
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Anti join on ``doc_id`` that keeps most remaining documents out of the shuffle."""
     touched, untouched = sieve(docs, ids)
-    return untouched.unionByName(touched.join(ids.select("doc_id"), "doc_id", "left_anti"))
+    return untouched.unionByName(_join_findings(touched, ids.select("doc_id"), "left_anti"))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
