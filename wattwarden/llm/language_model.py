@@ -13,8 +13,8 @@ posterior, with the root's total of tables one sweep old.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwarden.llm.arrays import GOLDEN, bounds_of, factorize, is_first, mix
-from wattwarden.llm.parcels import PARCELS, Inbox, Kind, deliver, gather, kind, subtotal, totals
+from wattwarden.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    factorize,
+    from_binary,
+    is_first,
+    mix,
+    to_binary,
+)
+from wattwarden.llm.parcels import (
+    PARCELS,
+    Inbox,
+    Kind,
+    Wave,
+    cells_as_parcels,
+    deliver,
+    gather,
+    kind,
+    subtotal,
+    totals,
+)
 from wattwarden.llm.seating import draw_tables
 from wattwarden.llm.tables import Scratch, texts_of
 from wattwarden.llm.words import Words, in_slices
@@ -42,9 +61,9 @@ _RATES = kind("rates", as_context="f4", as_dish="f4")
 _BIGRAM = kind("bigram", key="u8", weight="f4")
 _QUESTION = kind("question", key="u8")
 _WEIGHT = kind("weight", weight="f4")
-_VOCABULARY = kind("vocabulary", word="u8")
-_TOKEN = kind("token", code="i4")
-_DOCUMENT = kind("document", doc_id="i8", tokens="i8")
+_DOCUMENT = kind("documents", doc_id="i8", tokens="i8")
+_CHUNK_PARTS = (_DOCUMENT, Kind("vocabulary", np.dtype("u8")), Kind("codes", np.dtype("i4")))
+_CHUNKS = "shard long, documents binary, vocabulary binary, codes binary"
 
 
 @dataclass(frozen=True)
@@ -116,17 +135,17 @@ class _Chunk:
         return cls(documents, tokens[places], codes)
 
     @classmethod
-    def of_inbox(cls, inbox: Inbox) -> "_Chunk":
-        return cls(inbox.read(_DOCUMENT), inbox.read(_VOCABULARY)["word"], inbox.read(_TOKEN)["code"])
+    def of_rows(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["_Chunk"]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            yield cls(*(from_binary(row[part.name], part.dtype) for part in _CHUNK_PARTS))
 
     @property
     def name(self) -> int:
         return int(self.documents["doc_id"][0])
 
-    def to_itself(self) -> Mail:
-        yield _DOCUMENT.post(self.documents, self.name, self.name)
-        yield _VOCABULARY.post(self.vocabulary, self.name, self.name)
-        yield _TOKEN.post(self.codes, self.name, self.name)
+    def as_row(self) -> pa.RecordBatch:
+        cells = {part.name: to_binary(getattr(self, part.name)[None]) for part in _CHUNK_PARTS}
+        return pa.record_batch({"shard": [self.name], **cells})
 
     def bigrams(self) -> np.ndarray:
         """For each token, its context's code and its own in one number."""
@@ -150,12 +169,12 @@ class _Sampler:
     def _by_word(self, what: Kind, records: np.ndarray, inbox: Inbox) -> pa.RecordBatch:
         return what.post(records, _shard_of(records["word"], self.shards), inbox.shard)
 
-    def count(self, batches: Iterable[pa.RecordBatch]) -> Mail:
+    def count(self, batches: Iterable[pa.RecordBatch], wave: Wave) -> Mail:
         for chunk in map(_Chunk.of_texts, in_slices(batches, self.chunk_bytes)):
             bigrams, counts = np.unique(chunk.bigrams(), return_counts=True)
             words = chunk.words_of(bigrams)
             shards = _shard_of(_key(*words), self.shards)
-            yield _COUNT.post(_COUNT.records(*words, counts), shards, chunk.name)
+            yield wave.of_batch(_COUNT.post(_COUNT.records(*words, counts), shards, chunk.name))
 
     def open_restaurants(self, inbox: Inbox) -> Mail:
         """Add up a shard's bigram counts, and give the repeated ones a first seating."""
@@ -211,9 +230,10 @@ class _Sampler:
         if (sample := sweep - prior.burn_in - 1) >= 0:
             entries["profile"]["tables"][:, sample] = context_tables
             entries["profile"]["weight"][:, sample] = weight
+        total_weight = prior.root_strength + root.customers
         rates = _RATES.records(
             prior.discount * random.gamma(prior.strength / prior.discount + context_tables),
-            random.gamma(weight + root.unseen_weight(prior)) / (prior.root_strength + root.customers),
+            random.gamma(weight + root.unseen_weight(prior)) / total_weight,
         )
         yield prior.entry.post(entries, inbox.shard, inbox.shard)
         yield _RATES.post(rates[codes], inbox.senders(_TABLES), inbox.shard)
@@ -260,19 +280,23 @@ class _Predictor:
 
     prior: PitmanYor
     shards: int
+    chunk_bytes: int
     tokens: int
     roots: tuple[Root, ...]
 
-    def _ask(self, keys: np.ndarray, inbox: Inbox) -> Mail:
-        yield _QUESTION.post(keys, _shard_of(keys, self.shards), inbox.shard)
+    def encode(self, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_Chunk.of_texts(batch).as_row() for batch in in_slices(texts, self.chunk_bytes))
 
-    def ask_words(self, inbox: Inbox) -> Mail:
-        return self._ask(inbox.read(_VOCABULARY)["word"], inbox)
+    def ask_words(self, chunks: Iterable[pa.RecordBatch]) -> Mail:
+        for chunk in _Chunk.of_rows(chunks):
+            words = chunk.vocabulary
+            yield _QUESTION.post(words, _shard_of(words, self.shards), chunk.name)
 
-    def ask_bigrams(self, inbox: Inbox) -> Mail:
-        chunk = _Chunk.of_inbox(inbox)
-        bigrams = np.sort(chunk.bigrams())
-        return self._ask(_key(*chunk.words_of(bigrams[is_first(bigrams)])), inbox)
+    def ask_bigrams(self, chunks: Iterable[pa.RecordBatch], wave: Wave) -> Mail:
+        for chunk in _Chunk.of_rows(chunks):
+            bigrams = np.sort(chunk.bigrams())
+            keys = _key(*chunk.words_of(bigrams[is_first(bigrams)]))
+            yield wave.of_batch(_QUESTION.post(keys, _shard_of(keys, self.shards), chunk.name))
 
     def answer_words(self, inbox: Inbox) -> Mail:
         entries = inbox.read(self.prior.entry)
@@ -285,14 +309,14 @@ class _Predictor:
         yield _WEIGHT.post(weights, inbox.senders(_QUESTION), inbox.shard)
 
     def score(self, inbox: Inbox) -> pa.Table:
-        prior, chunk = self.prior, _Chunk.of_inbox(inbox)
+        prior, chunk = self.prior, _Chunk(*map(inbox.read, _CHUNK_PARTS))
         profiles = inbox.replies(prior.profile, _shard_of(chunk.vocabulary, self.shards))
         bigrams, of_token = np.unique(chunk.bigrams(), return_inverse=True)
         asked = _shard_of(_key(*chunk.words_of(bigrams)), self.shards)
         mass = inbox.replies(_WEIGHT, asked)["weight"].astype(np.float64)
         contexts, words, counts = bigrams >> 32, bigrams & 0xFFFFFFFF, profiles["count"].copy()
-        for sample, root in enumerate(self.roots):
-            weight, tables = (profiles[name][:, sample].astype(float) for name in ("weight", "tables"))
+        samples = (profiles[name].T.astype(np.float64) for name in ("weight", "tables"))
+        for root, weight, tables in zip(self.roots, *samples):
             parent = (weight + root.unseen_weight(prior)) / (prior.root_strength + root.customers)
             backing_off = (prior.strength + prior.discount * tables) / len(self.roots)
             mass += backing_off[contexts] * parent[words]
@@ -317,14 +341,13 @@ class CorpusModel:
     words: DataFrame
     bigrams: DataFrame
     predictor: _Predictor
-    chunk_bytes: int
 
     @property
     def tokens(self) -> int:
         """The number of training tokens, end tokens included."""
         return self.predictor.tokens
 
-    def score(self, docs: DataFrame, waves: int = 2) -> DataFrame:
+    def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """``doc_id, n_tokens, n_known, base_score, score, perplexity`` for every document.
 
         ``score`` is the log10 probability of the words and the end token, each probability being
@@ -334,59 +357,55 @@ class CorpusModel:
 
         Bigrams are looked up in ``waves``, which bounds the shuffle space and changes no result.
         """
-        scratch, size, predictor = Scratch(docs.sparkSession, "scores"), self.chunk_bytes, self.predictor
-
-        def encode(batches: Iterable[pa.RecordBatch]) -> Mail:
-            for batch in in_slices(batches, size):
-                yield from _Chunk.of_texts(batch).to_itself()
-
-        chunks = scratch.keep(texts_of(docs).mapInArrow(encode, PARCELS))
-        questions = deliver(predictor.ask_words, _VOCABULARY.within(chunks))
+        scratch, predictor = Scratch(docs.sparkSession, "scores"), self.predictor
+        chunks = scratch.keep(texts_of(docs).mapInArrow(predictor.encode, _CHUNKS))
+        questions = chunks.mapInArrow(predictor.ask_words, PARCELS)
         answers = [scratch.keep(deliver(predictor.answer_words, questions, self.words))]
-        mail = deliver(predictor.ask_bigrams, chunks).union(self.bigrams)
-        for wave in range(waves):
-            due = mail.where(F.col("shard") % waves == wave)
-            answers.append(scratch.keep(deliver(predictor.answer_bigrams, due)))
-        scores = scratch.keep(gather(predictor.score, SCORES, chunks, *answers))
+        for wave in Wave.all(waves):
+            questions = chunks.mapInArrow(partial(predictor.ask_bigrams, wave=wave), PARCELS)
+            answered = deliver(predictor.answer_bigrams, questions, wave.of_table(self.bigrams))
+            answers.append(scratch.keep(answered))
+        scores = scratch.keep(gather(predictor.score, SCORES, cells_as_parcels(chunks), *answers))
         scratch.release(chunks, *answers)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
 def fit_corpus_model(
-    docs: DataFrame, prior: PitmanYor = PitmanYor(), shard_bytes: int = 8_000_000
+    docs: DataFrame, prior: PitmanYor = PitmanYor(), shard_bytes: int = 8_000_000, waves: int = 2
 ) -> CorpusModel:
     """Count every token of every document, with A-Z lower-cased, and run the Gibbs chain.
 
     There is a shard for every ``shard_bytes`` of text, so the memory of a task does not grow with
-    the corpus. The draws depend on the data, ``shard_bytes`` and the seed, not on the partitioning.
-    Without documents, every token is the unknown word and has probability 1.
+    the corpus, and the shards are counted in ``waves``. The draws depend on the data,
+    ``shard_bytes`` and the seed, not on the partitioning. Without documents, every token is the
+    unknown word and has probability 1.
     """
     scratch = Scratch(docs.sparkSession, "corpus-model")
     texts = texts_of(docs)
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     sampler = _Sampler(prior, size // shard_bytes + 1, shard_bytes)
-    counted = texts.mapInArrow(sampler.count, PARCELS)
-    contexts = opened = scratch.keep(deliver(sampler.open_restaurants, counted))
-    words = scratch.keep(deliver(sampler.open_root, _CENSUS.within(opened)))
-    corpus, vocabulary = totals(opened), totals(words).get("vocabulary", 0)
-    unrepeated = scratch.keep(_BIGRAM.within(opened))
-    root_tables, roots = vocabulary, []
+    counted = (texts.mapInArrow(partial(sampler.count, wave=w), PARCELS) for w in Wave.all(waves))
+    stored = [scratch.keep(deliver(sampler.open_restaurants, counts)) for counts in counted]
+    contexts = reduce(DataFrame.union, stored)
+    words = scratch.keep(deliver(sampler.open_root, _CENSUS.within(contexts)))
+    unrepeated = scratch.keep(_BIGRAM.within(contexts))
+    corpus = totals(contexts.union(words))
+    vocabulary, roots = corpus["vocabulary"], []
+    root = Root(corpus["unrepeated"] + corpus["occupied"], tables=vocabulary, vocabulary=vocabulary)
     for sweep in range(prior.burn_in + prior.samples + 1):
         if sweep:
             mail = _DISH.within(contexts), _RATES.within(words)
-            reseated = deliver(partial(sampler.reseat_contexts, sweep=sweep), *mail)
-            contexts = scratch.replace(contexts, reseated)
-        customers = corpus.get("unrepeated", 0) + totals(contexts).get("occupied", 0)
-        root = Root(customers, root_tables, vocabulary)
+            contexts = scratch.keep(deliver(partial(sampler.reseat_contexts, sweep=sweep), *mail))
+            scratch.release(*stored)
+            stored = [contexts]
+            root = replace(root, customers=corpus["unrepeated"] + totals(contexts)["occupied"])
         mail = prior.entry.within(words), _TABLES.within(contexts)
         reseated = deliver(partial(sampler.reseat_root, sweep=sweep, root=root), *mail)
         words = scratch.replace(words, reseated)
-        root_tables = totals(words).get("occupied", 0)
-        roots.append(Root(customers, root_tables, vocabulary))
+        roots.append(root := replace(root, tables=totals(words)["occupied"]))
     samples = tuple(roots[-prior.samples :])
     return CorpusModel(
         words=prior.entry.within(words),
-        bigrams=unrepeated.union(_BIGRAM.within(contexts)),
-        predictor=_Predictor(prior, sampler.shards, corpus.get("tokens", 0), samples),
-        chunk_bytes=shard_bytes,
+        bigrams=unrepeated.union(scratch.replace(contexts, _BIGRAM.within(contexts))),
+        predictor=_Predictor(prior, sampler.shards, shard_bytes, corpus["tokens"], samples),
     )

@@ -5,6 +5,7 @@ corpus in shuffle space, so the records that one task sends to one shard travel
 A reply lists its records in the order in which they were asked for, and so needs no keys.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple
@@ -74,9 +75,37 @@ def subtotal(name: str, amount: int) -> pa.RecordBatch:
     return _parcels(name, [0], 0, pa.nulls(1, pa.binary()), int(amount))
 
 
-def totals(parcels: DataFrame) -> dict[str, int]:
+def totals(parcels: DataFrame) -> Counter[str]:
     """The sums of the subtotals by name."""
-    return dict(parcels.where("amount IS NOT NULL").groupBy("kind").sum("amount").collect())
+    sums = parcels.where("amount IS NOT NULL").groupBy("kind").sum("amount")
+    return Counter(dict(sums.collect()))
+
+
+def cells_as_parcels(rows: DataFrame) -> DataFrame:
+    """Each binary cell as a parcel to its row's ``shard``, of the kind that its column is named."""
+    return rows.unpivot("shard", None, "kind", "records").selectExpr(
+        "kind", "shard", "shard AS sender", "0L AS part", "records", "bigint(NULL) AS amount"
+    )
+
+
+class Wave(NamedTuple):
+    """A share of the shards. Handling the shares in turn needs only as much shuffle space."""
+
+    number: int
+    waves: int
+
+    @classmethod
+    def all(cls, waves: int) -> list["Wave"]:
+        """The waves that together cover every shard."""
+        return [cls(number, waves) for number in range(waves)]
+
+    def of_batch(self, parcels: pa.RecordBatch) -> pa.RecordBatch:
+        """This wave's parcels, inside a task."""
+        return parcels.filter(parcels["shard"].to_numpy() % self.waves == self.number)
+
+    def of_table(self, parcels: DataFrame) -> DataFrame:
+        """This wave's parcels of a table."""
+        return parcels.where(F.col("shard") % self.waves == self.number)
 
 
 class Inbox:
