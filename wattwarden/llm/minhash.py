@@ -6,22 +6,42 @@ Fast Similarity Search", on signatures that keep a few bits of each minimum.
 
 import hashlib
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wattwarden.llm.arrays import is_first, mix, odd_constants, to_binary
+from wattwarden.llm.arrays import (
+    bounds_of,
+    from_binary,
+    is_first,
+    mix,
+    odd_constants,
+    ranges,
+    to_binary,
+)
 from wattwarden.llm.words import Words
 
-SKETCHES = "doc_id long, n_shingles long, digest binary, buckets array<long>, signature binary"
+SKETCHES = (
+    "doc_id long, n_shingles long, digest binary, buckets array<long>, "
+    "signature binary, parity binary"
+)
 BATCH_HASHES = 64
 KEPT_BITS = 4
+_PARITY_BITS_PER_SHINGLE = 8
 _SHINGLES_AT_ONCE = 512
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    """A bitmap, a power of two wide, in which every shingle flips one bit."""
+    width = 1 << max((_PARITY_BITS_PER_SHINGLE * len(shingles)).bit_length(), 6)
+    flips = np.zeros(width, np.uint8)
+    np.add.at(flips, shingles % width, np.uint8(1))
+    return np.packbits(flips & 1).tobytes()
+
+
 @dataclass(frozen=True)
 class MinHash:
     """What counts as a near copy, and how surely it is found.
@@ -59,7 +79,7 @@ class MinHash:
         return sets
 
     def sketch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Rows of ``SKETCHES``: the set's size and digest, a bucket per band, and the signature."""
+        """Rows of ``SKETCHES``: a set's size and digest, its bucket per band, and two summaries."""
         sets = self.shingle_sets(batch["text"])
         factors = odd_constants(self.batches * BATCH_HASHES)
         short_factors = factors.astype(np.uint32)
@@ -81,6 +101,7 @@ class MinHash:
                 "digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
                 "buckets": buckets.cast(pa.list_(pa.int64())),
                 "signature": to_binary(planes.reshape(len(sets), -1)),
+                "parity": [_parity(shingles) for shingles in sets],
             }
         )
 
@@ -100,19 +121,55 @@ class MinHash:
         tails = (self.posterior(np.arange(size), size) for size in sizes)
         return [int((tail < self.miss_probability).sum()) for tail in tails]
 
-    def survivors(self, signatures: np.ndarray, sizes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """The columns of ``pairs``, two rows of places, that no batch of hashes prunes."""
-        signatures = signatures.reshape(-1, self.batches, KEPT_BITS)
-        both = sizes[pairs]
-        pairs = pairs[:, 100 * both.min(axis=0) >= self.percent * both.max(axis=0)]
-        matches = np.zeros(pairs.shape[1], np.int64)
-        for batch, least in enumerate(self.least_matches):
-            differing = signatures[pairs[0], batch] ^ signatures[pairs[1], batch]
-            matches += BATCH_HASHES - np.bitwise_count(np.bitwise_or.reduce(differing, axis=1))
-            pairs, matches = pairs[:, matches >= least], matches[matches >= least]
-        return pairs
-
     def are_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two whole shingle sets reach the threshold."""
         common = len(np.intersect1d(first, second, assume_unique=True))
         return 100 * common >= self.percent * (len(first) + len(second) - common)
+
+
+class Candidates:
+    """The tests on some documents' summaries. ``pairs`` are two rows of places among them."""
+
+    COLUMNS = ("n_shingles", "signature", "parity")
+
+    def __init__(self, minhash: MinHash, sizes: pa.Array, signatures: pa.Array, parities: pa.Array):
+        self.minhash, self.sizes = minhash, sizes.to_numpy()
+        self.signatures = from_binary(signatures, np.uint64).reshape(-1, minhash.batches, KEPT_BITS)
+        self.parities = from_binary(parities, np.uint64)
+        self.widths = pc.binary_length(parities).to_numpy() // 8
+        self.starts = bounds_of(self.widths)
+
+    def probable(self, pairs: np.ndarray) -> np.ndarray:
+        """The pairs that no batch of hashes prunes."""
+        matches = np.zeros(pairs.shape[1], np.int64)
+        for batch, least in enumerate(self.minhash.least_matches):
+            differing = self.signatures[pairs[0], batch] ^ self.signatures[pairs[1], batch]
+            matches += BATCH_HASHES - np.bitwise_count(reduce(np.bitwise_or, differing.T))
+            pairs, matches = pairs[:, matches >= least], matches[matches >= least]
+        return pairs
+
+    def survivors(self, pairs: np.ndarray) -> np.ndarray:
+        """The probable pairs, less those that their sizes or parities prove to differ too much.
+
+        No signature tells a pair just under the threshold from one just over it, and a family of
+        edited copies has very many of those. This spares fetching their texts, and loses no link.
+        """
+        pairs = self.probable(self._allowing(pairs, np.ptp(self.sizes[pairs], axis=0)))
+        return self._allowing(pairs, self._differing_bits(pairs)) if pairs.size else pairs
+
+    def _allowing(self, pairs: np.ndarray, unshared: np.ndarray) -> np.ndarray:
+        percent, total = self.minhash.percent, self.sizes[pairs].sum(axis=0)
+        return pairs[:, (100 + percent) * unshared <= (100 - percent) * total]
+
+    def _differing_bits(self, pairs: np.ndarray) -> np.ndarray:
+        """Each stands for an unshared shingle. The wider bitmap is folded onto the narrower."""
+        width = self.widths[pairs].min(axis=0)
+        bounds = bounds_of(width)
+        folded = np.zeros(bounds[-1], np.uint64)
+        for side in pairs:
+            folds = self.widths[side] // width
+            for fold in range(folds.max()):
+                count = np.where(fold < folds, width, 0)
+                part = self.parities[ranges(self.starts[side] + fold * width, count)]
+                folded[ranges(bounds[:-1], count)] ^= part
+        return np.add.reduceat(np.bitwise_count(folded), bounds[:-1], dtype=np.int64)

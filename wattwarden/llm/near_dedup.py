@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattwarden.llm.arrays import factorize, from_binary
+from wattwarden.llm.arrays import factorize
 from wattwarden.llm.components import connected_components
-from wattwarden.llm.minhash import SKETCHES, MinHash
+from wattwarden.llm.minhash import SKETCHES, Candidates, MinHash
 from wattwarden.llm.tables import Scratch, sieve, texts_of, whole_groups, with_group_totals
 from wattwarden.llm.words import in_slices
 from wattwarden.session import task_count
@@ -41,24 +41,21 @@ def _with_both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
 
 def _prune_pairs(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        signatures = from_binary(_stacked(batch, "signature"), np.uint64)
-        sizes = _stacked(batch, "n_shingles").to_numpy()
-        pairs = minhash.survivors(signatures, sizes, np.arange(len(sizes)).reshape(2, -1))
+        candidates = Candidates(minhash, *(_stacked(batch, name) for name in Candidates.COLUMNS))
+        pairs = candidates.survivors(np.arange(2 * len(batch)).reshape(2, -1))
         yield _pair_batch(_stacked(batch, "doc_id").to_numpy()[pairs])
 
 
 def _prune_tiles(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile"):
-        tile, side, label, ids, sizes = (
-            batch[name].to_numpy() for name in ("tile", "side", "label", "doc_id", "n_shingles")
-        )
-        signatures = from_binary(batch["signature"], np.uint64)
+        tile, side, label, ids = (batch[x].to_numpy() for x in ("tile", "side", "label", "doc_id"))
+        candidates = Candidates(minhash, *batch.select(Candidates.COLUMNS).columns)
         tile_end = np.searchsorted(tile, tile, side="right")
         rows, distance, found = np.arange(len(batch)), 1, [np.empty((2, 0), np.int64)]
         while len(rows := rows[rows + distance < tile_end[rows]]):
             pairs = np.stack([rows, rows + distance])
             is_due = (side[rows] == -side[pairs[1]]) & (label[rows] != label[pairs[1]])
-            found.append(minhash.survivors(signatures, sizes, pairs[:, is_due]))
+            found.append(candidates.survivors(pairs[:, is_due]))
             distance += 1
         yield _pair_batch(np.sort(ids[np.concatenate(found, axis=1)], axis=0))
 
@@ -79,7 +76,9 @@ def _open_buckets(labelled: DataFrame) -> DataFrame:
         .count()
         .groupBy("bucket")
         .agg(F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("total"))
-        .selectExpr("bucket", "top.label AS main", "top.count AS inside", "total - inside AS outside")
+        .selectExpr(
+            "bucket", "top.label AS main", "top.count AS inside", "total - top.count AS outside"
+        )
         .where("outside > 0")
     )
 
@@ -102,7 +101,7 @@ def _tiles(members: DataFrame, block_docs: int) -> DataFrame:
     side = F.signum(F.col("block") - F.col("partner")).cast("int")
     return (
         members.select("*", block.alias("block"), F.explode(partners).alias("partner"))
-        .select(tile.alias("tile"), side.alias("side"), "label", "doc_id", "n_shingles", "signature")
+        .select(tile.alias("tile"), side.alias("side"), "label", "doc_id", *Candidates.COLUMNS)
         .repartition(task_count(members.sparkSession), "tile")
         .sortWithinPartitions("tile")
     )
@@ -114,7 +113,7 @@ def _with_label(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, minhash: MinHash = MinHash(), block_docs: int = 128
+    docs: DataFrame, minhash: MinHash = MinHash(), block_docs: int = 512
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -126,9 +125,12 @@ def near_duplicates(
     """
     scratch = Scratch(docs.sparkSession, "near-dedup")
     texts = texts_of(docs)
-    sketches = scratch.keep(
-        texts.mapInArrow(lambda batches: map(minhash.sketch, in_slices(batches)), SKETCHES)
-    )
+
+    def sketched(rows: DataFrame, *columns: str) -> DataFrame:
+        full = rows.mapInArrow(lambda batches: map(minhash.sketch, in_slices(batches)), SKETCHES)
+        return scratch.keep(full.select("doc_id", *columns))
+
+    sketches = sketched(texts, "n_shingles", "digest", "buckets")
     worded = sketches.where("n_shingles > 0")
     equal = with_group_totals(worded, ["digest"], ["doc_id"], other_doc_id=F.min("doc_id"))
     copies = scratch.keep(equal.where("other_doc_id < doc_id").select("doc_id", "other_doc_id"))
@@ -138,7 +140,7 @@ def near_duplicates(
     pivot = F.min_by("doc_id", F.xxhash64("doc_id"))
     members = scratch.keep(with_group_totals(banded, ["bucket"], ["doc_id"], other_doc_id=pivot))
     contenders = scratch.keep(sieve(texts, members)[0])
-    signatures = sketches.select("doc_id", "n_shingles", "signature")
+    signatures = sketched(contenders, *Candidates.COLUMNS)
 
     def confirmed(survivors: DataFrame) -> DataFrame:
         pairs = _with_both_sides(survivors, contenders)
@@ -159,5 +161,5 @@ def near_duplicates(
         "doc_id", "n_shingles", "label AS component_id", "label = doc_id AS kept"
     )
     classes = scratch.keep(classes)
-    scratch.release(sketches, members, contenders, labelled)
+    scratch.release(sketches, members, contenders, signatures, labelled)
     return classes
