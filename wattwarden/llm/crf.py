@@ -4,7 +4,6 @@ Texts are chained end to end with a boundary state between them, so the transiti
 that state are the learned start and end weights, and one forward-backward pass serves a batch.
 """
 
-import string
 from dataclasses import dataclass
 from math import isqrt
 
@@ -13,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from wattwarden.llm.arrays import GOLDEN, factorize, ranges
-from wattwarden.llm.words import PUNCTUATION, WHITESPACE, Words, load_bytes
+from wattwarden.llm.words import Words, load_bytes, plain_words
 
 HASH_BITS = 16
 NGRAM_BYTES = (2, 3, 4)
@@ -21,11 +20,6 @@ AFFIX_BYTES = (4, 5, 6)
 _LOWEST_LOG_RATIO = -25.0
 
 
-def lettered_words(texts: pa.Array) -> Words:
-    """Lower-cased words without ASCII digits and punctuation, which belong to no language."""
-    return Words(pc.utf8_lower(texts), WHITESPACE + PUNCTUATION + string.digits.encode())
-
-
 class Features:
     """The affix, n-gram and lexicon features of some words, worked out once per distinct word."""
 
@@ -153,7 +147,7 @@ def fit_field(
     holds the ``lexicon_words`` commonest words of each language.
     """
     languages, run_labels = np.unique(np.array(run_languages, object), return_inverse=True)
-    words, boundary = lettered_words(runs), len(languages)
+    words, boundary = plain_words(runs), len(languages)
     labels, sequence = run_labels[words.text_index], words.text_index // runs_per_sequence
     lists = [_commonest(words.hashes[labels == label], lexicon_words) for label in range(boundary)]
     lexicon = np.unique(np.concatenate([np.empty(0, np.uint64), *lists]))

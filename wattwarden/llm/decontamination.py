@@ -11,14 +11,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattwarden.llm.arrays import odd_constants
 from wattwarden.llm.spans import covered, merge_spans, or_no_spans
 from wattwarden.llm.tables import Scratch, texts_of
-from wattwarden.llm.words import PUNCTUATION, WHITESPACE, Words, in_slices
+from wattwarden.llm.words import Words, in_slices, plain_words
 
 # The Bloom filter of the benchmark's seeds has 2**20 words of 64 bits, whatever the benchmark.
 FILTER_BITS = 20
@@ -38,10 +37,6 @@ def spaced_masks(window: int, substitutions: int) -> list[tuple[int, ...]]:
     ]
 
 
-def _words(batch: pa.RecordBatch) -> Words:
-    return Words(pc.utf8_lower(batch["text"]), WHITESPACE + PUNCTUATION)
-
-
 def _seeds(words: Words, window: int, substitutions: int) -> Iterator[np.ndarray]:
     """Per mask, the seed of the window at each word; valid where a whole window remains."""
     count = max(len(words) - window + 1, 0)
@@ -63,7 +58,7 @@ def _item_seeds(
     batches: Iterable[pa.RecordBatch], allowed: Mapping[int, int]
 ) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, 1 << 18):
-        words = _words(batch)
+        words = plain_words(batch["text"])
         own_window = np.minimum(words.counts, max(allowed))[words.text_index]
         for window, substitutions in allowed.items():
             places = np.flatnonzero((own_window == window) & (words.remaining >= window))
@@ -95,7 +90,7 @@ def _document_hits(
 ) -> Iterator[pa.RecordBatch]:
     is_used = bloom != 0
     for batch in in_slices(batches, 1 << 18):
-        words = _words(batch)
+        words = plain_words(batch["text"])
         for window, substitutions in allowed.items():
             found = [
                 (places := _passing(seeds, bloom, is_used), seeds[places].view(np.int64))

@@ -4,13 +4,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattwarden.llm.arrays import is_first
-from wattwarden.llm.crf import LanguageModel, fit_field, lettered_words
-from wattwarden.llm.tables import matching, one_per_id, salt_of, texts_of
-from wattwarden.llm.words import in_slices
+from wattwarden.llm.crf import LanguageModel, fit_field
+from wattwarden.llm.tables import matching, one_per_id, texts_of, with_group_totals
+from wattwarden.llm.words import in_slices, plain_words
 from wattwarden.session import materialize
 
 UNDETERMINED = "und"
@@ -26,20 +26,16 @@ def _has_letter() -> Column:
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """The ids of at most ``size`` documents, taken from the languages in turn, in hash order."""
-
-    def first_of(rows: DataFrame, *keys: Column | str) -> DataFrame:
-        turn = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "doc_id"))
-        return rows.withColumn("turn", turn).where(F.col("turn") <= size)
-
-    drawn = labelled.select("doc_id", "lang", F.xxhash64(F.lit("sample"), "doc_id").alias("draw"))
-    shortlist = first_of(drawn, "lang", salt_of("doc_id"))
-    return first_of(shortlist, "lang").orderBy("turn", "lang").limit(size).select("doc_id")
+    """The ids of at most ``size`` documents, about equally many of each language."""
+    counted = with_group_totals(labelled.select("doc_id", "lang"), ["lang"], ["doc_id"], at_least=1)
+    draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(2**53)) / 2**53
+    # A uniform draw times the size of the language is about the document's rank within it.
+    return counted.orderBy(draw * F.col("group_size"), "doc_id").limit(size).select("doc_id")
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
-        words, runs = lettered_words(batch["text"]), []
+        words, runs = plain_words(batch["text"]), []
         for row, doc in enumerate(batch.select(["doc_id", "lang"]).to_pylist()):
             random = np.random.default_rng(doc["doc_id"] % 2**64)
             first, stop = words.bounds[row : row + 2]
@@ -68,7 +64,7 @@ def fit_language_model(docs: DataFrame, sample_docs: int = 1600) -> LanguageMode
 
 
 def _label(batch: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
-    words = lettered_words(batch["text"])
+    words = plain_words(batch["text"])
     marginals, names = model.marginals(words), pa.array([*model.languages, UNDETERMINED])
     shares = np.array([np.bincount(words.text_index, row, len(batch)) for row in marginals])
     shares = np.minimum(shares / np.maximum(words.counts, 1), 1)

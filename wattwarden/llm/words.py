@@ -93,3 +93,8 @@ class Words:
         origins = self.text_starts[text_index]
         skipped = np.searchsorted(trailing, places) - np.searchsorted(trailing, origins)
         return places - origins - skipped
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The texts' words in lower case, split at ASCII punctuation as well as at white space."""
+    return Words(pc.utf8_lower(texts), WHITESPACE + PUNCTUATION)
