@@ -355,7 +355,7 @@ class CorpusModel:
         ``n_known`` counts the tokens seen in training. A null or empty text is just the end token.
         Other odd rows are treated as the package describes.
 
-        Bigrams are looked up in ``waves``, which bounds the shuffle space and changes no result.
+        The two large shuffles run in ``waves``, which bounds their space and changes no result.
         """
         scratch, predictor = Scratch(docs.sparkSession, "scores"), self.predictor
         chunks = scratch.keep(texts_of(docs).mapInArrow(predictor.encode, _CHUNKS))
@@ -365,7 +365,9 @@ class CorpusModel:
             questions = chunks.mapInArrow(partial(predictor.ask_bigrams, wave=wave), PARCELS)
             answered = deliver(predictor.answer_bigrams, questions, wave.of_table(self.bigrams))
             answers.append(scratch.keep(answered))
-        scores = scratch.keep(gather(predictor.score, SCORES, cells_as_parcels(chunks), *answers))
+        mail = reduce(DataFrame.union, answers, cells_as_parcels(chunks))
+        scored = (gather(predictor.score, SCORES, wave.of_table(mail)) for wave in Wave.all(waves))
+        scores = reduce(DataFrame.union, map(scratch.keep, scored))
         scratch.release(chunks, *answers)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 

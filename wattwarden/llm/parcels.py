@@ -105,7 +105,7 @@ class Wave(NamedTuple):
 
     def of_table(self, parcels: DataFrame) -> DataFrame:
         """This wave's parcels of a table."""
-        return parcels.where(F.col("shard") % self.waves == self.number)
+        return parcels.where(F.pmod("shard", F.lit(self.waves)) == self.number)
 
 
 class Inbox:
