@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -67,3 +68,9 @@ def from_binary(cells: pa.Array, dtype) -> np.ndarray:
     _, offsets, data = cells.buffers()
     first, last = np.frombuffer(offsets, np.int64)[[cells.offset, cells.offset + len(cells)]]
     return np.frombuffer(data.slice(first, last - first), dtype)
+
+
+def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each key; zeros for keys that are not ``known``."""
+    places = pc.index_in(pa.array(keys), pa.array(known)).fill_null(len(known))
+    return np.append(values, np.zeros(1, values.dtype)).take(places.to_numpy())

@@ -4,274 +4,37 @@ Every word is the context of one restaurant, whose customers are the words that
 its tables is a customer of the root restaurant, the parent that all contexts share; the root draws
 from a uniform vocabulary with one more slot for unknown words. The end token is also the context of
 a text's first word.
-
-Bigrams are sharded by their own hash and words by theirs, and every task counts before it sends, so
-a frequent word or bigram weighs no more than a rare one. A Gibbs sweep has two shuffles: bigram
-shards reseat their dishes and report their tables by word; word shards reseat the root and reply
-with the rates of the next draw. The parent's probabilities are drawn from the Dirichlet form of its
-posterior, with the root's total of tables one sweep old.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwarden.llm.arrays import (
-    GOLDEN,
-    bounds_of,
-    factorize,
-    from_binary,
-    is_first,
-    mix,
-    to_binary,
-)
+from wattwarden.llm.arrays import bounds_of, is_first, look_up
+from wattwarden.llm.bigrams import BIGRAM, CHUNKS, Chunk, PitmanYor, Root, bigram_key
+from wattwarden.llm.gibbs import run_chain
 from wattwarden.llm.parcels import (
     PARCELS,
     Inbox,
-    Kind,
+    Mail,
     Wave,
     cells_as_parcels,
     deliver,
     gather,
     kind,
-    subtotal,
-    totals,
+    shard_of,
 )
-from wattwarden.llm.seating import draw_tables
 from wattwarden.llm.tables import Scratch, texts_of
-from wattwarden.llm.words import Words, in_slices
+from wattwarden.llm.words import in_slices
 
-END = 0
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-Mail = Iterator[pa.RecordBatch]
-
-# While fitting. A bigram seen once has one table for good, so only repeated ones are reseated.
-_COUNT = kind("count", context="u8", word="u8", count="u4")
-_CENSUS = kind("census", word="u8", count="i8", as_context="u4", as_dish="u4")
-_DISH = kind("dish", context="u8", word="u8", customers="i8", weight="f8")
-_TABLES = kind("tables", word="u8", as_context="i8", as_dish="i8")
-_RATES = kind("rates", as_context="f4", as_dish="f4")
-# In the model and while scoring. A weight is the mean of customers less discounted tables.
-_BIGRAM = kind("bigram", key="u8", weight="f4")
 _QUESTION = kind("question", key="u8")
 _WEIGHT = kind("weight", weight="f4")
-_DOCUMENT = kind("documents", doc_id="i8", tokens="i8")
-_CHUNK_PARTS = (_DOCUMENT, Kind("vocabulary", np.dtype("u8")), Kind("codes", np.dtype("i4")))
-_CHUNKS = "shard long, documents binary, vocabulary binary, codes binary"
-
-
-@dataclass(frozen=True)
-class PitmanYor:
-    """The prior of the context restaurants and of the root, and the length of the Gibbs chain."""
-
-    discount: float = 0.8
-    strength: float = 20.0
-    root_discount: float = 0.6
-    root_strength: float = 20.0
-    burn_in: int = 2
-    samples: int = 3
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (0 < self.discount < 1 and 0 < self.root_discount < 1):
-            raise ValueError("discounts must lie between 0 and 1")
-        if min(self.strength, self.root_strength) <= 0 or self.burn_in < 0 or self.samples < 1:
-            raise ValueError("strengths and samples must be positive")
-
-    @property
-    def profile(self) -> Kind:
-        """A word's count and, per sample, its restaurant's tables and its weight in the root."""
-        per_sample = ("f4", (self.samples,))
-        return kind("profile", count="i8", tables=per_sample, weight=per_sample)
-
-    @property
-    def entry(self) -> Kind:
-        """A word, the tables that it has from unrepeated bigrams, and its profile."""
-        return kind("entry", word="u8", as_context="i8", as_dish="i8", profile=self.profile.dtype)
-
-
-def _key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(context * GOLDEN + word)
-
-
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (keys % shards).astype(np.min_scalar_type(shards))
-
-
-def _sums(codes: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(codes, values, size).astype(np.int64)
-
-
-def _look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of each key; zeros for keys that are not ``known``."""
-    places = pc.index_in(pa.array(keys), pa.array(known)).fill_null(len(known))
-    return np.append(values, np.zeros(1, values.dtype)).take(places.to_numpy())
-
-
-@dataclass(frozen=True)
-class _Chunk:
-    """Some documents as codes into their own vocabulary, each closed by the end token."""
-
-    documents: np.ndarray
-    vocabulary: np.ndarray
-    codes: np.ndarray
-
-    @classmethod
-    def of_texts(cls, batch: pa.RecordBatch) -> "_Chunk":
-        tokens, counts = [], []
-        for part in in_slices([batch]):
-            words = Words(pc.ascii_lower(part["text"]))
-            tokens.append(np.insert(words.hashes, words.bounds[1:], END))
-            counts.append(words.counts + 1)
-        tokens = np.concatenate(tokens)
-        codes, places = factorize(tokens)
-        documents = _DOCUMENT.records(batch["doc_id"].to_numpy(), np.concatenate(counts))
-        return cls(documents, tokens[places], codes)
-
-    @classmethod
-    def of_rows(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["_Chunk"]:
-        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            yield cls(*(from_binary(row[part.name], part.dtype) for part in _CHUNK_PARTS))
-
-    @property
-    def name(self) -> int:
-        return int(self.documents["doc_id"][0])
-
-    def as_row(self) -> pa.RecordBatch:
-        cells = {part.name: to_binary(getattr(self, part.name)[None]) for part in _CHUNK_PARTS}
-        return pa.record_batch({"shard": [self.name], **cells})
-
-    def bigrams(self) -> np.ndarray:
-        """For each token, its context's code and its own in one number."""
-        return np.roll(self.codes, 1).astype(np.int64) << 32 | self.codes
-
-    def words_of(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.vocabulary[bigrams >> 32], self.vocabulary[bigrams & 0xFFFFFFFF]
-
-
-@dataclass(frozen=True)
-class _Sampler:
-    """What the shards do while fitting. Draws are seeded by shard and sweep, so tasks can rerun."""
-
-    prior: PitmanYor
-    shards: int
-    chunk_bytes: int
-
-    def _random(self, inbox: Inbox, sweep: int, level: int) -> np.random.Generator:
-        return np.random.default_rng([self.prior.seed, inbox.shard, sweep, level])
-
-    def _by_word(self, what: Kind, records: np.ndarray, inbox: Inbox) -> pa.RecordBatch:
-        return what.post(records, _shard_of(records["word"], self.shards), inbox.shard)
-
-    def count(self, batches: Iterable[pa.RecordBatch], wave: Wave) -> Mail:
-        for chunk in map(_Chunk.of_texts, in_slices(batches, self.chunk_bytes)):
-            bigrams, counts = np.unique(chunk.bigrams(), return_counts=True)
-            words = chunk.words_of(bigrams)
-            shards = _shard_of(_key(*words), self.shards)
-            yield wave.of_batch(_COUNT.post(_COUNT.records(*words, counts), shards, chunk.name))
-
-    def open_restaurants(self, inbox: Inbox) -> Mail:
-        """Add up a shard's bigram counts, and give the repeated ones a first seating."""
-        counts = inbox.read(_COUNT)
-        keys = _key(counts["context"], counts["word"])
-        order = np.argsort(keys)
-        firsts = np.flatnonzero(is_first(keys[order]))
-        customers = np.add.reduceat(counts["count"][order], firsts, dtype=np.int64)
-        keys, bigrams, once = keys[order[firsts]], counts.take(order[firsts]), customers == 1
-        yield _BIGRAM.post(_BIGRAM.records(keys[once], 1 - self.prior.discount), inbox.shard, 0)
-        words, contexts, dishes = _incidence(bigrams)
-        sums = ((dishes, customers), (contexts, once), (dishes, once))
-        census = _CENSUS.records(words, *(_sums(*each, len(words)) for each in sums))
-        yield self._by_word(_CENSUS, census, inbox)
-        bigrams, customers = bigrams[~once], customers[~once]
-        seated = _DISH.records(bigrams["context"], bigrams["word"], customers, 0)
-        tables = np.ceil(customers**self.prior.discount).astype(np.int64)
-        yield from self._report(inbox, seated, tables, *_incidence(seated))
-        yield subtotal("tokens", customers.sum() + once.sum())
-        yield subtotal("unrepeated", once.sum())
-
-    def _report(self, inbox: Inbox, seated, tables, words, contexts, dishes) -> Mail:
-        yield _DISH.post(seated, inbox.shard, inbox.shard)
-        sums = (_sums(codes, tables, len(words)) for codes in (contexts, dishes))
-        yield self._by_word(_TABLES, _TABLES.records(words, *sums), inbox)
-        yield subtotal("occupied", tables.sum())
-
-    def open_root(self, inbox: Inbox) -> Mail:
-        """Add up what the bigram shards know of a shard's words."""
-        census = inbox.read(_CENSUS)
-        words, codes = np.unique(census["word"], return_inverse=True)
-        entries = np.zeros(len(words), self.prior.entry.dtype)
-        entries["word"] = words
-        entries["profile"]["count"] = _sums(codes, census["count"], len(words))
-        for role in ("as_context", "as_dish"):
-            entries[role] = _sums(codes, census[role], len(words))
-        yield self.prior.entry.post(entries, inbox.shard, inbox.shard)
-        yield subtotal("vocabulary", len(words))
-
-    def reseat_root(self, inbox: Inbox, sweep: int, root: "Root") -> Mail:
-        prior, random = self.prior, self._random(inbox, sweep, level=0)
-        entries, reports = inbox.read(prior.entry).copy(), inbox.read(_TABLES)
-        codes = _look_up(reports["word"], entries["word"], np.arange(len(entries)))
-        context_tables, customers = (
-            entries[role] + _sums(codes, reports[role], len(entries))
-            for role in ("as_context", "as_dish")
-        )
-        shared = np.random.default_rng([prior.seed, sweep])
-        opening = shared.gamma(prior.root_strength / prior.root_discount + root.tables)
-        rate = np.full(len(entries), prior.root_discount * opening / (root.vocabulary + 1))
-        tables = draw_tables(customers, rate, prior.root_discount, random)
-        weight = customers - prior.root_discount * tables
-        if (sample := sweep - prior.burn_in - 1) >= 0:
-            entries["profile"]["tables"][:, sample] = context_tables
-            entries["profile"]["weight"][:, sample] = weight
-        total_weight = prior.root_strength + root.customers
-        rates = _RATES.records(
-            prior.discount * random.gamma(prior.strength / prior.discount + context_tables),
-            random.gamma(weight + root.unseen_weight(prior)) / total_weight,
-        )
-        yield prior.entry.post(entries, inbox.shard, inbox.shard)
-        yield _RATES.post(rates[codes], inbox.senders(_TABLES), inbox.shard)
-        yield subtotal("occupied", tables.sum())
-
-    def reseat_contexts(self, inbox: Inbox, sweep: int) -> Mail:
-        prior, seated = self.prior, inbox.read(_DISH).copy()
-        words, contexts, dishes = _incidence(seated)
-        rates = inbox.replies(_RATES, _shard_of(words, self.shards))
-        rate = rates["as_context"][contexts] * rates["as_dish"][dishes]
-        random = self._random(inbox, sweep, level=1)
-        tables = draw_tables(seated["customers"], rate, prior.discount, random)
-        if sweep > prior.burn_in:
-            seated["weight"] += (seated["customers"] - prior.discount * tables) / prior.samples
-        yield from self._report(inbox, seated, tables, words, contexts, dishes)
-        if sweep == prior.burn_in + prior.samples:
-            keys = _key(seated["context"], seated["word"])
-            yield _BIGRAM.post(_BIGRAM.records(keys, seated["weight"]), inbox.shard, 1)
-
-
-def _incidence(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of some bigrams, and which of them is each one's context and word."""
-    both = np.concatenate([bigrams["context"], bigrams["word"]])
-    codes, places = factorize(both)
-    return both[places], codes[: len(bigrams)], codes[len(bigrams) :]
-
-
-@dataclass(frozen=True)
-class Root:
-    """The totals of the root restaurant in one state of the chain."""
-
-    customers: int
-    tables: int
-    vocabulary: int
-
-    def unseen_weight(self, prior: PitmanYor) -> float:
-        """What the uniform base adds to the weight of every word."""
-        return (prior.root_strength + prior.root_discount * self.tables) / (self.vocabulary + 1)
 
 
 @dataclass(frozen=True)
@@ -285,34 +48,34 @@ class _Predictor:
     roots: tuple[Root, ...]
 
     def encode(self, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_Chunk.of_texts(batch).as_row() for batch in in_slices(texts, self.chunk_bytes))
+        return (Chunk.of_texts(batch).as_row() for batch in in_slices(texts, self.chunk_bytes))
 
     def ask_words(self, chunks: Iterable[pa.RecordBatch]) -> Mail:
-        for chunk in _Chunk.of_rows(chunks):
+        for chunk in Chunk.of_rows(chunks):
             words = chunk.vocabulary
-            yield _QUESTION.post(words, _shard_of(words, self.shards), chunk.name)
+            yield _QUESTION.post(words, shard_of(words, self.shards), chunk.name)
 
     def ask_bigrams(self, chunks: Iterable[pa.RecordBatch], wave: Wave) -> Mail:
-        for chunk in _Chunk.of_rows(chunks):
+        for chunk in Chunk.of_rows(chunks):
             bigrams = np.sort(chunk.bigrams())
-            keys = _key(*chunk.words_of(bigrams[is_first(bigrams)]))
-            yield wave.of_batch(_QUESTION.post(keys, _shard_of(keys, self.shards), chunk.name))
+            keys = bigram_key(*chunk.words_of(bigrams[is_first(bigrams)]))
+            yield wave.of_batch(_QUESTION.post(keys, shard_of(keys, self.shards), chunk.name))
 
     def answer_words(self, inbox: Inbox) -> Mail:
         entries = inbox.read(self.prior.entry)
-        profiles = _look_up(inbox.read(_QUESTION)["key"], entries["word"], entries["profile"])
+        profiles = look_up(inbox.read(_QUESTION)["key"], entries["word"], entries["profile"])
         yield self.prior.profile.post(profiles, inbox.senders(_QUESTION), inbox.shard)
 
     def answer_bigrams(self, inbox: Inbox) -> Mail:
-        bigrams = inbox.read(_BIGRAM)
-        weights = _look_up(inbox.read(_QUESTION)["key"], bigrams["key"], bigrams["weight"])
+        bigrams = inbox.read(BIGRAM)
+        weights = look_up(inbox.read(_QUESTION)["key"], bigrams["key"], bigrams["weight"])
         yield _WEIGHT.post(weights, inbox.senders(_QUESTION), inbox.shard)
 
     def score(self, inbox: Inbox) -> pa.Table:
-        prior, chunk = self.prior, _Chunk(*map(inbox.read, _CHUNK_PARTS))
-        profiles = inbox.replies(prior.profile, _shard_of(chunk.vocabulary, self.shards))
+        prior, chunk = self.prior, Chunk.of_inbox(inbox)
+        profiles = inbox.replies(prior.profile, shard_of(chunk.vocabulary, self.shards))
         bigrams, of_token = np.unique(chunk.bigrams(), return_inverse=True)
-        asked = _shard_of(_key(*chunk.words_of(bigrams)), self.shards)
+        asked = shard_of(bigram_key(*chunk.words_of(bigrams)), self.shards)
         mass = inbox.replies(_WEIGHT, asked)["weight"].astype(np.float64)
         contexts, words, counts = bigrams >> 32, bigrams & 0xFFFFFFFF, profiles["count"].copy()
         samples = (profiles[name].T.astype(np.float64) for name in ("weight", "tables"))
@@ -358,7 +121,7 @@ class CorpusModel:
         The two large shuffles run in ``waves``, which bounds their space and changes no result.
         """
         scratch, predictor = Scratch(docs.sparkSession, "scores"), self.predictor
-        chunks = scratch.keep(texts_of(docs).mapInArrow(predictor.encode, _CHUNKS))
+        chunks = scratch.keep(texts_of(docs).mapInArrow(predictor.encode, CHUNKS))
         questions = chunks.mapInArrow(predictor.ask_words, PARCELS)
         answers = [scratch.keep(deliver(predictor.answer_words, questions, self.words))]
         for wave in Wave.all(waves):
@@ -382,32 +145,7 @@ def fit_corpus_model(
     ``shard_bytes`` and the seed, not on the partitioning. Without documents, every token is the
     unknown word and has probability 1.
     """
-    scratch = Scratch(docs.sparkSession, "corpus-model")
     texts = texts_of(docs)
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    sampler = _Sampler(prior, size // shard_bytes + 1, shard_bytes)
-    counted = (texts.mapInArrow(partial(sampler.count, wave=w), PARCELS) for w in Wave.all(waves))
-    stored = [scratch.keep(deliver(sampler.open_restaurants, counts)) for counts in counted]
-    contexts = reduce(DataFrame.union, stored)
-    words = scratch.keep(deliver(sampler.open_root, _CENSUS.within(contexts)))
-    unrepeated = scratch.keep(_BIGRAM.within(contexts))
-    corpus = totals(contexts.union(words))
-    vocabulary, roots = corpus["vocabulary"], []
-    root = Root(corpus["unrepeated"] + corpus["occupied"], tables=vocabulary, vocabulary=vocabulary)
-    for sweep in range(prior.burn_in + prior.samples + 1):
-        if sweep:
-            mail = _DISH.within(contexts), _RATES.within(words)
-            contexts = scratch.keep(deliver(partial(sampler.reseat_contexts, sweep=sweep), *mail))
-            scratch.release(*stored)
-            stored = [contexts]
-            root = replace(root, customers=corpus["unrepeated"] + totals(contexts)["occupied"])
-        mail = prior.entry.within(words), _TABLES.within(contexts)
-        reseated = deliver(partial(sampler.reseat_root, sweep=sweep, root=root), *mail)
-        words = scratch.replace(words, reseated)
-        roots.append(root := replace(root, tables=totals(words)["occupied"]))
-    samples = tuple(roots[-prior.samples :])
-    return CorpusModel(
-        words=prior.entry.within(words),
-        bigrams=unrepeated.union(scratch.replace(contexts, _BIGRAM.within(contexts))),
-        predictor=_Predictor(prior, sampler.shards, shard_bytes, corpus["tokens"], samples),
-    )
+    shards = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // shard_bytes + 1
+    words, bigrams, tokens, roots = run_chain(texts, prior, shards, shard_bytes, waves)
+    return CorpusModel(words, bigrams, _Predictor(prior, shards, shard_bytes, tokens, roots))

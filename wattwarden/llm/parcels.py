@@ -6,7 +6,7 @@ A reply lists its records in the order in which they were asked for, and so need
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,6 +20,12 @@ from wattwarden.llm.arrays import from_binary, is_first, to_binary
 
 PARCELS = "kind string, shard long, sender long, part long, records binary, amount long"
 PARCEL_BYTES = 1 << 13
+Mail = Iterator[pa.RecordBatch]
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that owns each fingerprint."""
+    return (keys % shards).astype(np.min_scalar_type(shards))
 
 
 class Kind(NamedTuple):
