@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwarden.llm.arrays import bounds_of, from_binary, odd_constants, to_binary
+from wattwarden.llm.arrays import bounds_of, from_binary, is_first, odd_constants, to_binary
 from wattwarden.llm.spans import SPANS, covered, cut_spans, merge_spans, or_no_spans
 from wattwarden.llm.tables import (
     Scratch,
@@ -30,16 +30,16 @@ from wattwarden.llm.words import Words, in_slices
 from wattwarden.session import task_count
 
 _ANCHORS = "doc_id long, position long, head long"
-_SUFFIXES = f"{_ANCHORS}, remaining long, parts long, context binary"
+_SUFFIXES = f"{_ANCHORS}, first_lead long, last_lead long, parts long, context binary"
 _PASSAGES = "doc_id long, start long, end long, is_copy boolean, fingerprint long"
 
 
-def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of the ``width`` values from each one on."""
-    values, reach = values.copy(), 1
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Replace each value by the least of the ``width`` values from it on."""
+    reach = 1
     while reach < width:
         step = min(reach, width - reach)
-        values[:-step] = choose(values[:-step], values[step:])
+        values[:-step] = np.minimum(values[:-step], values[step:])
         reach += step
     return values
 
@@ -71,29 +71,37 @@ class _SparseIndex:
         """How far a passage can extend beyond its head, on either side."""
         return self.min_words - self.head_words
 
+    def _minimisers(self, words: Words) -> tuple[np.ndarray, ...]:
+        """Their places and heads, and the least and greatest lead of the passages that chose each.
+
+        A passage's lead is its number of words before the head. It takes the first of equal heads.
+        """
+        heads = words.run_hashes(self.head_words)
+        ranked = heads << 32 | np.arange(len(words), dtype=np.uint64)
+        starts = np.flatnonzero(words.remaining >= self.min_words)
+        chosen = _sliding_minimum(ranked, self.reach + 1)[starts].astype(np.uint32)
+        firsts = np.flatnonzero(is_first(chosen))
+        places, lasts = chosen[firsts].astype(np.int64), np.append(firsts, len(starts))[1:] - 1
+        return places, heads[places].view(np.int64), places - starts[lasts], places - starts[firsts]
+
     def anchors(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The minimisers of some texts."""
         words = Words(batch["text"])
-        heads = words.run_hashes(self.head_words)
-        rank = heads.astype(np.uint32) | 1
-        lowest = _sliding(np.minimum, rank, self.reach + 1)
-        lowest[words.remaining < self.min_words] = 0
-        places = np.flatnonzero(_sliding(np.maximum, lowest[::-1], self.reach + 1)[::-1] == rank)
+        places, heads, _, _ = self._minimisers(words)
         rows = words.text_index[places]
         return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "position": places - words.bounds[rows],
-                "head": heads[places].view(np.int64),
-            }
+            [batch["doc_id"].take(rows), places - words.bounds[rows], heads],
+            ["doc_id", "position", "head"],
         )
 
     def suffixes(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The texts' ``anchors``, each with the words in reach on both sides of its head."""
         words = Words(batch["text"])
         rows = pc.list_parent_indices(batch["anchors"]).to_numpy()
-        position, head, parts = batch["anchors"].flatten().flatten()
+        position, parts = batch["anchors"].flatten().flatten()
         places = words.bounds[rows] + position.to_numpy()
+        all_places, *details = self._minimisers(words)
+        head, first_lead, last_lead = (x[all_places.searchsorted(places)] for x in details)
         outward = np.arange(self.reach)
         around = places[:, None] + np.concatenate([-1 - outward, self.head_words + outward])
         return pa.record_batch(
@@ -101,7 +109,8 @@ class _SparseIndex:
                 "doc_id": batch["doc_id"].take(rows),
                 "position": position,
                 "head": head,
-                "remaining": words.remaining[places],
+                "first_lead": first_lead,
+                "last_lead": last_lead,
                 "parts": parts,
                 "context": to_binary(words.hashes.astype(np.uint32).take(around, mode="clip")),
             }
@@ -116,27 +125,29 @@ class _SparseIndex:
             yield from self._passages(batch)
 
     def _passages(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        names = ("run", "doc_id", "position", "head", "remaining", "parts")
-        run, ids, position, head, remaining, parts = (batch[name].to_numpy() for name in names)
+        run, ids, position, head, first_lead, last_lead, parts = (
+            batch[name].to_numpy()
+            for name in ("run", "doc_id", "position", "head", "first_lead", "last_lead", "parts")
+        )
         before, after = np.hsplit(from_binary(batch["context"], np.uint32).reshape(len(ids), -1), 2)
         # Row n of these matrices is about the passage that starts n words before each head.
         classes = _match_classes(run, before) * len(ids) + _match_classes(run, after)[::-1]
         repeats, copies = np.zeros((2, *classes.shape), bool)
         factors = odd_constants(self.reach + 1).view(np.int64)
 
-        def rows_of(chosen, first_lead, last_lead, is_copy, prints=None) -> pa.RecordBatch:
+        def rows_of(chosen, least_lead, most_lead, is_copy, prints=None) -> pa.RecordBatch:
             return pa.record_batch(
                 {
                     "doc_id": ids[chosen],
-                    "start": position[chosen] - last_lead,
-                    "end": position[chosen] - first_lead + self.min_words,
+                    "start": position[chosen] - most_lead,
+                    "end": position[chosen] - least_lead + self.min_words,
                     "is_copy": np.full(len(chosen), is_copy),
                     "fingerprint": pa.nulls(len(chosen), pa.int64()) if prints is None else prints,
                 }
             )
 
         for lead, numbers in enumerate(classes):
-            fits = np.flatnonzero((position >= lead) & (remaining >= self.min_words - lead))
+            fits = np.flatnonzero((first_lead <= lead) & (lead <= last_lead))
             groups = np.unique_all(numbers[fits])
             earliest = fits[groups.indices]
             repeats[lead, fits] = copies[lead, fits] = groups.counts[groups.inverse_indices] > 1
@@ -160,7 +171,8 @@ def _cut_words(texts: pa.Array, word_spans: pa.Array) -> pa.Array:
         first, stop = (words.bounds[rows] + x.to_numpy() for x in batch["cuts"].flatten().flatten())
         following = np.append(words.starts, len(words.data))[stop]
         edges = [words.starts[first], np.minimum(following, words.text_starts[rows + 1] - 1)]
-        cuts = pa.StructArray.from_arrays(words.code_points(np.stack(edges), rows), ["start", "end"])
+        edges = words.code_points(np.stack(edges), rows)
+        cuts = pa.StructArray.from_arrays(edges, ["start", "end"])
         offsets = bounds_of(pc.list_value_length(batch["cuts"]).to_numpy()).astype(np.int32)
         converted.append(pa.ListArray.from_arrays(offsets, cuts))
     spans = pa.concat_arrays(converted)
@@ -205,7 +217,7 @@ def remove_repeated_passages(
     recurring = scratch.keep(
         with_group_totals(anchors, ["head"], ["doc_id", "position"])
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("position", "head", parts)).alias("anchors"))
+        .agg(F.collect_list(F.struct("position", parts)).alias("anchors"))
     )
     scratch.release(anchors)
     part = F.pmod(F.xxhash64("doc_id", "position"), "parts")
