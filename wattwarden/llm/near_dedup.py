@@ -35,8 +35,13 @@ def _stacked(batch: pa.RecordBatch, column: str) -> pa.Array:
 
 
 def _with_both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
+    """Add both documents' ``details``; adaptive execution splits the pairs of a busy pivot.
+
+    Details grow with the corpus and are never broadcast. That also keeps the Python steps before
+    and after these joins in separate tasks, each of which then needs only one worker.
+    """
     others = details.toDF(*(f"other_{name}" for name in details.columns))
-    return pairs.join(others, "other_doc_id").join(details, "doc_id")
+    return pairs.join(others.hint("merge"), "other_doc_id").join(details.hint("merge"), "doc_id")
 
 
 def _prune_pairs(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
