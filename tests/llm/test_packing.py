@@ -45,10 +45,12 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts():
     assert not splits_at_spaces((folder / "word_bpe_49k.json").read_text())
     parts = [*" " * 6, *"\n\t\x1c\x85\xa0 　'sé1.<😀", "the", "'ll", "<|endoftext|>"]
     draw = random.Random(0)
-    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(3000)]
-    ids, bounds = WordEncoder(definition).encode(pa.array(texts))
-    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
-    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [x.ids for x in whole]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5000)]
+    encoder, tokenizer = WordEncoder(definition), Tokenizer.from_str(definition)
+    for batch in (texts[:2000], [""], texts, texts[:10]):
+        ids, bounds = encoder.encode(pa.array(batch))
+        whole = tokenizer.encode_batch(batch, add_special_tokens=False)
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [x.ids for x in whole]
 
 
 def filled_sequences(pieces: list[dict]) -> list[int]:

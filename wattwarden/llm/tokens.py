@@ -20,10 +20,11 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 # The first bytes of the white-space characters beyond ASCII, in UTF-8.
 _MAY_OPEN_WHITESPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 128
+_REMEMBERED_WORDS = 1_000_000
 
 
 def splits_at_spaces(definition: str) -> bool:
-    """Whether a tokenizer starts afresh at every space that comes before a visible character.
+    """Whether a tokenizer starts afresh at each space or line feed before a visible character.
 
     That holds for plain byte-level BPE, unless an added token starts there or takes in spaces.
     """
@@ -75,29 +76,50 @@ class WordEncoder(Encoder):
         for number, added in self.tokenizer.get_added_tokens_decoder().items():
             self.token_bytes[number] = len(added.content.encode())
             self.opens_word[added.content.encode()[0]] = False
+        self._forget()
 
-    def _fresh_starts(self, data: np.ndarray) -> np.ndarray:
-        marks, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == ord(" "))
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def _fresh_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Marks the spaces before a visible character of the same text."""
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        marks = np.zeros(len(data) + 1, bool)
         marks[spaces] = self.opens_word[data[spaces + 1]]
+        marks[bounds - 1] = False
         return marks
 
     def _encode_in_runs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call, and tell their ids apart by the bytes that they cover."""
         data, bounds = _bytes_of(words)
-        opens_run = ~self._fresh_starts(data)[bounds]
+        opens_run = ~self._fresh_starts(data, bounds)[bounds]
         opens_run[::_WORDS_PER_CALL] = True
         ids, _ = super().encode(_slices(data, bounds[opens_run]))
         return ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the known ones, after adding those that are new."""
+        if len(self.known) > _REMEMBERED_WORDS:
+            self._forget()
+        places = pc.index_in(words, self.known).fill_null(-1).to_numpy().astype(np.int64)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.known) + np.arange(len(new))
+        ids, bounds = self._encode_in_runs(new)
+        self.bounds = np.concatenate([self.bounds, len(self.ids) + bounds[1:]])
+        self.known, self.ids = pa.concat_arrays([self.known, new]), np.concatenate([self.ids, ids])
+        return places
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = _bytes_of(texts)
-        is_cut = self._fresh_starts(data)
+        is_cut = self._fresh_starts(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = _slices(data, cuts).dictionary_encode()
-        (ids, bounds), codes = self._encode_in_runs(words.dictionary), words.indices.to_numpy()
-        sizes = np.diff(bounds)[codes]
-        return ids[ranges(bounds[codes], sizes)], bounds_of(sizes)[cuts.searchsorted(text_bounds)]
+        places = self._learn(words.dictionary)[words.indices.to_numpy()]
+        sizes = np.diff(self.bounds)[places]
+        ids = self.ids[ranges(self.bounds[places], sizes)]
+        return ids, bounds_of(sizes)[cuts.searchsorted(text_bounds)]
 
 
 def piece_lengths(tokens: int, capacity: int, finest: int) -> list[int]:
@@ -117,7 +139,7 @@ def piece_lengths(tokens: int, capacity: int, finest: int) -> list[int]:
 def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int, finest: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, 1 << 23):
+    for batch in in_slices(batches, 1 << 22):
         ids, bounds = encoder.encode(batch["text"])
         ids, tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         cuts = [piece_lengths(count, capacity, finest) for count in tokens.tolist()]
