@@ -1,5 +1,6 @@
 """Patience diff, and which blocks of lines leave which document."""
 
+import random
 from itertools import pairwise
 
 from hypothesis import given, settings
@@ -48,3 +49,21 @@ def test_aligned_blocks_leave_the_later_document(harsh_spark):
     assert {doc_id: row["text"] for doc_id, row in found.items()} == expected | {-7: ""}
     for doc_id, row in found.items():
         assert row["removed_chars"] == len(texts[doc_id] or "") - len(row["text"])
+
+
+def test_deletions_are_those_of_aligning_with_every_earlier_document(spark):
+    draw = random.Random(5)
+    blocks = [[f"block {n} line {at} of three" for at in range(3)] for n in range(40)]
+    shares = [0.6 if n % 8 == 0 else 0.03 for n in range(len(blocks))]
+    lines = [
+        [f"title {n}"]
+        + [line for block, share in zip(blocks, shares) if draw.random() < share for line in block]
+        for n in range(120)
+    ]
+    expected = {}
+    for doc_id, own in enumerate(lines):
+        aligned = {j for earlier in lines[:doc_id] for _, j in patience_diff(earlier, own)}
+        expected[doc_id] = "\n".join(line for at, line in enumerate(own) if at not in aligned)
+    texts = dict(enumerate(map("\n".join, lines)))
+    found = by_id(remove_repeated_blocks(with_odd_rows(spark, texts)))
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == expected

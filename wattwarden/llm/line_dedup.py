@@ -109,13 +109,16 @@ def _overlapping(outlines: DataFrame, rare_lines: int, min_block_chars: int) ->
     shared = with_group_totals(lines, ["key"], ["doc_id", "pos"], earlier=F.min("doc_id"))
     stretch = F.col("pos") - F.row_number().over(Window.partitionBy("doc_id").orderBy("pos"))
     in_stretch = Window.partitionBy("doc_id", "stretch")
+    from_holder = Window.partitionBy("doc_id", "stretch", "earlier")
+    is_rare = F.col("group_size") <= F.greatest("rarest", F.lit(rare_lines))
     return (
         shared.where("earlier < doc_id")
         .withColumn("stretch", stretch)
         .withColumn("stretch_chars", F.sum("chars").over(in_stretch))
         .withColumn("rarest", F.min("group_size").over(in_stretch))
         .where(F.col("stretch_chars") >= min_block_chars)
-        .where(F.col("group_size") <= F.greatest("rarest", F.lit(rare_lines)))
+        .withColumn("holder_chars", F.sum("chars").over(from_holder))
+        .where(is_rare | (F.col("holder_chars") >= min_block_chars))
         .select("doc_id", "earlier")
         .distinct()
     )
@@ -125,8 +128,9 @@ def repeated_blocks(docs: DataFrame, rare_lines: int = 20, min_block_chars: int
     """``doc_id, spans`` for the documents that repeat blocks of lines of earlier documents.
 
     A line is rare if the corpus has it at most ``rare_lines`` times. In a stretch of shared lines
-    without one, the rarest lines take that role, so widely copied text is found too. Aligned blocks
-    under ``min_block_chars`` are taken for chance and stay, as do repeats within one document.
+    without one, the rarest lines take that role. So do frequent lines of one first holder that add
+    up to a block, so widely copied text is found whatever stands beside it. Aligned blocks under
+    ``min_block_chars`` are taken for chance and stay, as do repeats within one document.
 
     Lines are compared without the blanks around them. Blank lines never match, but go with a block
     that encloses them; so null, empty and blank texts have no spans. Deleting the spans leaves the
