@@ -93,6 +93,14 @@ def test_a_busy_log_matches_a_replay_of_it(spark):
     assert judged(spark, captures, log_of(spark, *log)) == [replayed(hour) for _, hour in captures]
 
 
+def test_the_last_entry_of_a_day_is_carried_over_days_without_captures(spark):
+    changes = [("allow", 1), ("block", 2), ("block", 2400), ("allow", 2401), ("remove", 9000)]
+    log = log_of(spark, *(("a.example", action, hour, None) for action, hour in changes))
+    captures = [("http://a.example", hour) for hour in (1000, 5000, 20_000)]
+    expected = [(True, "a.example"), (False, "a.example"), (False, None)]
+    assert judged(spark, captures, log) == expected
+
+
 def test_empty_tables(spark):
     assert judged(spark, [("http://a.example", 1)], log_of(spark)) == [(False, None)]
     assert judged(spark, [], log_of(spark, ("a.example", "block", 0, None))) == []

@@ -80,7 +80,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def _lookups(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Each fetch under every listed pattern that covers its URL."""
+    """Each fetch under every pattern that covers its URL, down to the list's greatest depths."""
     deepest = intervals.agg(F.max(F.size(_labels("pattern"))), F.max(F.size(_segments("pattern"))))
     most_labels, most_segments = (F.lit(depth or 1) for depth in deepest.first())
     host_depths = F.sequence(F.lit(1), F.least(F.size("labels"), most_labels))
@@ -97,18 +97,36 @@ def _lookups(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
-def _as_of(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The lookups that fall into an interval of their pattern, with that ``entry``."""
-    busy_days = lookups.groupBy("pattern", "day").agg(salts_in_use())
-    overlaps = F.col("day").between(_day("valid_from"), F.coalesce(_day("valid_until"), "day"))
-    starts = once_per_salt(busy_days.join(intervals, "pattern").where(overlaps)).select(
-        "pattern", "day", "salt", F.struct(*intervals.columns).alias("entry")
+def _busy_days(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The days on which each listed pattern is looked up, with the ``salts`` of those lookups."""
+    days = lookups.groupBy("pattern", "day").agg(salts_in_use())
+    return days.join(intervals.select("pattern").distinct(), "pattern")
+
+
+def _entries_by_day(busy_days: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each busy day with every ``entry`` that starts on it, and the last one that started before.
+
+    An entry is carried forward over one row per day, so days are never paired with a whole history.
+    """
+    entry = F.struct(*intervals.columns).alias("entry")
+    dated = intervals.select("pattern", _day("valid_from").alias("day"), entry)
+    latest = F.max_by("entry", "entry.valid_from").alias("entry")
+    before = Window.partitionBy("pattern").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        busy_days.join(dated.groupBy("pattern", "day").agg(latest), ["pattern", "day"], "full")
+        .withColumn("entry", F.last("entry", ignorenulls=True).over(before))
+        .dropna(subset=["salts", "entry"])
     )
+    return carried.unionByName(busy_days.join(dated, ["pattern", "day"]))
+
+
+def _as_of(lookups: DataFrame, entries_by_day: DataFrame) -> DataFrame:
+    """The lookups that fall into an interval of their pattern, with that ``entry``."""
     time_order = F.coalesce("entry.valid_from", "fetched_at"), F.col("entry").isNull()
     so_far = Window.partitionBy("pattern", "day", "salt").orderBy(*time_order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        lookups.unionByName(starts, allowMissingColumns=True)
+        lookups.unionByName(once_per_salt(entries_by_day), allowMissingColumns=True)
         .withColumn("entry", F.last("entry", ignorenulls=True).over(so_far))
         .where("url IS NOT NULL AND entry IS NOT NULL")
         .where("entry.valid_until IS NULL OR fetched_at < entry.valid_until")
@@ -128,10 +146,11 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     scratch = Scratch(captures.sparkSession, "url-filter")
     intervals = scratch.keep(validity_intervals(entries))
     fetch = F.col("url").cast("string"), F.col("fetched_at").cast("timestamp")
-    fetches = captures.select(*fetch).dropna().distinct()
+    lookups = _lookups(captures.select(*fetch).dropna().distinct(), intervals)
+    busy_days = scratch.keep(_busy_days(lookups, intervals))
     deciding = F.max_by("entry", F.struct("host_depth", "path_depth"))
     url, instant, entry = unused_name(), unused_name(), unused_name()
-    verdicts = _as_of(_lookups(fetches, intervals), intervals).groupBy("url", "fetched_at")
+    verdicts = _as_of(lookups, _entries_by_day(busy_days, intervals)).groupBy("url", "fetched_at")
     verdicts = scratch.keep(verdicts.agg(deciding).toDF(url, instant, entry))
     captures = captures.drop(*_RESULTS)
     same_fetch = (fetch[0] == F.col(url)) & (fetch[1] == F.col(instant))
