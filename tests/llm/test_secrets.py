@@ -46,3 +46,12 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert run(BASE_RULES, CONFIG, "clean", NEAR_MISSES) == (3, [3, 0, 0])
     edited = (*BASE_RULES[:2], Rule("hex", "[0-9a-f]{15,}"))
     assert run(edited, CONFIG, "clean", NEAR_MISSES) == (3, [3, 0, 1])
+
+
+def test_a_crowd_of_equal_rows_all_get_their_findings_once(harsh_spark, tmp_path):
+    rows = [("a", 1, CONFIG)] * 500 + [("b", 1, "clean")] * 200
+    versions = harsh_spark.createDataFrame(rows, VERSIONS)
+    scanned = SecretLedger(harsh_spark, str(tmp_path)).scan(versions)
+    assert scanned.columns == ["path", "revision", "blob", "findings"]
+    found = sorted((row.path, len(row.findings)) for row in scanned.collect())
+    assert found == [("a", 3)] * 500 + [("b", 0)] * 200

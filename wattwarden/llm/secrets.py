@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.llm.spans import SPANS
-from wattwarden.llm.tables import Scratch, columns_of, sieve, unused_name
+from wattwarden.llm.tables import (
+    SALTS,
+    Scratch,
+    columns_of,
+    once_per_salt,
+    salts_in_use,
+    sieve,
+    unused_name,
+)
 from wattwarden.sources.store import Table
 
 LEDGER = f"blob binary, rule_version string, spans {SPANS}"
@@ -102,12 +110,18 @@ class SecretLedger:
         addressed = versions.drop("findings").withColumns(
             {"text": text, "blob": F.unhex(F.sha2(text, 256))}
         )
-        paths = scratch.keep(addressed.drop("text"))
+        # Rows may have no column that tells them apart, so their salt is dealt in turn and stored.
+        salt, found = unused_name(), unused_name()
+        in_turn = (F.monotonically_increasing_id() % SALTS).cast("int")
+        paths = scratch.keep(addressed.drop("text").withColumn(salt, in_turn))
         self._record(addressed.select("blob", "text"), scratch.keep(self._unseen(paths)))
-        found = unused_name()
-        findings = scratch.keep(self._findings()).withColumnRenamed("findings", found)
-        return paths.join(findings, "blob", "left").select(
-            *columns_of(paths), F.coalesce(found, F.array().cast(FINDINGS)).alias("findings")
+        holders = paths.select("blob", F.col(salt).alias("salt"))
+        salts = holders.groupBy("blob").agg(salts_in_use())
+        findings = scratch.keep(once_per_salt(self._findings().join(salts, "blob")))
+        findings = findings.withColumnsRenamed({"findings": found, "salt": salt})
+        return paths.join(findings, ["blob", salt], "left").select(
+            *columns_of(paths.drop(salt)),
+            F.coalesce(found, F.array().cast(FINDINGS)).alias("findings"),
         )
 
     def _entries(self) -> DataFrame:
