@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, text, with_odd_rows
-from wattwarden.llm.packing import balanced_windows, fitting_windows, pack
+from wattwarden.llm.packing import balanced_windows, build_sequences, fitting_windows, pack
 from wattwarden.llm.queries import TOKENIZER_FILE
 from wattwarden.llm.tokens import WordEncoder, piece_lengths, splits_at_spaces, token_pieces
 
@@ -84,3 +84,28 @@ def test_tied_repeated_and_null_pieces_are_all_placed(spark):
     packed = pack(spark.createDataFrame(rows, schema), 10).toArrow().to_pylist()
     assert filled_sequences(packed) == [10, 10, 10]
     assert [piece["group"] for piece in packed] == ["kept"] * 7
+
+
+def test_texts_can_be_read_back_from_their_padded_sequences(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    texts = {n: text(n, n * 37 % 90) for n in range(60)} | {-7: None, -4: ODD_TEXTS[-4]}
+    pieces = token_pieces(with_odd_rows(spark, texts), path, 1, capacity=100)
+    parts, pad_id = [], 2**32 - 1
+    for row in build_sequences(pack(pieces, 100), 100, pad_id).collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert ids[row.n_tokens :] == [pad_id] * (100 - row.n_tokens)
+        parts += [(x.doc_id, x.start, ids[x.offset : x.offset + x.length]) for x in row.pieces]
+    tokenizer = Tokenizer.from_file(path)
+    for doc_id, original in texts.items():
+        *ids, end = (token for part in sorted(parts) if part[0] == doc_id for token in part[2])
+        assert (tokenizer.decode(ids), end) == (original or "", 1)
+
+
+def test_a_power_of_two_is_not_padded_and_pieces_without_ids_add_nothing(spark):
+    rows = [(n, 0, n, n, 0, np.full(n, 7, "<u4").tobytes()) for n in (0, 3, 4, 8)]
+    schema = "sequence_id long, offset long, length long, doc_id long, start long, ids binary"
+    packed = spark.createDataFrame([*rows, (3, 3, None, None, None, None)], schema)
+    sequences = build_sequences(packed, 8, 0).orderBy("sequence_id").collect()
+    found = [np.frombuffer(row.ids, "<u4").tolist() for row in sequences]
+    assert found == [[7] * 3 + [0] * 5, [7] * 4, [7] * 8]
+    assert build_sequences(packed.limit(0), 8, 0).isEmpty()

@@ -87,3 +87,28 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = 2000) -> DataFram
             pieces.withColumns({"sequence_id": number, "offset": number}).schema,
         )
     )
+
+
+def build_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
+    """``sequence_id, n_tokens, ids, pieces``: the rows that a trainer reads.
+
+    ``packed`` is what ``pack`` returns for pieces that carry their ``ids``. These are laid end to
+    end as little-endian unsigned 32-bit numbers, and filled up to ``capacity`` with ``pad_id``
+    unless ``n_tokens`` is a power of two. ``pieces`` lists each one's ``offset, length, doc_id,
+    start``, from which attention masks and position ids follow.
+
+    Pieces with null or no ids add nothing, repeated pieces each keep their own place, and other
+    columns are left out. An empty table gives no rows.
+    """
+    place = F.struct("offset", "length", "doc_id", "start").alias("place")
+    parts = F.sort_array(F.collect_list(F.struct(place, "ids"))).alias("parts")
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
+    width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
+    padded = F.rpad(ids, (4 * width).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
+    return (
+        packed.where(F.length("ids") > 0)
+        .groupBy("sequence_id")
+        .agg(F.sum("length").alias("n_tokens"), parts)
+        .withColumns({"ids": padded, "pieces": F.col("parts.place")})
+        .drop("parts")
+    )
