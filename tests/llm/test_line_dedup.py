@@ -1,8 +1,9 @@
 """Patience diff, and which blocks of lines leave which document."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -36,7 +37,7 @@ def test_aligned_blocks_leave_the_later_document(harsh_spark):
         4: (["own", "end"], ["own", "end"]),
         5: ([A, "}", B, C, "end"], []),
         6: ([G, G, H], [G, G, H]),
-        7: ([C, "moved", A, "}", B], [C, "moved"]),
+        7: ([C, "moved", A, "}", B], ["moved"]),
         8: (many, many),
         9: ([*many[:1500], "new", *many[1500:]], ["new"]),
         **{n: ([H, f"page {n}"], [f"page {n}"]) for n in range(100, 200)},
@@ -67,3 +68,43 @@ def test_deletions_are_those_of_aligning_with_every_earlier_document(spark):
     texts = dict(enumerate(map("\n".join, lines)))
     found = by_id(remove_repeated_blocks(with_odd_rows(spark, texts)))
     assert {doc_id: row["text"] for doc_id, row in found.items()} == expected
+
+
+def lines_left(spark, docs: list[list[str]], **options: int) -> list[list[str]]:
+    texts = dict(enumerate(map("\n".join, docs)))
+    found = by_id(remove_repeated_blocks(with_odd_rows(spark, texts), **options))
+    return [found[doc_id]["text"].split("\n") for doc_id in texts]
+
+
+@pytest.mark.parametrize("copies", [1, 30])
+def test_blocks_go_whose_lines_were_first_seen_apart_or_are_held_twice(spark, copies):
+    menu = ["a" * 30, "b" * 30]
+    first = [[menu[0], "one"], [menu[1], "two"], ["three", *menu], ["four", A, "five", A, "six"]]
+    later = [[f"top {n}", *menu, f"mid {n}", A, *menu, f"end {n}"] for n in range(copies)]
+    own = [[f"top {n}", f"mid {n}", f"end {n}"] for n in range(copies)]
+    assert lines_left(spark, first + later) == first + own
+
+
+@pytest.mark.parametrize("rare_lines", [1, 20, 1000])
+def test_deletions_are_all_the_blocks_that_any_earlier_document_has(spark, rare_lines):
+    draw = random.Random(7)
+    stock = ["", *(f"{n}".ljust(draw.choice([2, 9, 17, 26, 45, 60]), "x") for n in range(30))]
+    shares = [1 / (n + 1) for n in range(len(stock))]
+    docs = [
+        [f"top {n}"]
+        + [" " * draw.choice([0, 0, 9]) + line for line in draw.choices(stock, shares, k=12)]
+        + [f"end {n}"]
+        for n in range(120)
+    ]
+    seen, expected = set(), []
+    for own in docs:
+        filled = [at for at, line in enumerate(own) if line.strip()]
+        runs = [filled[start:stop] for start, stop in combinations(range(len(filled) + 1), 2)]
+        bare = [tuple(own[at].strip() for at in run) for run in runs]
+        gone = set()
+        for run, lines in zip(runs, bare):
+            if lines in seen and sum(len(own[at]) for at in run) >= 50:
+                gone.update(range(run[0], run[-1] + 1))
+        expected.append([line for at, line in enumerate(own) if at not in gone])
+        seen.update(bare)
+    assert lines_left(spark, docs, rare_lines=rare_lines) == expected

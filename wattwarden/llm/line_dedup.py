@@ -1,13 +1,15 @@
 """Line deduplication by pairwise alignment.
 
 Rare shared lines tell which earlier documents a document overlaps. Each such pair is aligned with
-patience diff, and the aligned common blocks are deleted from the later document. A line points only
-to its first holder, so the pairs grow with the lines and never with the square of a group.
+patience diff, what that leaves out is realigned, and the common blocks are deleted from the later
+document. A rare line points to all its earlier holders. A block without one is made of short runs
+of frequent lines, each of which points to its first holder. So no block is missed, and the pairs
+grow with the lines and never with the square of a large group.
 """
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
@@ -15,7 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattwarden.llm.spans import SPANS, covered, merge_spans, or_no_spans, text_without
-from wattwarden.llm.tables import Scratch, attach, texts_of, with_group_totals
+from wattwarden.llm.tables import (
+    Scratch,
+    attach,
+    once_per_salt,
+    salt_of,
+    salts_in_use,
+    texts_of,
+    with_group_totals,
+)
 
 Pair = tuple[int, int]
 
@@ -65,27 +75,94 @@ def patience_diff(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Pair
     return sorted(aligned)
 
 
+def _short_runs(widths: Mapping[int, int], min_block_chars: int) -> Iterator[Pair]:
+    """Start and stop of the runs of neighbouring places whose inner lines don't exceed a block.
+
+    Each line of a block, and each two neighbours, lie in such a run that is a block by itself.
+    ``widths`` leave out the blanks around a line, so all holders of a block cut it alike.
+    """
+    for start in widths:
+        stop, inner = start + 1, 0
+        yield start, stop
+        while stop in widths and inner <= min_block_chars:
+            stop, inner = stop + 1, inner + widths[stop]
+            yield start, stop
+
+
+def _aligned_runs(old: list[int], new: list[int]) -> Iterator[Pair]:
+    """Start and stop in ``new`` of the runs that patience diff aligns without a gap."""
+    diagonals = ((i - step, j - step, j) for step, (i, j) in enumerate(patience_diff(old, new)))
+    for _, run in groupby(diagonals, key=lambda match: match[:2]):
+        places = [match[2] for match in run]
+        yield places[0], places[-1] + 1
+
+
+def _realigned_runs(
+    old: list[int], new: list[int], widths: list[int], blocks: list[Pair], min_block_chars: int
+) -> list[Pair]:
+    """The short runs of ``new`` that ``old`` has anywhere, unless one of ``blocks`` holds them.
+
+    An alignment keeps the order and uses each line once, so it skips moved and repeated blocks.
+    """
+    held = set(old)
+    width_of = {line: width for line, width in zip(new, widths) if line in held}
+
+    def runs_in(lines: list[int]) -> Iterator[Pair]:
+        shared = {at: width_of[line] for at, line in enumerate(lines) if line in width_of}
+        return _short_runs(shared, min_block_chars)
+
+    reach = {at: stop for start, stop in blocks for at in range(start, stop)}
+    left_out = [(start, stop) for start, stop in runs_in(new) if stop > reach.get(start, 0)]
+    if not left_out:
+        return []
+    known = {tuple(old[start:stop]) for start, stop in runs_in(old)}
+    return [(start, stop) for start, stop in left_out if tuple(new[start:stop]) in known]
+
+
 def _common_blocks(pair: dict, min_block_chars: int) -> Iterator[tuple[int, int, int, int]]:
-    """The later document's aligned blocks, each with the line end that follows it."""
+    """The later document's blocks that the earlier has, each with the line end that follows it."""
     old = [line for line in pair["earlier_prints"] if line is not None]
     filled = [at for at, line in enumerate(pair["prints"]) if line is not None]
+    new, widths = ([pair[name][at] for at in filled] for name in ("prints", "widths"))
     starts = [0, *accumulate(length + 1 for length in pair["lengths"])]
-    aligned = patience_diff(old, [pair["prints"][at] for at in filled])
-    diagonals = ((i - step, j - step, filled[j]) for step, (i, j) in enumerate(aligned))
-    for _, block in groupby(diagonals, key=lambda match: match[:2]):
-        lines = [match[2] for match in block]
-        if sum(pair["lengths"][at] for at in lines) >= min_block_chars:
-            yield pair["doc_id"], starts[-1] - 1, starts[lines[0]], starts[lines[-1] + 1]
+    chars = [0, *accumulate(pair["lengths"][at] for at in filled)]
 
+    def long_enough(runs: Iterable[Pair]) -> list[Pair]:
+        return [run for run in runs if chars[run[1]] - chars[run[0]] >= min_block_chars]
 
-def _align(batches: Iterable[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
+    blocks = long_enough(_aligned_runs(old, new))
+    blocks += long_enough(_realigned_runs(old, new, widths, blocks, min_block_chars))
+    for start, stop in blocks:
+        yield pair["doc_id"], starts[-1] - 1, starts[filled[start]], starts[filled[stop - 1] + 1]
+
+
+def _few_at_a_time(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
     for batch in batches:
-        pairs = (p for at in range(0, len(batch), 64) for p in batch.slice(at, 64).to_pylist())
+        yield from (batch.slice(at, 64).to_pylist() for at in range(0, len(batch), 64))
+
+
+def _align(batches: Iterable[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
+    for pairs in _few_at_a_time(batches):
         blocks = [block for pair in pairs for block in _common_blocks(pair, min_block_chars)]
         if blocks:
             yield pa.record_batch([*map(list, zip(*blocks))], ["doc_id", "size", "start", "end"])
 
 
+def _run_keys(batches: Iterable[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
+    """A hash of each short run among a document's ``lines``, and whether it is a block there."""
+    for docs in _few_at_a_time(batches):
+        runs = set()
+        for doc in docs:
+            keys, chars, widths = (
+                {line["pos"]: line[name] for line in doc["lines"]}
+                for name in ("key", "chars", "width")
+            )
+            for run in _short_runs(widths, min_block_chars):
+                is_block = sum(chars[at] for at in range(*run)) >= min_block_chars
+                runs.add((doc["doc_id"], hash(tuple(keys[at] for at in range(*run))), is_block))
+        yield pa.record_batch([*map(list, zip(*runs))], ["doc_id", "key", "is_block"])
+
+
 def _outlines(texts: DataFrame) -> DataFrame:
     """Per document: line lengths and two independent line hashes, null for blank lines.
 
@@ -95,42 +172,81 @@ def _outlines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.split("text", "\n").alias("lines")).selectExpr(
         "doc_id",
         "transform(lines, line -> length(line)) AS lengths",
+        f"transform(lines, line -> length({bare})) AS widths",
         f"transform(lines, line -> nvl2({bare}, xxhash64({bare}), NULL)) AS keys",
         f"transform(lines, line -> nvl2({bare}, xxhash64(1, {bare}), NULL)) AS prints",
     )
 
 
-def _overlapping(outlines: DataFrame, rare_lines: int, min_block_chars: int) -> DataFrame:
-    """Pairs of ``doc_id`` and ``earlier`` that may have a block in common."""
-    filled = F.filter(F.arrays_zip("keys", "lengths"), lambda line: line["keys"].isNotNull())
+def _shared_lines(outlines: DataFrame) -> DataFrame:
+    """The lines that occur more than once, with ``group_size`` and first holder ``earlier``."""
+    zipped = F.arrays_zip("keys", "lengths", "widths")
+    filled = F.filter(zipped, lambda line: line["keys"].isNotNull())
     lines = outlines.select("doc_id", F.posexplode(filled)).selectExpr(
-        "doc_id", "pos", "col.keys AS key", "col.lengths AS chars"
+        "doc_id", "pos", "col.keys AS key", "col.lengths AS chars", "col.widths AS width"
     )
-    shared = with_group_totals(lines, ["key"], ["doc_id", "pos"], earlier=F.min("doc_id"))
+    return with_group_totals(lines, ["key"], ["doc_id", "pos"], earlier=F.min("doc_id"))
+
+
+def _by_rare_lines(shared: DataFrame, rare_lines: int, min_block_chars: int) -> DataFrame:
+    """``doc_id`` and every ``earlier`` holder of its rare lines that may lie in a block."""
+    is_rare = F.col("group_size") <= rare_lines
+    holders = shared.where(is_rare).selectExpr("key", "doc_id AS earlier")
     stretch = F.col("pos") - F.row_number().over(Window.partitionBy("doc_id").orderBy("pos"))
-    in_stretch = Window.partitionBy("doc_id", "stretch")
-    from_holder = Window.partitionBy("doc_id", "stretch", "earlier")
-    is_rare = F.col("group_size") <= F.greatest("rarest", F.lit(rare_lines))
     return (
         shared.where("earlier < doc_id")
         .withColumn("stretch", stretch)
-        .withColumn("stretch_chars", F.sum("chars").over(in_stretch))
-        .withColumn("rarest", F.min("group_size").over(in_stretch))
-        .where(F.col("stretch_chars") >= min_block_chars)
-        .withColumn("holder_chars", F.sum("chars").over(from_holder))
-        .where(is_rare | (F.col("holder_chars") >= min_block_chars))
+        .withColumn("stretch_chars", F.sum("chars").over(Window.partitionBy("doc_id", "stretch")))
+        .where(is_rare & (F.col("stretch_chars") >= min_block_chars))
+        .select("doc_id", "key")
+        .join(holders.hint("merge"), "key")
+        .where("earlier < doc_id")
         .select("doc_id", "earlier")
+    )
+
+
+def _by_frequent_runs(frequent: DataFrame, min_block_chars: int) -> DataFrame:
+    """``doc_id`` and the ``earlier`` document that first held a block of its frequent lines."""
+    runs = (
+        frequent.groupBy("doc_id")
+        .agg(F.collect_list(F.struct("pos", "key", "chars", "width")).alias("lines"))
+        .mapInArrow(
+            lambda batches: _run_keys(batches, min_block_chars),
+            "doc_id long, key long, is_block boolean",
+        )
+    )
+    held = with_group_totals(runs, ["key"], ["doc_id"], earlier=F.min("doc_id"))
+    return held.where("is_block AND earlier < doc_id").select("doc_id", "earlier")
+
+
+def _overlapping(shared: DataFrame, rare_lines: int, min_block_chars: int) -> DataFrame:
+    """Pairs of ``doc_id`` and ``earlier`` that may have a block in common."""
+    frequent = shared.where(F.col("group_size") > rare_lines)
+    return (
+        _by_rare_lines(shared, rare_lines, min_block_chars)
+        .unionByName(_by_frequent_runs(frequent, min_block_chars))
         .distinct()
     )
 
 
+def _with_outlines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each pair beside both outlines. A salt spreads the pairs of a widely copied document."""
+    salted = pairs.withColumn("salt", salt_of("doc_id"))
+    salts = salted.groupBy("earlier").agg(salts_in_use())
+    earlier = outlines.selectExpr("doc_id AS earlier", "prints AS earlier_prints")
+    earlier = once_per_salt(salts.join(earlier.hint("merge"), "earlier"))
+    later = outlines.select("doc_id", "lengths", "widths", "prints")
+    with_later = salted.join(later.hint("merge"), "doc_id")
+    return with_later.join(earlier.hint("merge"), ["earlier", "salt"])
+
+
 def repeated_blocks(docs: DataFrame, rare_lines: int = 20, min_block_chars: int = 50) -> DataFrame:
     """``doc_id, spans`` for the documents that repeat blocks of lines of earlier documents.
 
-    A line is rare if the corpus has it at most ``rare_lines`` times. In a stretch of shared lines
-    without one, the rarest lines take that role. So do frequent lines of one first holder that add
-    up to a block, so widely copied text is found whatever stands beside it. Aligned blocks under
-    ``min_block_chars`` are taken for chance and stay, as do repeats within one document.
+    Every run of lines with ``min_block_chars`` characters that one earlier document has is a block,
+    wherever and however often it stands in either. Shorter runs are taken for chance and stay, as
+    do repeats within one document. A line is rare if the corpus has it at most ``rare_lines``
+    times.
 
     Lines are compared without the blanks around them. Blank lines never match, but go with a block
     that encloses them; so null, empty and blank texts have no spans. Deleting the spans leaves the
@@ -138,15 +254,11 @@ def repeated_blocks(docs: DataFrame, rare_lines: int = 20, min_block_chars: int
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     outlines = scratch.keep(_outlines(texts_of(docs)))
-    earlier = outlines.selectExpr("doc_id AS earlier", "prints AS earlier_prints")
-    blocks = (
-        _overlapping(outlines, rare_lines, min_block_chars)
-        .join(outlines.drop("keys"), "doc_id")
-        .join(earlier, "earlier")
-        .mapInArrow(
-            lambda batches: _align(batches, min_block_chars),
-            "doc_id long, size long, start long, end long",
-        )
+    shared = scratch.keep(_shared_lines(outlines))
+    pairs = scratch.replace(shared, _overlapping(shared, rare_lines, min_block_chars))
+    blocks = _with_outlines(pairs, outlines).mapInArrow(
+        lambda batches: _align(batches, min_block_chars),
+        "doc_id long, size long, start long, end long",
     )
     # The last line has no line end of its own, so a block that holds it takes the one before.
     within_text = F.expr(
@@ -155,7 +267,7 @@ def repeated_blocks(docs: DataFrame, rare_lines: int = 20, min_block_chars: int
     )
     merged = merge_spans(blocks, "doc_id", "size")
     found = scratch.keep(merged.select("doc_id", within_text.cast(SPANS).alias("spans")))
-    scratch.release(outlines)
+    scratch.release(outlines, pairs)
     return found
 
 
