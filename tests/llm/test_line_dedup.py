@@ -108,3 +108,10 @@ def test_deletions_are_all_the_blocks_that_any_earlier_document_has(spark, rare_
         expected.append([line for at, line in enumerate(own) if at not in gone])
         seen.update(bare)
     assert lines_left(spark, docs, rare_lines=rare_lines) == expected
+
+
+def test_short_copies_and_frequent_lines_of_several_words_are_no_chance(spark):
+    short = [["hi", "you"], [" hi", "", "you"], ["you", "hi"], ["so rare", "a"], ["so rare", "b"]]
+    pages = [[f"page {n}", "Mehr, über uns", f"{n}", "} else {", "end"] for n in range(21)]
+    cut = [[f"page {n}", f"{n}", "} else {", "end"] for n in range(1, 21)]
+    assert lines_left(spark, short + pages) == [short[0], [""], *short[2:], pages[0], *cut]

@@ -28,6 +28,8 @@ from wattwarden.llm.tables import (
 )
 
 Pair = tuple[int, int]
+# White space between two letters or digits, whatever punctuation stands beside it.
+_SEVERAL_WORDS = r"[\p{L}\p{N}][^\p{L}\p{N}\s]*\s[^\p{L}\p{N}]*[\p{L}\p{N}]"
 
 
 def _longest_rising(pairs: list[Pair]) -> list[Pair]:
@@ -130,8 +132,13 @@ def _common_blocks(pair: dict, min_block_chars: int) -> Iterator[tuple[int, int,
     def long_enough(runs: Iterable[Pair]) -> list[Pair]:
         return [run for run in runs if chars[run[1]] - chars[run[0]] >= min_block_chars]
 
-    blocks = long_enough(_aligned_runs(old, new))
-    blocks += long_enough(_realigned_runs(old, new, widths, blocks, min_block_chars))
+    if old == new:
+        blocks = [(0, len(new))]
+    else:
+        held = set(old)
+        blocks = long_enough(_aligned_runs(old, new))
+        blocks += long_enough(_realigned_runs(old, new, widths, blocks, min_block_chars))
+        blocks += [(at, at + 1) for at in pair["boilerplate"] if new[at] in held]
     for start, stop in blocks:
         yield pair["doc_id"], starts[-1] - 1, starts[filled[start]], starts[filled[stop - 1] + 1]
 
@@ -164,7 +171,7 @@ def _run_keys(batches: Iterable[pa.RecordBatch], min_block_chars: int) -> Iterat
 
 
 def _outlines(texts: DataFrame) -> DataFrame:
-    """Per document: line lengths and two independent line hashes, null for blank lines.
+    """Per line: lengths, whether it has several words, and two hashes, null for blank lines.
 
     One hash finds the pairs and the other aligns them, so a collision deletes nothing.
     """
@@ -173,6 +180,7 @@ def _outlines(texts: DataFrame) -> DataFrame:
         "doc_id",
         "transform(lines, line -> length(line)) AS lengths",
         f"transform(lines, line -> length({bare})) AS widths",
+        f"transform(lines, line -> line RLIKE r'{_SEVERAL_WORDS}') AS wordy",
         f"transform(lines, line -> nvl2({bare}, xxhash64({bare}), NULL)) AS keys",
         f"transform(lines, line -> nvl2({bare}, xxhash64(1, {bare}), NULL)) AS prints",
     )
@@ -180,10 +188,15 @@ def _outlines(texts: DataFrame) -> DataFrame:
 
 def _shared_lines(outlines: DataFrame) -> DataFrame:
     """The lines that occur more than once, with ``group_size`` and first holder ``earlier``."""
-    zipped = F.arrays_zip("keys", "lengths", "widths")
+    zipped = F.arrays_zip("keys", "lengths", "widths", "wordy")
     filled = F.filter(zipped, lambda line: line["keys"].isNotNull())
     lines = outlines.select("doc_id", F.posexplode(filled)).selectExpr(
-        "doc_id", "pos", "col.keys AS key", "col.lengths AS chars", "col.widths AS width"
+        "doc_id",
+        "pos",
+        "col.keys AS key",
+        "col.lengths AS chars",
+        "col.widths AS width",
+        "col.wordy AS wordy",
     )
     return with_group_totals(lines, ["key"], ["doc_id", "pos"], earlier=F.min("doc_id"))
 
@@ -219,13 +232,29 @@ def _by_frequent_runs(frequent: DataFrame, min_block_chars: int) -> DataFrame:
     return held.where("is_block AND earlier < doc_id").select("doc_id", "earlier")
 
 
-def _overlapping(shared: DataFrame, rare_lines: int, min_block_chars: int) -> DataFrame:
-    """Pairs of ``doc_id`` and ``earlier`` that may have a block in common."""
+def _by_whole_text(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """``doc_id`` and the first, ``earlier`` document with the same lines, if those are no block."""
+    width = F.expr("aggregate(array_compact(widths), 0L, (total, width) -> total + width)")
+    short = outlines.where(width.between(1, min_block_chars - 1))
+    keyed = short.select("doc_id", F.xxhash64(F.array_compact("keys")).alias("key"))
+    copies = with_group_totals(keyed, ["key"], ["doc_id"], earlier=F.min("doc_id"))
+    return copies.where("earlier < doc_id").select("doc_id", "earlier")
+
+
+def _overlapping(
+    outlines: DataFrame, shared: DataFrame, rare_lines: int, min_block_chars: int
+) -> DataFrame:
+    """Pairs of ``doc_id`` and ``earlier`` to compare, with the places of short ``boilerplate``."""
     frequent = shared.where(F.col("group_size") > rare_lines)
+    short = frequent.where(F.col("chars") < min_block_chars)
+    boilerplate = short.where("wordy AND earlier < doc_id").select("doc_id", "earlier", "pos")
     return (
         _by_rare_lines(shared, rare_lines, min_block_chars)
         .unionByName(_by_frequent_runs(frequent, min_block_chars))
-        .distinct()
+        .unionByName(_by_whole_text(outlines, min_block_chars))
+        .unionByName(boilerplate, allowMissingColumns=True)
+        .groupBy("doc_id", "earlier")
+        .agg(F.collect_list("pos").alias("boilerplate"))
     )
 
 
@@ -244,9 +273,10 @@ def repeated_blocks(docs: DataFrame, rare_lines: int = 20, min_block_chars: int
     """``doc_id, spans`` for the documents that repeat blocks of lines of earlier documents.
 
     Every run of lines with ``min_block_chars`` characters that one earlier document has is a block,
-    wherever and however often it stands in either. Shorter runs are taken for chance and stay, as
-    do repeats within one document. A line is rare if the corpus has it at most ``rare_lines``
-    times.
+    wherever and however often it stands in either. So are, at any length, a copy of a whole
+    document and a line of two or more words that is not rare. A line is rare if the corpus has it
+    at most ``rare_lines`` times. Other short runs are taken for chance and stay, as do repeats
+    within one document.
 
     Lines are compared without the blanks around them. Blank lines never match, but go with a block
     that encloses them; so null, empty and blank texts have no spans. Deleting the spans leaves the
@@ -255,7 +285,7 @@ def repeated_blocks(docs: DataFrame, rare_lines: int = 20, min_block_chars: int
     scratch = Scratch(docs.sparkSession, "line-dedup")
     outlines = scratch.keep(_outlines(texts_of(docs)))
     shared = scratch.keep(_shared_lines(outlines))
-    pairs = scratch.replace(shared, _overlapping(shared, rare_lines, min_block_chars))
+    pairs = scratch.replace(shared, _overlapping(outlines, shared, rare_lines, min_block_chars))
     blocks = _with_outlines(pairs, outlines).mapInArrow(
         lambda batches: _align(batches, min_block_chars),
         "doc_id long, size long, start long, end long",
