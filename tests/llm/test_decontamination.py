@@ -41,7 +41,7 @@ def test_overlaps_tolerate_two_substitutions_case_and_punctuation(harsh_spark):
     found = by_id(benchmark_overlaps(with_odd_rows(harsh_spark, texts), benchmark))
     assert found.keys() == texts.keys()
     contaminated = {doc_id: row["item_ids"] for doc_id, row in found.items() if row["contaminated"]}
-    assert contaminated == {1: [3], 3: [3], 4: [3, 5], 6: []}
+    assert contaminated == {1: [3, 4], 3: [3, 4], 4: [3, 4, 5], 6: []}
     assert spanned(texts[1], found[1]["spans"]) == [changed(0, 7)]
     assert found[4]["overlap_chars"] == len(short) + len(changed(12))
 
@@ -63,6 +63,16 @@ def test_no_window_is_missed_where_chance_overlaps_abound(spark):
     assert 10 < sum(row["contaminated"] for row in found.values()) < 55
 
 
+def test_copies_of_an_item_and_items_within_it_are_all_listed(spark):
+    words = prose(1, 40)
+    whole, inner, head = map(" ".join, (words, words[20:35], words[:15]))
+    items = [(1, whole), (2, whole), (3, inner), (None, whole), (4, text(2, 20))]
+    docs = documents(spark, {1: whole, 2: inner, 3: head})
+    found = by_id(benchmark_overlaps(docs, spark.createDataFrame(items, ITEMS)))
+    listed = {doc_id: row["item_ids"] for doc_id, row in found.items()}
+    assert listed == {1: [1, 2, 3], 2: [1, 2, 3], 3: [1, 2]}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = benchmark_overlaps(documents(spark, {1: text(1, 30)}), spark.createDataFrame([], ITEMS))
     assert found.collect() == [(1, False, 0, [], [])]

@@ -120,8 +120,8 @@ def benchmark_overlaps(
     ``benchmark`` has ``item_id`` and ``text``. Words are compared without case or ASCII
     punctuation. An item shorter than ``window`` is matched whole, with proportionally fewer
     substitutions. Items under ``shortest_item`` words, null and empty ones included, prove nothing
-    and match nothing. A window that several items share is credited to the smallest ``item_id``;
-    an item without id still contaminates. Other odd rows are treated as the package describes.
+    and match nothing. A window that several items share is credited to all of them; an item
+    without id still contaminates. Other odd rows are treated as the package describes.
     """
     if not 2 <= shortest_item <= window or not 0 <= 2 * substitutions < window:
         raise ValueError("need 2 <= shortest_item <= window, and under half a window substituted")
@@ -130,16 +130,18 @@ def benchmark_overlaps(
     texts = texts_of(docs)
     allowed = {size: substitutions * size // window for size in range(shortest_item, window + 1)}
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    seeds = scratch.keep(
+    item_seeds = (
         benchmark.select("item_id", "text")
         .where("text IS NOT NULL")
         .mapInArrow(
             lambda batches: _item_seeds(batches, allowed),
             f"item_id {id_type}, seed long, item_words array<long>",
         )
-        .groupBy("seed", "item_words")
-        .agg(F.min("item_id").alias("item_id"))
     )
+    # A window is compared once, however many items have it; they are looked up afterwards.
+    window_key = F.xxhash64("item_words").alias("window_key")
+    seeds = scratch.keep(item_seeds.select("seed", "item_words").distinct())
+    holders = scratch.keep(item_seeds.select(window_key, "item_id").distinct())
     sizes = seeds.agg(F.collect_set(F.size("item_words"))).first()[0]
     in_use = {size: allowed[size] for size in sorted(sizes)}
     bloom = spark.sparkContext.broadcast(_bloom_filter(seeds))
@@ -149,11 +151,12 @@ def benchmark_overlaps(
         hits.join(seeds, "seed")
         .where(F.size("words") == F.size("item_words"))
         .where(differing * window <= F.size("words") * substitutions)
-        .select("doc_id", "item_id", "start", "end")
+        .select("doc_id", window_key, "start", "end")
         .distinct()
     )
     bloom.destroy()
-    items = verified.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    leaked = verified.select("doc_id", "window_key").distinct().join(holders, "window_key")
+    items = leaked.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = merge_spans(verified, "doc_id").join(items, "doc_id")
     return texts.join(found, "doc_id", "left").select(
         "doc_id",
