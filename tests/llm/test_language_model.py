@@ -6,10 +6,13 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words_of, with_odd_rows
 from wattwarden.llm.language_model import PitmanYor, fit_corpus_model
+from wattwarden.llm.parcels import SHARDS_PER_TASK, cells_as_parcels, gather
 from wattwarden.llm.seating import draw_tables, log_stirling, table_moments
 
 SHORT_CHAIN = PitmanYor(strength=1.0, burn_in=0, samples=2)
@@ -98,3 +101,10 @@ def test_without_repeats_the_seating_is_forced_and_the_scores_are_known(spark):
 def test_scores_depend_on_neither_partitioning_nor_waves(spark, harsh_spark, models):
     first = models[0].score(documents(harsh_spark, TRAINING).repartition(4), waves=3)
     assert by_id(first) == by_id(models[1].score(documents(spark, TRAINING), waves=1))
+
+
+def test_more_shards_make_more_tasks_and_not_larger_ones(spark):
+    mail = cells_as_parcels(spark.range(60).selectExpr("id AS shard", "binary('a') AS cell"))
+    rows = gather(lambda inbox: pa.table({"shard": [inbox.shard]}), "shard long", 60, mail)
+    per_task = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 60 and max(per_task.values()) <= 3 * SHARDS_PER_TASK
