@@ -1,6 +1,7 @@
 """Training: gradients, the schedule, stored results and resumption."""
 
 import math
+import tracemalloc
 from datetime import timedelta
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import awkward, brute_force
 from tests.compare import assert_rows, assert_same_rows, by_series, duckdb_over, series_of
 from wattwarden.forecasting.descent import Learner, Schedule, descend, initial_state
-from wattwarden.forecasting.lstm import loss_and_gradient, parameter_count, predict, rescale
+from wattwarden.forecasting.lstm import Tape, loss_and_gradient, parameter_count, predict, rescale
 from wattwarden.forecasting.shared import SharedSettings, load_shared, train_shared
 from wattwarden.forecasting.training import Training
 from wattwarden.plans.backtest import walk_forward
@@ -66,6 +67,22 @@ def test_gradients_match_finite_differences(hidden):
     np.testing.assert_allclose(gradient, np.transpose(slopes) / 2e-6, atol=1e-8)
 
 
+def test_a_long_window_needs_no_memory_beside_its_tape_and_loses_no_gradient():
+    random = np.random.default_rng(0)
+    weights, tape = initial_state(8, 0.5, random)[:1], Tape(672, 8, 1, 4, np.float32)
+    inputs, labels = random.random((672, 3, 1, 4), np.float32), random.random((1, 4), np.float32)
+    batch = (8, inputs, labels, 0.25, np.ones(672, np.float32))
+    first = loss_and_gradient(weights, *batch, tape)[1]
+    tracemalloc.start()
+    again = loss_and_gradient(weights, *batch, tape)[1]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 200_000
+    np.testing.assert_array_equal(again, first)
+    precise = loss_and_gradient(weights.astype(float), *batch)[1]
+    np.testing.assert_allclose(again, precise, atol=1e-6)
+
+
 def test_a_model_converted_to_a_new_scaler_forecasts_the_same_loads():
     random = np.random.default_rng(0)
     weights, new = random.normal(0, 0.5, parameter_count(4)), random.random((9, 3))
