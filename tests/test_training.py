@@ -238,6 +238,22 @@ def test_a_series_one_reading_longer_than_a_block_takes_every_step(spark, tmp_pa
     assert summary.best_val_loss < summary.baseline_loss / 5
 
 
+def test_a_long_series_is_committed_every_few_blocks_with_the_same_weights(pool, spark, tmp_path):
+    readings = series_of(spark, load_mw=np.sin(np.arange(300.0)))
+    register = spark.sql("SELECT 'a' AS series_id, 4 AS seq_len, 2 AS hidden_size, 1 AS max_epochs")
+
+    def models(block_rows: int):
+        training = Training(spark, f"{tmp_path}/{block_rows}")
+        training.prepare(readings, register, block_rows)
+        training.run(blocks_per_commit=3)
+        return training.models().collect()
+
+    walked, whole = pool.map(models, (50, 300))
+    assert walked == whole and len(whole) == 1
+    opening, legs, validation = 1, 2, 1
+    assert len([*tmp_path.glob("50/progress_of_long_series/v*")]) == opening + legs + validation
+
+
 def test_a_training_resumed_in_small_blocks_equals_an_unbroken_one(trainings):
     unbroken, resumed = trainings
     assert_same_rows(resumed.curves().toArrow(), unbroken.curves().toArrow(), 1e-14)
