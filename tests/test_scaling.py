@@ -5,6 +5,7 @@ import re
 import pytest
 
 from wattwarden.operators.features import fit_minmax
+from wattwarden.operators.seasonal import weekly_bands
 from wattwarden.session import TASK_ROWS_SETTING
 
 
@@ -34,3 +35,9 @@ def test_scalers_are_fitted_without_hashing_a_whole_scan(readings):
     assert shuffle_widths(scalers)[-1] == 16
     assert "Aggregate" not in plan_of(scalers).rpartition("Exchange")[2]
     assert sorted(scalers.collect()) == [(str(n), 400, n, 3990 + n, 3990) for n in range(10)]
+
+
+def test_weekly_bands_take_one_shuffle_that_widens_with_the_table(readings):
+    bands = weekly_bands(readings.union(readings), {"median": 0.5})
+    assert shuffle_widths(bands) == [16]
+    assert [row.loads for row in bands.collect()] == [4] * 1000

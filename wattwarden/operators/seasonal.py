@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wattwarden.defaults import RESIDUAL_THRESHOLD
 from wattwarden.functions.clock import day_of_week, utc_hour
 from wattwarden.functions.numeric import flag_threshold, standardise
-from wattwarden.operators.readings import without_copies
 from wattwarden.operators.segments import Segments
+from wattwarden.session import tasks_for
 
 # A smaller deviation is floating-point noise around a series that repeats exactly.
 _MIN_DEVIATION = 1e-6
@@ -45,11 +45,18 @@ def seasonal_anomalies(readings: DataFrame, threshold: float = RESIDUAL_THRESHOL
 def weekly_bands(
     readings: DataFrame, quantiles: Mapping[str, float], accuracy: int = 1000
 ) -> DataFrame:
-    """Load quantiles per series, UTC weekday and hour, to a rank error of ``1 / accuracy``."""
+    """Load quantiles per series, UTC weekday and hour, to a rank error of ``1 / accuracy``.
+
+    One shuffle, sized by the table, serves both to drop copies and to sketch each hour of the week.
+    """
     estimates = F.percentile_approx("load_mw", list(quantiles.values()), accuracy)
+    slot = ["series_id", "day_of_week", "hour"]
     return (
-        without_copies(readings.where("load_mw IS NOT NULL"))
-        .groupBy("series_id", day_of_week().alias("day_of_week"), utc_hour().alias("hour"))
+        readings.where("load_mw IS NOT NULL")
+        .withColumns({"day_of_week": day_of_week(), "hour": utc_hour()})
+        .repartition(tasks_for(readings.sparkSession, readings.count()), *slot)
+        .dropDuplicates([*slot, "ts"])
+        .groupBy(*slot)
         .agg(
             F.count("*").alias("loads"),
             *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
