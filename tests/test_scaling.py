@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from tests.compare import assert_same_rows
 from wattwarden.operators.features import fit_minmax
 from wattwarden.operators.seasonal import weekly_bands
+from wattwarden.plans.ingest import StoredReadings
 from wattwarden.session import TASK_ROWS_SETTING
+from wattwarden.sources.store import Table
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +24,21 @@ def readings(spark):
     )
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The shuffle widths behind each write to a table, with files of ten rows counting as full."""
+    widths, store = [], Table._store
+
+    def recording(table, write, rows):
+        if rows.sparkSession.conf.get(TASK_ROWS_SETTING, None):
+            widths.append(shuffle_widths(rows))
+        store(table, write, rows)
+
+    monkeypatch.setattr(Table, "_store", recording)
+    monkeypatch.setattr("wattwarden.sources.store.MIN_FILE_ROWS", 10)
+    return widths
+
+
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -41,3 +59,10 @@ def test_weekly_bands_take_one_shuffle_that_widens_with_the_table(readings):
     bands = weekly_bands(readings.union(readings), {"median": 0.5})
     assert shuffle_widths(bands) == [16]
     assert [row.loads for row in bands.collect()] == [4] * 1000
+
+
+def test_a_large_history_is_stored_with_one_shuffle(readings, written, tmp_path):
+    table = StoredReadings(readings.sparkSession, str(tmp_path))
+    table.start_from(readings.union(readings))
+    assert written == [[16]]
+    assert_same_rows(table.loads().toArrow(), readings.toArrow(), tolerance=0)
