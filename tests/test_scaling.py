@@ -66,3 +66,21 @@ def test_a_large_history_is_stored_with_one_shuffle(readings, written, tmp_path)
     table.start_from(readings.union(readings))
     assert written == [[16]]
     assert_same_rows(table.loads().toArrow(), readings.toArrow(), tolerance=0)
+
+
+def test_a_merge_shuffles_only_the_stored_readings_near_a_delivery(readings, tmp_path, monkeypatch):
+    table = StoredReadings(readings.sparkSession, str(tmp_path)).start_from(readings)
+    feed = readings.where("load_mw % 960 = 1").selectExpr(
+        "series_id", "ts", "-load_mw AS load_mw", "1L AS arrival_id"
+    )
+    folded, fold = [], table.fold
+
+    def counting(versions, total):
+        folded.append(versions.count())
+        return fold(versions, total)
+
+    monkeypatch.setattr(table, "fold", counting)
+    assert table.deliver(feed) == table.deliver(feed) == (4000, 0) and not folded
+    totals = table.outcomes().groupBy("outcome").sum("load_mw")
+    assert dict(totals.collect()) == {"kept": sum(range(4000)) - 9605, "confirmed": -9605}
+    assert folded == [5 * (12 + 2)]
