@@ -7,6 +7,8 @@ import pytest
 from tests.compare import assert_same_rows
 from wattwarden.operators.features import fit_minmax
 from wattwarden.operators.seasonal import weekly_bands
+from wattwarden.operators.segments import Segments
+from wattwarden.plans.detection import StoredScores
 from wattwarden.plans.ingest import StoredReadings
 from wattwarden.session import TASK_ROWS_SETTING
 from wattwarden.sources.store import Table
@@ -84,3 +86,14 @@ def test_a_merge_shuffles_only_the_stored_readings_near_a_delivery(readings, tmp
     totals = table.outcomes().groupBy("outcome").sum("load_mw")
     assert dict(totals.collect()) == {"kept": sum(range(4000)) - 9605, "confirmed": -9605}
     assert folded == [5 * (12 + 2)]
+
+
+def test_many_scores_are_written_by_the_tasks_that_made_them(readings, written, tmp_path):
+    scores = StoredScores(readings.sparkSession, f"{tmp_path}/scores")
+    scores.update(StoredReadings(readings.sparkSession, f"{tmp_path}/loads").start_from(readings))
+    assert len(written[-1]) == 1 and scores.read().count() == 10 * (400 - 72)
+
+
+def test_segments_are_shared_by_more_tasks_than_the_session_has_partitions(readings):
+    rows = readings.sparkSession.range(150_000).selectExpr("id % 10 AS series_id", "id AS ts")
+    assert Segments.plan(rows).tasks == 10
