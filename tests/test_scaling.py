@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 from wattwarden.operators.features import fit_minmax
 from wattwarden.operators.seasonal import weekly_bands
 from wattwarden.operators.segments import Segments
+from wattwarden.operators.zscore import zscore_prior
 from wattwarden.plans.detection import StoredScores
 from wattwarden.plans.ingest import StoredReadings
 from wattwarden.session import TASK_ROWS_SETTING
@@ -97,3 +98,21 @@ def test_many_scores_are_written_by_the_tasks_that_made_them(readings, written,
 def test_segments_are_shared_by_more_tasks_than_the_session_has_partitions(readings):
     rows = readings.sparkSession.range(150_000).selectExpr("id % 10 AS series_id", "id AS ts")
     assert Segments.plan(rows).tasks == 10
+
+
+def test_corrected_scores_are_right_when_the_sieve_is_crowded(readings, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattwarden.operators.sieve.BITMAP_ROWS", 1)
+    table = StoredReadings(readings.sparkSession, f"{tmp_path}/loads").start_from(readings)
+    scores = StoredScores(readings.sparkSession, f"{tmp_path}/scores")
+    scores.update(table)
+    revised = readings.selectExpr(
+        "series_id", "ts", "if(load_mw IN (1001, 3001), -1, load_mw) AS load_mw", "1L AS arrival_id"
+    )
+    table.deliver(revised.where("load_mw < 0"))
+    scores.update(table)
+    stored = scores.read()
+    assert "BroadcastHashJoin" in plan_of(stored)
+    found = stored.toArrow()
+    assert sum(found["scored_in"].to_pylist()) == 2 * 73
+    found = found.drop_columns("scored_in")
+    assert_same_rows(found, zscore_prior(revised).select(found.column_names).toArrow())
