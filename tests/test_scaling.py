@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from wattwarden.operators.features import fit_minmax
+from wattwarden.operators.recall import fault_recall
 from wattwarden.operators.seasonal import weekly_bands
 from wattwarden.operators.segments import Segments
 from wattwarden.operators.zscore import zscore_prior
@@ -116,3 +117,15 @@ def test_corrected_scores_are_right_when_the_sieve_is_crowded(readings, tmp_path
     assert sum(found["scored_in"].to_pylist()) == 2 * 73
     found = found.drop_columns("scored_in")
     assert_same_rows(found, zscore_prior(revised).select(found.column_names).toArrow())
+
+
+def test_recall_sweeps_the_readings_once(readings):
+    compared = readings.selectExpr(
+        "*", "0D AS residual", "int(load_mw IN (20, 500)) AS z_flag", "0 AS model_flag"
+    )
+    faults = readings.where("load_mw = 0").selectExpr(
+        "1L AS period_id", "series_id", "ts AS start_ts", "ts + INTERVAL 1 HOUR AS end_ts"
+    )
+    report = fault_recall(compared, faults)
+    assert plan_of(report).count("Scan ExistingRDD") == 1
+    assert ("0", "zscore", 1, 1, 100, 1800, 1) in report.collect()

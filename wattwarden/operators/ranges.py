@@ -12,7 +12,7 @@ from wattwarden.defaults import LOCAL_ZONE
 from wattwarden.functions.clock import from_local
 from wattwarden.operators.feed import latest_deliveries
 from wattwarden.operators.running import Running, with_running
-from wattwarden.operators.segments import Segments
+from wattwarden.operators.segments import SEGMENT, Segments
 
 _OPENS, _CLOSES = 1, -1
 
@@ -123,4 +123,7 @@ def sweep_periods(points: DataFrame, periods: DataFrame, **columns: Running) ->
     An end has its period's ``range_id`` and an ``edge``: 1 where it opens and -1 where it closes.
     """
     rows, is_open = _interleave(points, _period_ends(periods)), Running("sum", F.col("edge"))
+    if SEGMENT not in rows.columns:
+        segments = Segments.plan(rows, order="place")
+        rows = segments.spread(segments.label(rows))
     return with_running(rows, order="place", open_periods=is_open, **columns)

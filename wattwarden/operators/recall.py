@@ -26,9 +26,19 @@ def fault_recall(comparison: DataFrame, faults: DataFrame) -> DataFrame:
         faults,
         **{name: Running("min", instant, "onward") for name, instant in upcoming.items()},
     )
-    spans = faults.selectExpr("period_id AS range_id", "start_ts", "end_ts")
-    openings = swept.where("edge = 1").join(spans, "range_id")
-    rows = swept.where("edge IS NULL").unionByName(openings, allowMissingColumns=True)
+    spans = faults.selectExpr("series_id", "period_id AS range_id", "start_ts", "end_ts")
+    # One pass over the sweep leaves a row for each fault, and one for all readings of a series.
+    is_outside = F.col("edge").isNull() & (F.col("open_periods") == 0)
+    rows = (
+        swept.where("edge IS NULL OR edge = 1")
+        .groupBy("series_id", "range_id")
+        .agg(
+            F.count("ts").alias("readings"),
+            *(F.min(name).alias(name) for name in upcoming),
+            *(F.count_if(is_flagged(flag) & is_outside).alias(flag) for flag in flags),
+        )
+        .join(spans, ["series_id", "range_id"], "left")
+    )
 
     def report(detector: str, flag: str) -> Column:
         held = F.count_if(F.col("next_ts") <= F.col("end_ts"))
@@ -39,9 +49,10 @@ def fault_recall(comparison: DataFrame, faults: DataFrame) -> DataFrame:
             F.count(first_flag).alias("detected"),
             percent(F.count(first_flag), held).alias("recall_pct"),
             F.avg(seconds_between("start_ts", first_flag)).alias("mean_delay_seconds"),
-            F.count_if(is_flagged(flag) & (F.col("open_periods") == 0)).alias("outside_flags"),
+            F.sum(flag).alias("outside_flags"),
         )
 
     reports = F.array(*(report(*pair) for pair in DETECTORS.items()))
-    by_series = rows.groupBy("series_id").agg(F.when(F.count("ts") > 0, reports).alias("reports"))
+    reports = F.when(F.sum("readings") > 0, reports).alias("reports")
+    by_series = rows.groupBy("series_id").agg(reports)
     return by_series.select("series_id", F.inline("reports"))
