@@ -14,6 +14,7 @@ from wattwarden.plans.detection import StoredScores
 from wattwarden.plans.ingest import StoredReadings
 from wattwarden.session import TASK_ROWS_SETTING
 from wattwarden.sources.store import Table
+from wattwarden.streaming.residuals import ResidualAlerts, interleave
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +130,16 @@ def test_recall_sweeps_the_readings_once(readings):
     report = fault_recall(compared, faults)
     assert plan_of(report).count("Scan ExistingRDD") == 1
     assert ("0", "zscore", 1, 1, 100, 1800, 1) in report.collect()
+
+
+def test_a_large_micro_batch_of_residuals_is_flagged_by_more_tasks(readings, written, tmp_path):
+    rows = readings.sparkSession.range(30_000).selectExpr(
+        "string(id % 10) AS series_id", "timestamp_seconds(id) AS ts", "sin(id) AS load_mw"
+    )
+    forecasts = rows.selectExpr(
+        "series_id", "ts", "if(unix_seconds(ts) = 20000, 9D, 0D) AS forecast_mw"
+    )
+    job = ResidualAlerts(readings.sparkSession, str(tmp_path))
+    job.process(interleave(rows, forecasts), 1)
+    assert any(4 in widths for widths in written)
+    assert [row.forecast_mw for row in job.alerts.read().collect()] == [9]

@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattwarden.defaults import RESIDUAL_THRESHOLD, WINDOW
 from wattwarden.functions.clock import epoch_day
 from wattwarden.functions.numeric import finite, flag_threshold, residual, standardise
 from wattwarden.operators.running import Running, with_running
-from wattwarden.operators.segments import Segments, with_series_totals
+from wattwarden.operators.segments import SEGMENT, Segments, with_series_totals
 from wattwarden.session import materialize, side_by_side
 from wattwarden.sources import schemas
 from wattwarden.sources.store import DailyTable, Table
@@ -70,7 +71,7 @@ class ResidualAlerts(StreamJob):
         ahead = placed.where("frontier IS NULL OR ts > frontier")
         side_by_side(
             self.spark,
-            lambda: self.alerts.append(self._alerts(instants), version),
+            lambda: self.alerts.append(self._alerts(segments.spread(instants)), version),
             lambda: self.late.append(placed.where("ts <= settled_until"), version),
             lambda: self._waiting.append(ahead, version),
             lambda: self._state.save(self._add(states, instants), version),
@@ -120,6 +121,7 @@ class ResidualAlerts(StreamJob):
             with_series_totals(instants, {"first_residual": F.min_by("residual", "ts")})
             .withColumn("origin", F.coalesce("origin", "first_residual"))
             .withColumn("offset", F.col("residual") - F.col("origin"))
+            .select(SEGMENT, "offset", *StructType.fromDDL(f"{_PAIR}, {_MOMENTS}").names)
         )
 
     @staticmethod
