@@ -166,7 +166,9 @@ CORRECT_STORED_SCORES = f"""WITH {MERGED}, runs(run, until) AS (
 ), after_runs AS (
     SELECT * FROM (FROM readings UNION ALL BY NAME FROM deliveries)
     JOIN runs ON coalesce(received_at < until, true)
-    QUALIFY row_number() OVER (PARTITION BY run, series_id, ts ORDER BY arrival_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY run, series_id, ts ORDER BY arrival_id IS NULL, arrival_id DESC
+    ) = 1
 ), changes AS (
     SELECT series_id, ts, run FROM after_runs WINDOW w AS (PARTITION BY series_id, ts ORDER BY run)
     QUALIFY lag(run) OVER w IS NULL OR lag(load_mw) OVER w IS DISTINCT FROM load_mw
