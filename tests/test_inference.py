@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
-from tests.compare import assert_rows, series_of
+from tests.compare import assert_rows, assert_same_rows, series_of
 from wattwarden.forecasting.checkpoints import usable_models
 from wattwarden.forecasting.inference import forecast
 from wattwarden.forecasting.sequences import build_sequences
@@ -107,3 +107,23 @@ def test_sequences_are_delivered_in_full_and_skip_missing_loads(spark):
     assert rows["label"].to_pylist() == [3 / 8, 4 / 8, 1.0]
     expected = [[[loads[n] / 8, n / 96, 0] for n in range(end - 3, end)] for end in (3, 4, 9)]
     np.testing.assert_array_equal(rows["sequence"].to_pylist(), np.float32(expected))
+
+
+def test_readings_are_shuffled_once_before_they_are_cut_into_blocks(harsh_spark):
+    models = harsh_spark.createDataFrame([awkward.checkpoint("a", 3, 2)], schemas.MODELS)
+    rows = forecast(series_of(harsh_spark, load_mw=[1.0] * 30), models)
+    of_readings = of_models = of_blocks = 1
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == of_readings + of_models + of_blocks
+
+
+@pytest.mark.parametrize("ahead", [False, True])
+def test_a_window_longer_than_a_segment_sees_across_the_cuts(spark, harsh_spark, ahead):
+    def forecasts(session):
+        readings = series_of(session, load_mw=1000 + 50 * np.sin(np.arange(400.0)))
+        models = session.createDataFrame([awkward.checkpoint("a", 90, 2)], schemas.MODELS)
+        return forecast(readings.union(readings), models, ahead=ahead).toArrow()
+
+    whole = forecasts(spark)
+    assert len(whole) == 400 - 90 + ahead
+    assert_same_rows(forecasts(harsh_spark), whole, 1e-12)
