@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.compare import assert_same_rows
+from wattwarden.forecasting.blocks import pack_blocks
 from wattwarden.operators.features import fit_minmax
 from wattwarden.operators.recall import fault_recall
 from wattwarden.operators.seasonal import weekly_bands
@@ -143,3 +144,10 @@ def test_a_large_micro_batch_of_residuals_is_flagged_by_more_tasks(readings, wri
     job.process(interleave(rows, forecasts), 1)
     assert any(4 in widths for widths in written)
     assert [row.forecast_mw for row in job.alerts.read().collect()] == [9]
+
+
+def test_training_settings_meet_the_readings_where_they_are_gathered(readings):
+    settings = readings.sparkSession.range(9).selectExpr("string(id) AS series_id", "4 AS seq_len")
+    blocks = pack_blocks(readings, settings.hint("merge"), 1000, Segments.plan(readings))
+    assert len(shuffle_widths(blocks)) == 3
+    assert [len(row.loads) for row in blocks.collect()] == [400] * 9
