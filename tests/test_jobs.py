@@ -18,12 +18,13 @@ from tests.compare import (
     series_of,
 )
 from wattwarden import cli
+from wattwarden.forecasting.inference import forecast
 from wattwarden.forecasting.training import Training
 from wattwarden.functions.clock import DAY, epoch_micros
 from wattwarden.operators.zscore import zscore_prior
 from wattwarden.plans import detection, ingest, models
 from wattwarden.plans.monitoring import STAGES, MonitoringRun
-from wattwarden.plans.retraining import DriftLimits, retrain_drifted
+from wattwarden.plans.retraining import DriftLimits, retrain_drifted, review_models
 from wattwarden.queries import NOW
 from wattwarden.queries.common_sql import LINES
 from wattwarden.queries.ingest import FIRST_EXTRACT
@@ -250,3 +251,23 @@ def test_watching_a_folder_until_caught_up(spark, tmp_path):
 def test_saving_a_ready_made_query(spark, awkward_folder, tmp_path):
     cli.main(["query", "stale_series", awkward_folder, "--save", str(tmp_path / "stale")], spark)
     assert spark.read.parquet(str(tmp_path / "stale")).count() == len(awkward.histories())
+
+
+def test_a_trial_forecasts_no_history_and_gives_the_error_of_a_full_forecast(
+    spark, tmp_path, monkeypatch
+):
+    loads = 1000 + 50 * np.sin(np.arange(700) / 5) + 900 * (np.arange(700) >= 400)
+    readings, sizes = series_of(spark, load_mw=loads).withColumn("series_id", F.lit("tried")), []
+    in_service = spark.createDataFrame([awkward.checkpoint("tried", 3, 2)], schemas.MODELS)
+    register = spark.sql("SELECT 'tried' AS series_id, 1 AS max_epochs")
+
+    def counting(rows, *others):
+        sizes.append(rows.where("series_id = 'tried'").count())
+        return forecast(rows, *others)
+
+    monkeypatch.setattr("wattwarden.plans.retraining.forecast", counting)
+    decisions, _ = review_models(readings, register, in_service, str(tmp_path))
+    assert [size for size in sizes if size] == [700, 96 + 3]
+    retrained = models.model_store(spark, f"{tmp_path}/retrained").read()
+    errors = loads[-96:] - in_order(forecast(readings, retrained), "prediction_mw")[-96:]
+    assert decisions.first().retrained_rmse_mw == pytest.approx(np.mean(errors**2) ** 0.5, 1e-12)
