@@ -352,3 +352,24 @@ def test_trained_models_flag_their_residuals(spark, awkward_folder, trainings, t
         "series_id", "ts", "load_mw", "split", "prediction_mw", "residual_z", "is_anomaly"
     )
     assert_rows(flagged.toArrow(), expected)
+
+
+@pytest.mark.parametrize("spread", [0.5, 500.0])
+def test_a_forecast_takes_one_product_per_layer_and_reading(monkeypatch, spread):
+    random, products, matmul = np.random.default_rng(0), [], np.matmul
+    weights, features = random.normal(0, spread, parameter_count(8)), random.random((28, 3))
+    ends = np.arange(12, 28)
+    windows = features[ends + np.arange(-12, 0)[:, None, None]].transpose(0, 3, 1, 2)
+    with np.errstate(over="ignore"):
+        *_, last = Tape(0, 8, 1, 16, float).forward(weights[None], windows)
+
+    def counting(matrix, operand, out):
+        products.append(matrix.shape[-1] * out.size)
+        return matmul(matrix, operand, out)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "matmul", counting)
+        outputs = predict(weights, 8, features, ends, 12)
+    np.testing.assert_allclose(outputs, weights[-9:-1] @ last[:, 0] + weights[-1], rtol=1e-10)
+    lower, upper = 32 * (3 + 8 + 1), 32 * (8 + 8 + 1)
+    assert sum(products) == 16 * 12 * (lower + upper)
