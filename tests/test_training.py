@@ -1,6 +1,7 @@
 """Training: gradients, the schedule, stored results and resumption."""
 
 import math
+import time
 import tracemalloc
 from datetime import timedelta
 
@@ -254,6 +255,45 @@ def test_a_long_series_is_committed_every_few_blocks_with_the_same_weights(pool,
     assert len([*tmp_path.glob("50/progress_of_long_series/v*")]) == opening + legs + validation
 
 
+def test_a_long_series_finishes_while_a_wave_is_still_running(spark, tmp_path, monkeypatch):
+    readings = spark.range(1000).selectExpr(
+        "string(least(id div 20, 40)) AS series_id",
+        "timestamp_seconds(id) AS ts",
+        "sin(id) AS load_mw",
+    )
+    register = spark.range(41).selectExpr(
+        "string(id) AS series_id", "4 AS seq_len", "2 AS hidden_size", "1 AS max_epochs"
+    )
+    training = Training(spark, str(tmp_path))
+    training.prepare(readings, register, block_rows=50)
+    run_tasks, train_long = training._run_tasks, training._train_long
+
+    def wait_for(marker: str):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / marker).exists():
+            if time.monotonic() > deadline:
+                raise TimeoutError(marker)
+            time.sleep(0.1)
+
+    def with_a_slow_wave(blocks, work, schema):
+        def slowly(stack, schedule):
+            (tmp_path / "wave_began").touch()
+            wait_for("long_series_ended")
+            work(stack, schedule)
+
+        return run_tasks(blocks, slowly if "best_weights" in schema else work, schema)
+
+    def during_the_wave(*options):
+        wait_for("wave_began")
+        train_long(*options)
+        (tmp_path / "long_series_ended").touch()
+
+    monkeypatch.setattr(training, "_run_tasks", with_a_slow_wave)
+    monkeypatch.setattr(training, "_train_long", during_the_wave)
+    training.run()
+    assert training.summary().count() == 41
+
+
 def test_a_training_resumed_in_small_blocks_equals_an_unbroken_one(trainings):
     unbroken, resumed = trainings
     assert_same_rows(resumed.curves().toArrow(), unbroken.curves().toArrow(), 1e-14)
@@ -373,3 +413,19 @@ def test_a_forecast_takes_one_product_per_layer_and_reading(monkeypatch, spread)
     np.testing.assert_allclose(outputs, weights[-9:-1] @ last[:, 0] + weights[-1], rtol=1e-10)
     lower, upper = 32 * (3 + 8 + 1), 32 * (8 + 8 + 1)
     assert sum(products) == 16 * 12 * (lower + upper)
+
+
+def test_a_training_step_takes_three_products_per_layer_and_reading(monkeypatch):
+    stack, products, matmul = [_learner(0, 32), _learner(1, 32)], [], np.matmul
+
+    def counting(matrix, operand, out=None):
+        if out is not None:
+            products.append(matrix.shape[-1] * out.size)
+        return matmul(matrix, operand, out)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "matmul", counting)
+        descend(stack, 4, 3, Schedule())
+    forward = to_weights = 2 * 12 * (3 + 1 + 3)
+    to_states = forward - 12 * 3
+    assert sum(products) == 2 * 32 * 4 * (forward + to_states + to_weights)
